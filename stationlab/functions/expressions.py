@@ -56,4 +56,4 @@ def parse_iso_day(text: Column) -> Column:
     """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     day = F.regexp_extract(trimmed, r"^(\d{4}-\d{2}-\d{2})(T.*)?$", 1)
-    return F.when(day != "", F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))

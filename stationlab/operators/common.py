@@ -11,7 +11,7 @@ from stationlab.schema import MEASURES
 from stationlab.session import shared_dir
 
 # Largest number of rows a side may have to be shipped to every executor in a broadcast hash join.
-BROADCAST_MAX_ROWS_CONF = "stationlab.broadcast.maxRows"
+BROADCAST_MAX_ROWS_CONF = "spark.stationlab.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "stationlab.output.dir"
+OUTPUT_CONF = "spark.stationlab.output.dir"
 
 
 def local_session(app_name: str = "stationlab", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -52,7 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Where a job run over ``tables_dir`` writes its tables: ``stationlab.output.dir`` or the shared folder.
+    """Where a job run over ``tables_dir`` writes its tables: ``spark.stationlab.output.dir`` or the shared folder.
 
     The path is stable for a job and input folder, so a rerun replaces the previous run's output.
     """

@@ -33,7 +33,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("stationlab.output.dir", os.path.join(scratch, "output"))
+        .config("spark.stationlab.output.dir", os.path.join(scratch, "output"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
