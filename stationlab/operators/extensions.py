@@ -1,0 +1,37 @@
+"""Hooks for a caller's own per-day functions, run as vectorised pandas code on station-day groups.
+
+A station-day group is bounded by the logger rate (24 rows hourly, 2,880 at 30 s), so a caller's function
+never receives a station's whole history. Prefer the built-in operators where they express the rule: they stay
+in the JVM and aggregate partially before the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stationlab.operators.rollup import with_date
+from stationlab.schema import DATE, STATION
+
+
+def daily_custom_aggregate(clean: DataFrame, measure: str, fn: Callable[[pd.Series], float],
+                           name: str | None = None) -> DataFrame:
+    """Apply ``fn`` (a pandas Series -> float function) to each station-day's values of ``measure``.
+
+    Runs as a grouped-aggregate pandas UDF: one Arrow batch per group, one row out per (station, Date).
+    """
+    def aggregate(values: pd.Series) -> float:
+        return float(fn(values))
+
+    udf = F.pandas_udf(aggregate, T.DoubleType())
+    return with_date(clean).groupBy(STATION, DATE).agg(udf(F.col(measure)).alias(name or measure))
+
+
+def daily_apply(clean: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``fn`` to each station-day's rows as a pandas DataFrame (with a ``Date`` column); ``schema`` is
+    the DDL of the rows ``fn`` returns."""
+    return with_date(clean).groupBy(STATION, DATE).applyInPandas(fn, schema)

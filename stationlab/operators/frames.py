@@ -1,0 +1,72 @@
+"""Small frame-level operators: labelling a whole frame, unions, station and period slices, orderings."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stationlab.schema import DATE, STATION, TIME
+
+
+def with_station(df: DataFrame, station: str) -> DataFrame:
+    """Label every row of ``df`` with one station (for a frame known to hold one station's file)."""
+    return df.withColumn(STATION, F.lit(station))
+
+
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL aligned by column name; a column missing from a frame becomes NULL. Duplicates stay."""
+    if not frames:
+        raise ValueError("union_by_name needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def filter_station(df: DataFrame, station: str) -> DataFrame:
+    """Rows of one station; placed before an aggregate it reaches the scan of a station-partitioned table."""
+    return df.where(F.col(STATION) == station)
+
+
+def filter_period(daily: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Daily rows with start <= Date <= end (either end open when None).
+
+    Apply after cleaning: station statistics must see all history.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(DATE) >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col(DATE) <= F.lit(end))
+    return daily.where(cond)
+
+
+def filter_station_period(daily: DataFrame, station: str, start: dt.date | None = None,
+                          end: dt.date | None = None) -> DataFrame:
+    """One station's daily rows inside a period, the slice behind a single station's charts."""
+    return filter_period(filter_station(daily, station), start, end)
+
+
+def sort_station_date(daily: DataFrame) -> DataFrame:
+    """Ascending by station, then day: the order of the stored daily table."""
+    return daily.orderBy(STATION, DATE)
+
+
+def sort_date(daily: DataFrame) -> DataFrame:
+    """Ascending by day, ties broken by station so the order is stable."""
+    return daily.orderBy(DATE, STATION)
+
+
+def preview_rows(grid: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of an hourly series in (station, Time) order: a quick look at the earliest hours."""
+    return grid.orderBy(STATION, TIME).limit(n)
+
+
+def scatter_pairs(daily: DataFrame) -> DataFrame:
+    """(station, Date, temperature, humidity) for days that have both: the points of the scatter chart."""
+    return daily.where(F.col("Temp_Avg").isNotNull() & F.col("RH_Avg").isNotNull()).select(
+        STATION, DATE, "Temp_Avg", "RH_Avg"
+    )

@@ -177,7 +177,8 @@ def daily_station_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     stations, masks implausible values against whole-history statistics and rolls up to days.
     """
     daily = daily_table(spark, tables_dir)
-    return write_daily(spark, daily, output_dir(spark, "daily_station_conditions", tables_dir))
+    stored = write_daily(spark, daily, output_dir(spark, "daily_station_conditions", tables_dir))
+    return stored.orderBy(STATION, DATE)
 
 
 def daily_valid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def report_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
 def request_daily_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows inside each valid request's period."""
     validated, bound = _validated(spark, tables_dir)
-    return Q.request_daily_slices(validated, daily_table(spark, tables_dir), bound)
+    return Q.request_daily_slices(validated, daily_table(spark, tables_dir), bound).orderBy("request_id", "Date")
 
 
 def requested_period_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

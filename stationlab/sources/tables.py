@@ -48,18 +48,19 @@ def read_readings(spark: SparkSession, tables_dir: str, *, raw_nan: bool = False
     return df.select(SOURCE_FILE, TIME, RECORD, *[nan_to_null(F.col(m)).alias(m) for m in MEASURES])
 
 
-def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.parquet`` station file directly in ``folder``, as readings with ``source_file`` from the file name.
+def read_station_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Station files as readings, with ``source_file`` taken from each file's name.
 
-    An empty folder gives an empty frame with the full schema. ``_metadata.file_path`` is URL-encoded, so the
-    base name is decoded to match the delivered name exactly (spaces included).
+    ``location`` is a folder (every ``*.parquet`` file directly in it; an empty folder gives an empty frame with
+    the full schema) or an explicit list of files. Columns missing from a file read as NULL; extra logger
+    columns are not read. ``_metadata.file_path`` is URL-encoded, so the base name is decoded to match the
+    delivered name exactly (spaces included).
     """
-    df = (
-        spark.read.schema(STATION_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "false")
-        .parquet(folder)
-    )
+    reader = spark.read.schema(STATION_FILE_SCHEMA)
+    if isinstance(location, str):
+        df = reader.option("pathGlobFilter", "*.parquet").parquet(location)
+    else:
+        df = reader.parquet(*location)
     name = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
     return df.select(
         name.alias(SOURCE_FILE), TIME, RECORD, *[nan_to_null(F.col(m)).alias(m) for m in MEASURES]

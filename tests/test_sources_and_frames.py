@@ -1,0 +1,124 @@
+"""Station-file sources, frame operators and the user-function hooks."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from stationlab.operators import extensions as X
+from stationlab.operators import frames as FR
+from stationlab.operators import gapfill as G
+from stationlab.operators import labels as L
+from stationlab.operators import profile as P
+from stationlab.operators import rollup as R
+from stationlab.schema import MEASURES
+from stationlab.sources import read_station_files
+from tests.rows import daily, day_row, labelled, reading
+
+
+def write_station_file(folder, name, hours, with_rain=True, extra=True):
+    t0 = dt.datetime(2024, 1, 1)
+    data = {"Time": pa.array([t0 + dt.timedelta(hours=h) for h in hours], pa.timestamp("us")),
+            "Temp_Avg": [10.0 + h for h in hours], "RECORD": list(range(len(hours)))}
+    if with_rain:
+        data["Rain_Tot"] = [0.5] * len(hours)
+    if extra:
+        data["BattV_Min"] = [12.1] * len(hours)
+    pq.write_table(pa.table(data), os.path.join(folder, name))
+
+
+def test_folder_scan_labels_from_file_names(spark):
+    folder = tempfile.mkdtemp(prefix="stationlab-files-")
+    write_station_file(folder, "NET_ABCD_1h_Meteo_202401.parquet", range(3))
+    write_station_file(folder, "export ABCD (1).parquet", range(2), with_rain=False)
+    write_station_file(folder, "notes.txt", range(1))
+    df = read_station_files(spark, folder)
+    assert df.columns[:3] == ["source_file", "Time", "RECORD"]
+    names = {r.source_file: r.n for r in df.groupBy("source_file").agg(F.count("*").alias("n")).collect()}
+    assert names == {"NET_ABCD_1h_Meteo_202401.parquet": 3, "export ABCD (1).parquet": 2}
+    rain = df.where(F.col("source_file").startswith("export")).select("Rain_Tot").distinct().collect()
+    assert [r.Rain_Tot for r in rain] == [None]
+    stations = spark.createDataFrame([("ABCD", 0)], "station_code string, match_order bigint")
+    assert {r.station for r in L.label_readings(df, stations).collect()} == {"ABCD"}
+
+
+def test_explicit_files_and_empty_folder(spark):
+    folder = tempfile.mkdtemp(prefix="stationlab-files-")
+    write_station_file(folder, "A_WXYZ.parquet", range(4))
+    write_station_file(folder, "B_WXYZ.parquet", range(2))
+    assert read_station_files(spark, [os.path.join(folder, "A_WXYZ.parquet")]).count() == 4
+    empty = read_station_files(spark, tempfile.mkdtemp(prefix="stationlab-empty-"))
+    assert empty.count() == 0 and empty.columns == ["source_file", "Time", "RECORD", *MEASURES]
+
+
+def test_station_literal_and_union_by_name(spark):
+    a = FR.with_station(spark.createDataFrame([(1.0,)], "Temp_Avg double"), "A")
+    b = FR.with_station(spark.createDataFrame([(2.0, 3.0)], "Temp_Avg double, RH_Avg double"), "B")
+    got = sorted(tuple(r) for r in FR.union_by_name([a, b, a]).collect())
+    assert got == [(1.0, "A", None), (1.0, "A", None), (2.0, "B", 3.0)]
+
+
+def test_station_and_period_slices_and_orderings(spark):
+    d = daily(spark, [day_row(s, i, Temp_Avg=float(i)) for s in "BA" for i in range(5)])
+    sl = FR.filter_station_period(d, "A", dt.date(2024, 1, 2), dt.date(2024, 1, 4))
+    assert [r.Temp_Avg for r in FR.sort_date(sl).collect()] == [1.0, 2.0, 3.0]
+    assert [(r.station, r.Temp_Avg) for r in FR.sort_station_date(d).collect()][:2] == [("A", 0.0), ("A", 1.0)]
+    assert [r.station for r in FR.sort_date(d).collect()][:2] == ["A", "B"]
+
+
+def test_preview_takes_earliest_hours(spark):
+    grid = G.hourly_gap_fill(labelled(spark, [reading("B", h) for h in range(20)] + [reading("A", 5)]))
+    rows = FR.preview_rows(grid, 10).collect()
+    assert len(rows) == 10 and rows[0].station == "A" and rows[1].station == "B"
+
+
+def test_scatter_pairs_need_both(spark):
+    d = daily(spark, [day_row(day=0, Temp_Avg=1.0, RH_Avg=50.0), day_row(day=1, Temp_Avg=2.0)])
+    assert FR.scatter_pairs(d).count() == 1
+
+
+def test_custom_aggregate_equals_builtin_daily_mean(spark):
+    rows = [reading(s, h, Temp_Avg=float(h % 7)) for s in "AB" for h in range(48)]
+    lab = labelled(spark, rows)
+    custom = X.daily_custom_aggregate(lab, "Temp_Avg", lambda s: round(s.mean(), 2) if s.count() >= 18 else float("nan"))
+    builtin = R.daily_rollup(lab).select("station", "Date", "Temp_Avg")
+    got = {(r.station, r.Date): r.Temp_Avg for r in custom.collect()}
+    assert got == {(r.station, r.Date): r.Temp_Avg for r in builtin.collect()}
+
+
+def test_daily_apply_equals_gap_filled_rollup(spark):
+    rows = [reading("A", h, Temp_Avg=float(h % 5), WDir_Avg=float(350 + h % 20) % 360 or 1.0) for h in range(40)]
+    grid = G.hourly_gap_fill(labelled(spark, rows))
+
+    def notebook_day(pdf: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        def mean(s, circular=False):
+            if s.notna().sum() < 18:
+                return np.nan
+            if circular:
+                r = np.deg2rad(s.dropna())
+                return float(np.round(np.rad2deg(np.arctan2(np.sin(r).mean(), np.cos(r).mean())), 2) % 360)
+            return float(np.round(s.mean(), 2))
+
+        return pd.DataFrame({"station": [pdf.station.iloc[0]], "Date": [pdf.Date.iloc[0]],
+                             "Temp_Avg": [mean(pdf.Temp_Avg)], "WDir_AVG": [mean(pdf.WDir_Avg, True)]})
+
+    custom = X.daily_apply(grid, notebook_day, "station string, Date date, Temp_Avg double, WDir_AVG double")
+    builtin = G.gap_filled_daily(grid).select("station", "Date", "Temp_Avg", "WDir_AVG")
+
+    def clean(v):
+        return None if v is None or v != v else v
+
+    got = {(r.station, r.Date): (clean(r.Temp_Avg), clean(r.WDir_AVG)) for r in custom.collect()}
+    want = {(r.station, r.Date): (r.Temp_Avg, r.WDir_AVG) for r in builtin.collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-9) if want[k][0] is not None else got[k][0] is None
