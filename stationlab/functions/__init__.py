@@ -4,9 +4,10 @@ from stationlab.functions.expressions import (
     circular_mean_degrees,
     format_fixed,
     nan_to_null,
+    ntz_micros,
     parse_iso_day,
     round2,
     wrap_degrees,
 )
 
-__all__ = ["circular_mean_degrees", "format_fixed", "nan_to_null", "parse_iso_day", "round2", "wrap_degrees"]
+__all__ = ["circular_mean_degrees", "format_fixed", "nan_to_null", "ntz_micros", "parse_iso_day", "round2", "wrap_degrees"]

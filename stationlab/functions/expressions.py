@@ -57,3 +57,18 @@ def parse_iso_day(text: Column) -> Column:
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     day = F.regexp_extract(trimmed, r"^(\d{4}-\d{2}-\d{2})(T.*)?$", 1)
     return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 of a zone-free timestamp, whatever the session time zone.
+
+    Built from the calendar day and the clock fields, which a zone-free timestamp holds as written; casting to a
+    zoned timestamp instead would shift by the session zone and lose or gain an hour at daylight-saving changes.
+    """
+    day = F.unix_date(ts.cast("date")).cast("long")
+    clock = (
+        F.hour(ts).cast("long") * 3_600_000_000
+        + F.minute(ts).cast("long") * 60_000_000
+        + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    )
+    return day * 86_400_000_000 + clock

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.functions.expressions import ntz_micros
 from stationlab.operators.common import broadcast_if_bounded
 from stationlab.operators.profile import rank_percentiles, station_moments
 from stationlab.operators.quality import apply_rules, default_rules
@@ -30,14 +31,14 @@ def station_spans(labelled: DataFrame) -> DataFrame:
 
 def hourly_grid(spans: DataFrame) -> DataFrame:
     """(station, Time) for every whole hour after each station's first reading, up to its last reading."""
-    hours = F.timestamp_diff("HOUR", F.col("first_time"), F.col("last_time"))
+    hours = F.floor((ntz_micros(F.col("last_time")) - ntz_micros(F.col("first_time"))) / HOUR_MICROS).cast("long")
     days = spans.select(STATION, "first_time", hours.alias("hours"),
                         F.explode(F.sequence(F.lit(0), F.floor(hours / 24))).alias("day"))
     start = F.col("day") * 24
     return days.select(
         STATION, "first_time",
         F.explode(F.sequence(start, F.least(start + 23, F.col("hours")))).alias("k"),
-    ).select(STATION, F.timestamp_add("HOUR", F.col("k"), F.col("first_time")).alias(TIME))
+    ).select(STATION, (F.col("first_time") + F.make_dt_interval(hours=F.col("k"))).alias(TIME))
 
 
 def _all_agree(n: Column) -> Column:

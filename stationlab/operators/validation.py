@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.functions.expressions import ntz_micros
 from stationlab.operators.common import broadcast_if_bounded
 from stationlab.operators.gapfill import HOUR_MICROS, station_spans
 from stationlab.schema import MEASURES, SOURCE_FILE, STATION, TIME
@@ -39,7 +40,7 @@ def duplicate_times(labelled_raw: DataFrame) -> DataFrame:
 def off_grid_readings(labelled: DataFrame, station_bound: int) -> DataFrame:
     """Per station: first reading time, rows, and rows not a whole number of hours after the first reading."""
     spans = station_spans(labelled).select(STATION, "first_time")
-    offset = F.timestamp_diff("MICROSECOND", F.col("first_time"), F.col(TIME))
+    offset = ntz_micros(F.col(TIME)) - ntz_micros(F.col("first_time"))
     return (
         labelled.select(STATION, TIME)
         .join(broadcast_if_bounded(spans, station_bound), STATION)
