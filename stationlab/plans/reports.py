@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlab.operators import reports as RP
 from stationlab.operators.common import registry_bound
@@ -28,9 +29,9 @@ def write_report_records(records: DataFrame, path: str) -> None:
 
 def station_report_records(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Build and store every station's report record for the run date (today by default); return them."""
+    day = run_date or spark.range(1).select(F.current_date()).first()[0]
     records = RP.station_report_records(daily_table(spark, tables_dir), registry_bound(read_stations(spark, tables_dir)),
-                                        run_date)
+                                        day)
     path = output_dir(spark, "station_report_records", tables_dir)
     write_report_records(records, path)
-    stored = read_table(spark, path, records.schema)
-    return stored.join(records.select(STATION, "run_date"), [STATION, "run_date"], "left_semi")
+    return read_table(spark, path, records.schema).where(F.col("run_date") == F.lit(day))
