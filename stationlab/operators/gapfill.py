@@ -1,4 +1,4 @@
-"""Regular hourly grid per station, as the notebook analysis prepares readings before cleaning.
+"""Regular hourly grid per station, the input of the gap-filled analysis variant.
 
 Each station's grid runs from its first reading in steps of one hour up to its last reading, so it is anchored
 on the first reading rather than on the clock hour. Grid rows and readings meet in a single

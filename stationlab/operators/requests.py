@@ -22,7 +22,7 @@ STATUS_OK = "ok"
 def validate_requests(requests: DataFrame, stations: DataFrame, station_bound: int) -> DataFrame:
     """One row per request: resolved station, parsed days and the first failing check as ``status``.
 
-    The station is the reference trimmed of white space and upper-cased, when a registered code; days are
+    The station is the typed code trimmed of white space and upper-cased, when a registered code; days are
     ``yyyy-MM-dd`` with an optional ``T...`` time suffix. Checks in order: bad_station, bad_date, empty_period.
     """
     codes = stations.where(F.col("station_code").isNotNull()).select(F.col("station_code").alias("code"))

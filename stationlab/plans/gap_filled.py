@@ -1,4 +1,4 @@
-"""The analysis variant on a regular hourly grid: gap fill, grid cleaning and the gap-filled daily table."""
+"""The gap-filled analysis variant on a regular hourly grid: gap fill, grid cleaning and its daily table."""
 
 from __future__ import annotations
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from stationlab.plans import notebook, validation
+from stationlab.plans import gap_filled, validation
 from tests.compare import assert_matches_sql
 
 JOBS = [
-    (notebook, "hourly_gap_fill", notebook.HOURLY_GAP_FILL_SQL),
-    (notebook, "clean_gap_filled_observations", notebook.CLEAN_GAP_FILLED_OBSERVATIONS_SQL),
-    (notebook, "gap_filled_daily_conditions", notebook.GAP_FILLED_DAILY_CONDITIONS_SQL),
+    (gap_filled, "hourly_gap_fill", gap_filled.HOURLY_GAP_FILL_SQL),
+    (gap_filled, "clean_gap_filled_observations", gap_filled.CLEAN_GAP_FILLED_OBSERVATIONS_SQL),
+    (gap_filled, "gap_filled_daily_conditions", gap_filled.GAP_FILLED_DAILY_CONDITIONS_SQL),
     (validation, "duplicate_time_check", validation.DUPLICATE_TIME_CHECK_SQL),
     (validation, "off_grid_readings", validation.OFF_GRID_READINGS_SQL),
     (validation, "file_inventory", validation.FILE_INVENTORY_SQL),

@@ -97,7 +97,7 @@ def test_daily_apply_equals_gap_filled_rollup(spark):
     rows = [reading("A", h, Temp_Avg=float(h % 5), WDir_Avg=float(350 + h % 20) % 360 or 1.0) for h in range(40)]
     grid = G.hourly_gap_fill(labelled(spark, rows))
 
-    def notebook_day(pdf: pd.DataFrame) -> pd.DataFrame:
+    def day_summary(pdf: pd.DataFrame) -> pd.DataFrame:
         import numpy as np
 
         def mean(s, circular=False):
@@ -111,7 +111,7 @@ def test_daily_apply_equals_gap_filled_rollup(spark):
         return pd.DataFrame({"station": [pdf.station.iloc[0]], "Date": [pdf.Date.iloc[0]],
                              "Temp_Avg": [mean(pdf.Temp_Avg)], "WDir_AVG": [mean(pdf.WDir_Avg, True)]})
 
-    custom = X.daily_apply(grid, notebook_day, "station string, Date date, Temp_Avg double, WDir_AVG double")
+    custom = X.daily_apply(grid, day_summary, "station string, Date date, Temp_Avg double, WDir_AVG double")
     builtin = G.gap_filled_daily(grid).select("station", "Date", "Temp_Avg", "WDir_AVG")
 
     def clean(v):
