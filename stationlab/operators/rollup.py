@@ -81,3 +81,21 @@ def daily_valid_counts(clean: DataFrame) -> DataFrame:
     return with_date(clean).groupBy(STATION, DATE).agg(
         F.count("*").alias("n_rows"), *[F.count(m).alias(f"n_{m}") for m in MEASURES]
     )
+
+
+def diurnal_cycle(clean: DataFrame) -> DataFrame:
+    """Mean of each cleaned measure per station, calendar month (1-12) and hour of day (0-23), long form.
+
+    Wind direction uses the circular mean, wrapped to [0, 360). Groups with no value have no row. The
+    aggregate has at most 288 keys per station and runs partially before the shuffle.
+    """
+    keyed = clean.select(STATION, F.month(TIME).alias("month"), F.hour(TIME).alias("hour"), *MEASURES)
+    aggs = []
+    for m in MEASURES:
+        mean = wrap_degrees(circular_mean_degrees(F.col(m)) + F.lit(360.0)) if m == "WDir_Avg" else F.avg(m)
+        aggs.append(F.struct(F.count(m).alias("n_values"), mean.alias("mean")).alias(m))
+    wide = keyed.groupBy(STATION, "month", "hour").agg(*aggs)
+    long = wide.unpivot([STATION, "month", "hour"], list(MEASURES), "measure", "stats")
+    return long.where(F.col("stats.n_values") > 0).select(
+        STATION, "month", "hour", "measure", F.col("stats.n_values").alias("n_values"), F.col("stats.mean").alias("mean")
+    )

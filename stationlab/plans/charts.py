@@ -103,52 +103,56 @@ SELECT s.station, coalesce(o.n_pairs, 0) AS n_pairs, CASE WHEN o.vx > 0 THEN o.s
 FROM stations_in s LEFT JOIN ols o USING (station)""")
 
 
-def _daily_and_bound(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    return daily_table(spark, tables_dir), registry_bound(read_stations(spark, tables_dir))
+def _daily_and_bound(spark: SparkSession, tables_dir: str,
+                     daily: DataFrame | None = None) -> tuple[DataFrame, int]:
+    return daily_table(spark, tables_dir, daily), registry_bound(read_stations(spark, tables_dir))
 
 
-def temp_humidity_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+def temp_humidity_regression(spark: SparkSession, tables_dir: str,
+                             daily: DataFrame | None = None) -> DataFrame:
     """Per station, the least-squares line of daily humidity on daily temperature, with r^2."""
-    return D.temp_humidity_regression(daily_table(spark, tables_dir))
+    return D.temp_humidity_regression(daily_table(spark, tables_dir, daily))
 
 
-def regression_confidence_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regression_confidence_band(spark: SparkSession, tables_dir: str,
+                               daily: DataFrame | None = None) -> DataFrame:
     """Per station, the 95 % bootstrap band of the humidity-on-temperature line at 100 temperatures."""
-    daily, bound = _daily_and_bound(spark, tables_dir)
+    daily, bound = _daily_and_bound(spark, tables_dir, daily)
     return D.regression_confidence_band(daily, bound)
 
 
-def histogram_fixed_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+def histogram_fixed_bins(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Thirty equal-width bins per station and measure, empty bins included."""
-    daily, bound = _daily_and_bound(spark, tables_dir)
+    daily, bound = _daily_and_bound(spark, tables_dir, daily)
     return D.histogram_fixed_bins(daily, bound * len(MEASURES))
 
 
-def histogram_auto_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+def histogram_auto_bins(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Histogram per station and measure with a data-driven bin count."""
-    daily, bound = _daily_and_bound(spark, tables_dir)
+    daily, bound = _daily_and_bound(spark, tables_dir, daily)
     return D.histogram_auto_bins(daily, bound * len(MEASURES))
 
 
-def kernel_density_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kernel_density_curves(spark: SparkSession, tables_dir: str,
+                          daily: DataFrame | None = None) -> DataFrame:
     """Gaussian density per station and measure on 200 points, scaled to overlay the histogram."""
-    daily, bound = _daily_and_bound(spark, tables_dir)
+    daily, bound = _daily_and_bound(spark, tables_dir, daily)
     return D.kernel_density_curves(daily, bound * len(MEASURES))
 
 
-def violin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def violin_summary(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Quartiles and a widened density curve per station and measure."""
-    daily, bound = _daily_and_bound(spark, tables_dir)
+    daily, bound = _daily_and_bound(spark, tables_dir, daily)
     return D.violin_summary(daily, bound * len(MEASURES))
 
 
-def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wind_rose(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Percentage of days by direction sector and speed class per station."""
-    daily, bound = _daily_and_bound(spark, tables_dir)
+    daily, bound = _daily_and_bound(spark, tables_dir, daily)
     return D.wind_rose(daily, bound)
 
 
-def joint_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def joint_distribution(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Joint temperature-humidity view: fit and band, marginal histograms and densities over complete pairs."""
-    daily, bound = _daily_and_bound(spark, tables_dir)
+    daily, bound = _daily_and_bound(spark, tables_dir, daily)
     return D.joint_distribution(daily, bound)

@@ -72,6 +72,13 @@ SELECT station, CAST("Time" AS DATE) AS "Date", count(*) AS n_rows,
        {", ".join(f'count("{m}") AS "n_{m}"' for m in MEASURES)}
 FROM clean GROUP BY station, CAST("Time" AS DATE)""")
 
+DIURNAL_CYCLE_SQL = with_ctes(LABELLED_CTES, PROFILE_CTE, CLEAN_CTE, body=" UNION ALL ".join(
+    f"""
+SELECT station, CAST(month("Time") AS INTEGER) AS month, CAST(hour("Time") AS INTEGER) AS hour, '{m}' AS measure,
+       count("{m}") AS n_values,
+       {f"fmod({circular(m)} + 360, 360)" if m == "WDir_Avg" else f'avg("{m}")'} AS mean
+FROM clean GROUP BY station, month("Time"), hour("Time") HAVING count("{m}") > 0""" for m in MEASURES))
+
 DAILY_ROLLUP_TRUE_TOTALS_SQL = with_ctes(LABELLED_CTES, PROFILE_CTE, CLEAN_CTE, body=f"""
 SELECT station, CAST("Time" AS DATE) AS "Date",
        {gated("Temp_Avg", r2('avg("Temp_Avg")'))} AS "Temp_Avg",
@@ -129,9 +136,13 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.clean_observations(lab.readings, profile, lab.station_bound)
 
 
-def daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality-controlled daily table (lazy), as :func:`daily_station_conditions` writes it."""
-    return R.daily_rollup(cleaned(spark, tables_dir))
+def daily_table(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
+    """The quality-controlled daily table, as :func:`daily_station_conditions` writes it.
+
+    Jobs over the daily table accept ``daily=`` -- typically the stored table read back -- so a network
+    computes it once from the readings and every report reads it; without it the table is derived lazily.
+    """
+    return daily if daily is not None else R.daily_rollup(cleaned(spark, tables_dir))
 
 
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,3 +200,8 @@ def daily_valid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_rollup_true_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily table with rain summed and gusts maximised instead of averaged."""
     return R.daily_rollup(cleaned(spark, tables_dir), R.true_total_aggregates())
+
+
+def diurnal_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily cycle of each cleaned measure per station and calendar month (hour-of-day climatology)."""
+    return R.diurnal_cycle(cleaned(spark, tables_dir))

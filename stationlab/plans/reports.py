@@ -27,11 +27,12 @@ def write_report_records(records: DataFrame, path: str) -> None:
     )
 
 
-def station_report_records(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+def station_report_records(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
+                           daily: DataFrame | None = None) -> DataFrame:
     """Build and store every station's report record for the run date (today by default); return them."""
     day = run_date or spark.range(1).select(F.current_date()).first()[0]
-    records = RP.station_report_records(daily_table(spark, tables_dir), registry_bound(read_stations(spark, tables_dir)),
-                                        day)
+    bound = registry_bound(read_stations(spark, tables_dir))
+    records = RP.station_report_records(daily_table(spark, tables_dir, daily), bound, day)
     path = output_dir(spark, "station_report_records", tables_dir)
     write_report_records(records, path)
     return read_table(spark, path, records.schema).where(F.col("run_date") == F.lit(day))

@@ -60,16 +60,19 @@ def report_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     return validated
 
 
-def request_daily_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_daily_slices(spark: SparkSession, tables_dir: str,
+                         daily: DataFrame | None = None) -> DataFrame:
     """Daily rows inside each valid request's period."""
     validated, bound = _validated(spark, tables_dir)
-    return Q.request_daily_slices(validated, daily_table(spark, tables_dir), bound).orderBy("request_id", "Date")
+    slices = Q.request_daily_slices(validated, daily_table(spark, tables_dir, daily), bound)
+    return slices.orderBy("request_id", "Date")
 
 
-def requested_period_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def requested_period_reports(spark: SparkSession, tables_dir: str,
+                             daily: DataFrame | None = None) -> DataFrame:
     """Write one report record per valid request (metrics over the requested period) and return them."""
     validated, bound = _validated(spark, tables_dir)
-    reports = Q.requested_period_reports(validated, daily_table(spark, tables_dir), bound)
+    reports = Q.requested_period_reports(validated, daily_table(spark, tables_dir, daily), bound)
     path = output_dir(spark, "requested_period_reports", tables_dir)
     write_table(reports, path)
     return read_table(spark, path, reports.schema)

@@ -87,72 +87,77 @@ MEASURE_LONG_SERIES_SQL = with_ctes(*DAILY_CTES, body=" UNION ALL ".join(
     for m in MEASURES))
 
 
-def distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_stations(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Stations present in the daily table (a station picker's choices)."""
-    return S.distinct_stations(daily_table(spark, tables_dir))
+    return S.distinct_stations(daily_table(spark, tables_dir, daily))
 
 
-def daily_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_row_counts(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Daily rows per station and in total."""
-    return S.daily_row_counts(daily_table(spark, tables_dir))
+    return S.daily_row_counts(daily_table(spark, tables_dir, daily))
 
 
-def station_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_period(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """First and last day of each station's daily table."""
-    return S.station_period(daily_table(spark, tables_dir))
+    return S.station_period(daily_table(spark, tables_dir, daily))
 
 
-def station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_summary(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Headline metrics of each station over its whole daily history."""
-    return S.station_summary(daily_table(spark, tables_dir))
+    return S.station_summary(daily_table(spark, tables_dir, daily))
 
 
-def monthly_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_station_summary(spark: SparkSession, tables_dir: str,
+                            daily: DataFrame | None = None) -> DataFrame:
     """Headline metrics per station and calendar month."""
-    return S.monthly_station_summary(daily_table(spark, tables_dir))
+    return S.monthly_station_summary(daily_table(spark, tables_dir, daily))
 
 
 def period_summary(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 1, 1),
-                   end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+                   end: dt.date = dt.date(2024, 12, 31), daily: DataFrame | None = None) -> DataFrame:
     """Station metrics over one reporting period (calendar 2024 by default)."""
-    return S.period_summary(daily_table(spark, tables_dir), start, end)
+    return S.period_summary(daily_table(spark, tables_dir, daily), start, end)
 
 
-def dashboard_station_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_station_panel(spark: SparkSession, tables_dir: str,
+                            daily: DataFrame | None = None) -> DataFrame:
     """Dashboard indicators and regression line per station."""
-    return S.dashboard_station_panel(daily_table(spark, tables_dir))
+    return S.dashboard_station_panel(daily_table(spark, tables_dir, daily))
 
 
-def formatted_station_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def formatted_station_kpis(spark: SparkSession, tables_dir: str,
+                           daily: DataFrame | None = None) -> DataFrame:
     """The dashboard's indicator texts per station."""
-    return S.formatted_station_kpis(S.dashboard_station_panel(daily_table(spark, tables_dir)))
+    return S.formatted_station_kpis(S.dashboard_station_panel(daily_table(spark, tables_dir, daily)))
 
 
-def report_file_names(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+def report_file_names(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
+                      daily: DataFrame | None = None) -> DataFrame:
     """Report name of each station for a run date (today by default)."""
-    return S.report_file_names(daily_table(spark, tables_dir), run_date)
+    return S.report_file_names(daily_table(spark, tables_dir, daily), run_date)
 
 
-def populated_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def populated_measures(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Measures with at least one daily value per station."""
-    return S.populated_measures(daily_table(spark, tables_dir))
+    return S.populated_measures(daily_table(spark, tables_dir, daily))
 
 
-def moving_average_7(spark: SparkSession, tables_dir: str) -> DataFrame:
+def moving_average_7(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Trailing seven-row averages of daily temperature and radiation."""
-    return M.moving_average(daily_table(spark, tables_dir), 7)
+    return M.moving_average(daily_table(spark, tables_dir, daily), 7)
 
 
-def moving_average_7_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+def moving_average_7_strict(spark: SparkSession, tables_dir: str,
+                            daily: DataFrame | None = None) -> DataFrame:
     """Trailing seven-row temperature average, only where all seven values exist."""
-    return M.moving_average_strict(daily_table(spark, tables_dir), 7)
+    return M.moving_average_strict(daily_table(spark, tables_dir, daily), 7)
 
 
-def climograph_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def climograph_series(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Daily rain and temperature with month labels for the climograph."""
-    return S.climograph_series(daily_table(spark, tables_dir))
+    return S.climograph_series(daily_table(spark, tables_dir, daily))
 
 
-def measure_long_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def measure_long_series(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Long-form daily series for per-measure comparison charts."""
-    return S.measure_long_series(daily_table(spark, tables_dir))
+    return S.measure_long_series(daily_table(spark, tables_dir, daily))

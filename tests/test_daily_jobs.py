@@ -18,6 +18,7 @@ JOBS = [
     ("daily_station_conditions", daily.DAILY_STATION_CONDITIONS_SQL),
     ("daily_valid_counts", daily.DAILY_VALID_COUNTS_SQL),
     ("daily_rollup_true_totals", daily.DAILY_ROLLUP_TRUE_TOTALS_SQL),
+    ("diurnal_cycle", daily.DIURNAL_CYCLE_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ import pytest
 
 from stationlab.plans import daily, reports
 from stationlab.schema import DAILY_SCHEMA, MEASURES, MissingColumnError
+from tests.compare import assert_same_rows, spark_rows
 
 
 def tables_folder(readings: pa.Table) -> str:
@@ -62,3 +63,15 @@ def test_report_records_rerun_same_day_replaces(spark):
     rows = out.collect()
     assert len(rows) == 1 and rows[0].report_name == "Reporte_ABCD_20240201"
     assert rows[0].metrics.total_days == 3 and len(rows[0].trend) == 3
+
+
+def test_reports_from_the_stored_daily_table_equal_derived_ones(spark, sf001):
+    from stationlab.plans import charts, requests, summaries
+
+    stored = daily.daily_station_conditions(spark, sf001)
+    for job in (summaries.station_summary, charts.wind_rose, requests.requested_period_reports,
+                charts.histogram_auto_bins):
+        # Stored jobs replace their output on each run, so take the rows before running again.
+        derived = spark_rows(job(spark, sf001))
+        reused = spark_rows(job(spark, sf001, daily=stored))
+        assert_same_rows(reused, derived, what=job.__name__)
