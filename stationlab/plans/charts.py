@@ -105,7 +105,7 @@ FROM stations_in s LEFT JOIN ols o USING (station)""")
 
 def _daily_and_bound(spark: SparkSession, tables_dir: str,
                      daily: DataFrame | None = None) -> tuple[DataFrame, int]:
-    return daily_table(spark, tables_dir, daily), registry_bound(read_stations(spark, tables_dir))
+    return daily_table(spark, tables_dir, daily, materialize=True), registry_bound(read_stations(spark, tables_dir))
 
 
 def temp_humidity_regression(spark: SparkSession, tables_dir: str,

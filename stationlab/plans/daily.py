@@ -11,7 +11,7 @@ from stationlab.operators import labels as L
 from stationlab.operators import profile as P
 from stationlab.operators import quality as Q
 from stationlab.operators import rollup as R
-from stationlab.operators.common import registry_bound
+from stationlab.operators.common import checkpointed, registry_bound
 from stationlab.plans.io import read_table, write_table
 from stationlab.plans.sql_fragments import (
     CLEAN_CTE,
@@ -136,13 +136,19 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.clean_observations(lab.readings, profile, lab.station_bound)
 
 
-def daily_table(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
+def daily_table(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None, *,
+                materialize: bool = False) -> DataFrame:
     """The quality-controlled daily table, as :func:`daily_station_conditions` writes it.
 
     Jobs over the daily table accept ``daily=`` -- typically the stored table read back -- so a network
-    computes it once from the readings and every report reads it; without it the table is derived lazily.
+    computes it once from the readings and every report reads it. Without it the table is derived from the
+    readings; jobs that read it in several branches ask to ``materialize`` it as a checkpoint, which is far
+    smaller than the readings and keeps a lost executor from replaying the whole cleaning.
     """
-    return daily if daily is not None else R.daily_rollup(cleaned(spark, tables_dir))
+    if daily is not None:
+        return daily
+    derived = R.daily_rollup(cleaned(spark, tables_dir))
+    return checkpointed(derived) if materialize else derived
 
 
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +193,7 @@ def daily_station_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reads every delivered reading with the declared schema (a missing measure column fails the job), labels
     stations, masks implausible values against whole-history statistics and rolls up to days.
     """
-    daily = daily_table(spark, tables_dir)
+    daily = R.daily_rollup(cleaned(spark, tables_dir))
     stored = write_daily(spark, daily, output_dir(spark, "daily_station_conditions", tables_dir))
     return stored.orderBy(STATION, DATE)
 

@@ -32,7 +32,7 @@ def station_report_records(spark: SparkSession, tables_dir: str, run_date: dt.da
     """Build and store every station's report record for the run date (today by default); return them."""
     day = run_date or spark.range(1).select(F.current_date()).first()[0]
     bound = registry_bound(read_stations(spark, tables_dir))
-    records = RP.station_report_records(daily_table(spark, tables_dir, daily), bound, day)
+    records = RP.station_report_records(daily_table(spark, tables_dir, daily, materialize=True), bound, day)
     path = output_dir(spark, "station_report_records", tables_dir)
     write_report_records(records, path)
     return read_table(spark, path, records.schema).where(F.col("run_date") == F.lit(day))

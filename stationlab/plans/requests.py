@@ -64,7 +64,7 @@ def request_daily_slices(spark: SparkSession, tables_dir: str,
                          daily: DataFrame | None = None) -> DataFrame:
     """Daily rows inside each valid request's period."""
     validated, bound = _validated(spark, tables_dir)
-    slices = Q.request_daily_slices(validated, daily_table(spark, tables_dir, daily), bound)
+    slices = Q.request_daily_slices(validated, daily_table(spark, tables_dir, daily, materialize=True), bound)
     return slices.orderBy("request_id", "Date")
 
 
@@ -72,7 +72,7 @@ def requested_period_reports(spark: SparkSession, tables_dir: str,
                              daily: DataFrame | None = None) -> DataFrame:
     """Write one report record per valid request (metrics over the requested period) and return them."""
     validated, bound = _validated(spark, tables_dir)
-    reports = Q.requested_period_reports(validated, daily_table(spark, tables_dir, daily), bound)
+    reports = Q.requested_period_reports(validated, daily_table(spark, tables_dir, daily, materialize=True), bound)
     path = output_dir(spark, "requested_period_reports", tables_dir)
     write_table(reports, path)
     return read_table(spark, path, reports.schema)
