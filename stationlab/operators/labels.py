@@ -18,7 +18,7 @@ from stationlab.schema import SOURCE_FILE, STATION, UNKNOWN_STATION
 
 
 def code_matches(files: DataFrame, stations: DataFrame) -> DataFrame:
-    """(``source_file``, ``station_code``, ``match_order``) for every registered code found in a file name."""
+    """(``source_file``, ``station_code``, ``match_order``) for every occurrence of a registered code in a name."""
     codes = stations.where(F.length("station_code") > 0).select("station_code", "match_order")
     lengths = codes.select(F.collect_set(F.length("station_code"))).scalar()
     name = F.col(SOURCE_FILE)
@@ -29,9 +29,7 @@ def code_matches(files: DataFrame, stations: DataFrame) -> DataFrame:
                 F.explode(F.sequence(F.lit(1), F.length(name) - F.col("code_len") + 1)).alias("pos"))
         .select(SOURCE_FILE, F.substring(name, F.col("pos"), F.col("code_len")).alias("station_code"))
     )
-    return candidates.join(broadcast_if_bounded(codes, registry_bound(stations)), "station_code").dropDuplicates(
-        [SOURCE_FILE, "station_code"]
-    )
+    return candidates.join(broadcast_if_bounded(codes, registry_bound(stations)), "station_code")
 
 
 def file_labels(files: DataFrame, stations: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def file_labels(files: DataFrame, stations: DataFrame) -> DataFrame:
     found = (
         code_matches(distinct_files, stations)
         .groupBy(SOURCE_FILE)
-        .agg(F.array_sort(F.collect_list(F.struct("match_order", "station_code"))).alias("found"))
+        .agg(F.array_sort(F.collect_set(F.struct("match_order", "station_code"))).alias("found"))
     )
     return distinct_files.join(found, SOURCE_FILE, "left").select(
         SOURCE_FILE,
