@@ -41,13 +41,15 @@ def fixed_bin_edges(long: DataFrame, k: int = 30, keys: Sequence[str] = GROUP) -
     ).withColumn("w", (F.col("hi_e") - F.col("lo_e")) / F.col("k"))
 
 
-def auto_bin_edges(long: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
+def auto_bin_edges(long: DataFrame, keys: Sequence[str] = GROUP, group_bound: int | None = None) -> DataFrame:
     """Data-driven bin count: the larger of the Freedman-Diaconis width and r / (2 sqrt n), capped by Sturges.
 
     With r = hi - lo: width = min(max(2 IQR n^(-1/3), r / (2 sqrt n)), r / (log2 n + 1)) and k = ceil(r / width);
     when r or width is 0 the group gets one bin on [lo - 0.5, hi + 0.5].
     """
-    quartiles = rank_percentiles(long, "value", {"q1": (0.25, "linear"), "q3": (0.75, "linear")}, keys=tuple(keys))
+    # Daily values: at most one per calendar day in a group, so each group is ranked in one task.
+    quartiles = rank_percentiles(long, "value", {"q1": (0.25, "linear"), "q3": (0.75, "linear")}, keys=tuple(keys),
+                                 group_bound=group_bound, spread=False)
     stats = value_stats(long, keys).join(quartiles, list(keys))
     n, r = F.col("n"), F.col("hi") - F.col("lo")
     fd = 2.0 * (F.col("q3") - F.col("q1")) * F.pow(n, F.lit(-1.0 / 3.0))
@@ -125,14 +127,14 @@ def histogram_fixed_bins(daily: DataFrame, group_bound: int, k: int = 30) -> Dat
 def histogram_auto_bins(daily: DataFrame, group_bound: int) -> DataFrame:
     """Histogram per station and measure with the data-driven bin count of :func:`auto_bin_edges`."""
     long = measures_long(daily, [STATION, DATE])
-    return histogram(long, auto_bin_edges(long), group_bound)
+    return histogram(long, auto_bin_edges(long, group_bound=group_bound), group_bound)
 
 
 def kernel_density_curves(daily: DataFrame, group_bound: int, points: int = 200) -> DataFrame:
     """Density on a 200-point grid over [lo, hi], and scaled by n x the automatic bin width to overlay counts."""
     long = measures_long(daily, [STATION, DATE])
     kde = gaussian_kde(long, group_bound, points)
-    widths = auto_bin_edges(long).select(*GROUP, "w")
+    widths = auto_bin_edges(long, group_bound=group_bound).select(*GROUP, "w")
     return kde.join(broadcast_if_bounded(widths, group_bound), list(GROUP)).select(
         *GROUP, "point", "x", "density", (F.col("density") * F.col("n") * F.col("w")).alias("scaled")
     )
@@ -143,7 +145,8 @@ def violin_summary(daily: DataFrame, group_bound: int, points: int = 100) -> Dat
     long = measures_long(daily, [STATION, DATE])
     kde = gaussian_kde(long, group_bound, points, widen=2.0)
     quartiles = rank_percentiles(
-        long, "value", {"q1": (0.25, "linear"), "q2": (0.5, "linear"), "q3": (0.75, "linear")}, keys=GROUP
+        long, "value", {"q1": (0.25, "linear"), "q2": (0.5, "linear"), "q3": (0.75, "linear")}, keys=GROUP,
+        group_bound=group_bound, spread=False,
     )
     return kde.join(broadcast_if_bounded(quartiles, group_bound), list(GROUP)).select(
         *GROUP, "point", "x", "density", "q1", "q2", "q3"
@@ -269,7 +272,7 @@ def joint_distribution(daily: DataFrame, station_bound: int) -> DataFrame:
     pairs = daily.where(F.col("Temp_Avg").isNotNull() & F.col("RH_Avg").isNotNull())
     long = measures_long(pairs, [STATION, DATE], ["Temp_Avg", "RH_Avg"])
     group_bound = station_bound * 2
-    edges = auto_bin_edges(long)
+    edges = auto_bin_edges(long, group_bound=group_bound)
     hist = histogram(long, edges, group_bound)
     kde = gaussian_kde(long, group_bound, 200).join(edges.select(*GROUP, "w"), list(GROUP))
     band = regression_confidence_band(pairs, station_bound)

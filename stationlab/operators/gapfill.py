@@ -81,15 +81,15 @@ def conflicting_times_by_station(aligned: DataFrame) -> DataFrame:
     return aligned.where("conflicting").groupBy(STATION).agg(F.count("*").alias("conflicting_times"))
 
 
-def gap_filled_profile(grid: DataFrame) -> DataFrame:
+def gap_filled_profile(grid: DataFrame, station_bound: int | None = None) -> DataFrame:
     """Station statistics over grid rows (each grid time once): moments and the linear p98 of gusts."""
-    gust = rank_percentiles(grid, "WSpeed_Max", {"gust_p98_linear": (0.98, "linear")})
+    gust = rank_percentiles(grid, "WSpeed_Max", {"gust_p98_linear": (0.98, "linear")}, group_bound=station_bound)
     return station_moments(grid).join(gust, STATION, "left")
 
 
 def clean_gap_filled(grid: DataFrame, station_bound: int) -> DataFrame:
     """The cleaning rules applied to the hourly grid, with statistics of the grid and a linear gust cap."""
-    profile = gap_filled_profile(grid)
+    profile = gap_filled_profile(grid, station_bound)
     joined = grid.join(broadcast_if_bounded(profile, station_bound), STATION, "left")
     return apply_rules(joined, [STATION, TIME, *MEASURES], default_rules(gust_cap="gust_p98_linear"))
 

@@ -1,8 +1,10 @@
 """Per-station statistics over all raw history, used by the cleaning rules.
 
-Means and deviations are plain partial/final aggregates. Exact percentiles are computed from the table of
-(station, value, count) -- which sensor precision keeps small -- with a running count per station, so no
-station's raw readings are ever gathered in one task, however large it is.
+Means and deviations are plain partial/final aggregates. Exact percentiles rank the table of
+(station, value, count) -- small when sensor precision is fixed, but never assumed to be: the table is
+range-partitioned on (station, value), so a station with many distinct values spans many tasks; each task
+takes running counts over its own slice and adds the counts of the slices before it, found from a small table
+of per-slice totals. No station's values are ever ranked in a single task.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlab.operators.common import broadcast_if_bounded
 from stationlab.schema import STATION
 
 
@@ -21,23 +24,53 @@ def _value_at_rank(rank: Column, value: str) -> Column:
     return F.max(F.when(hit, F.col(value)))
 
 
+def running_counts(counts: DataFrame, value: str, keys: tuple[str, ...], group_bound: int | None = None,
+                   spread: bool = True) -> DataFrame:
+    """Add ``rank_upto`` (count of values <= this one within its group) and the group total ``n``.
+
+    ``counts`` holds one row per (keys, value) with ``value_count``. With ``spread`` the rows are
+    range-partitioned on (keys, value); ``slice`` is the partition a row lands in, ordered like the values, and
+    the table of slice offsets has at most one row per slice and group boundary (slices + groups), which
+    ``group_bound`` bounds for a broadcast. Without ``spread`` each group is ranked by one window task -- for
+    groups bounded by construction, such as one value per calendar day.
+    """
+    if not spread:
+        upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return counts.select(
+            *keys, value, "value_count",
+            F.sum("value_count").over(upto).alias("rank_upto"),
+            F.sum("value_count").over(Window.partitionBy(*keys)).alias("n"),
+        )
+    parts = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    sliced = counts.repartitionByRange(int(parts), *keys, value).withColumn("slice", F.spark_partition_id())
+    totals = sliced.groupBy(*keys, "slice").agg(F.sum("value_count").alias("slice_total"))
+    before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "slice",
+        F.coalesce(F.sum("slice_total").over(before), F.lit(0)).alias("offset"),
+        F.sum("slice_total").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    within = Window.partitionBy(*keys, "slice").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+    local = sliced.select(*keys, "slice", value, "value_count", F.sum("value_count").over(within).alias("local_upto"))
+    if group_bound is not None:
+        offsets = broadcast_if_bounded(offsets, int(parts) + group_bound)
+    return local.join(offsets, [*keys, "slice"]).select(
+        *keys, value, "value_count", (F.col("offset") + F.col("local_upto")).alias("rank_upto"), "n"
+    )
+
+
 def rank_percentiles(df: DataFrame, value: str, specs: Mapping[str, tuple[float, str]],
-                     keys: tuple[str, ...] = (STATION,)) -> DataFrame:
+                     keys: tuple[str, ...] = (STATION,), group_bound: int | None = None,
+                     spread: bool = True) -> DataFrame:
     """Exact percentiles of ``value`` per ``keys``, NULLs ignored.
 
     ``specs`` maps an output name to (q, method). ``linear`` interpolates between the values at 0-based
     positions floor((n-1)q) and ceil((n-1)q); ``nearest`` takes the value at 1-based rank
-    floor((n-1)q + 0.5) + 1. A group without values gets NULL.
+    floor((n-1)q + 0.5) + 1. A group without values gets NULL. ``spread`` as in :func:`running_counts`.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("value_count"))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *keys,
-        value,
-        "value_count",
-        F.sum("value_count").over(running).alias("rank_upto"),
-        F.sum("value_count").over(Window.partitionBy(*keys)).alias("n"),
-    )
+    ranked = running_counts(counts, value, keys, group_bound, spread)
     aggs, finals = [], []
     for name, (q, method) in specs.items():
         pos = (F.col("n") - 1) * F.lit(q)
@@ -70,15 +103,16 @@ def station_moments(labelled: DataFrame) -> DataFrame:
     )
 
 
-def station_profile(labelled: DataFrame) -> DataFrame:
+def station_profile(labelled: DataFrame, station_bound: int | None = None) -> DataFrame:
     """One row per station: moments, the linear p99 of wind speed and the linear and nearest p98 of gusts.
 
     Computed over every labelled row -- repeated rows, outliers and sentinels included -- with NaN already
     read as NULL. Take it before any date filter: it defines what the cleaning rules call implausible.
     """
-    wind = rank_percentiles(labelled, "WSpeed_Avg", {"wind_p99": (0.99, "linear")})
+    wind = rank_percentiles(labelled, "WSpeed_Avg", {"wind_p99": (0.99, "linear")}, group_bound=station_bound)
     gust = rank_percentiles(
-        labelled, "WSpeed_Max", {"gust_p98_linear": (0.98, "linear"), "gust_p98_nearest": (0.98, "nearest")}
+        labelled, "WSpeed_Max", {"gust_p98_linear": (0.98, "linear"), "gust_p98_nearest": (0.98, "nearest")},
+        group_bound=station_bound,
     )
     return (
         station_moments(labelled)

@@ -121,7 +121,8 @@ def ambiguous_file_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-history station statistics that drive the cleaning rules."""
-    return P.station_profile(labelled_readings(spark, tables_dir).readings)
+    lab = labelled_readings(spark, tables_dir)
+    return P.station_profile(lab.readings, lab.station_bound)
 
 
 def station_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def station_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned hourly readings (lazy): labels, whole-history profile, then the masking rules."""
     lab = labelled_readings(spark, tables_dir)
-    profile = P.station_profile(lab.readings)
+    profile = P.station_profile(lab.readings, lab.station_bound)
     return Q.clean_observations(lab.readings, profile, lab.station_bound)
 
 
@@ -162,13 +163,13 @@ def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-reading standard scores of temperature, wind speed and pressure."""
     lab = labelled_readings(spark, tables_dir)
-    return Q.station_zscores(lab.readings, P.station_profile(lab.readings), lab.station_bound)
+    return Q.station_zscores(lab.readings, P.station_profile(lab.readings, lab.station_bound), lab.station_bound)
 
 
 def rejected_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine of rejected hourly values beside the clean table and return it."""
     lab = labelled_readings(spark, tables_dir)
-    rejected = Q.rejected_cells(lab.readings, P.station_profile(lab.readings), lab.station_bound)
+    rejected = Q.rejected_cells(lab.readings, P.station_profile(lab.readings, lab.station_bound), lab.station_bound)
     path = output_dir(spark, "rejected_cells", tables_dir)
     write_table(rejected, path, [STATION])
     return read_table(spark, path, rejected.schema)
@@ -177,7 +178,7 @@ def rejected_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qc_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many raw values each station and measure has, keeps and loses to cleaning."""
     lab = labelled_readings(spark, tables_dir)
-    clean = Q.clean_observations(lab.readings, P.station_profile(lab.readings), lab.station_bound)
+    clean = Q.clean_observations(lab.readings, P.station_profile(lab.readings, lab.station_bound), lab.station_bound)
     return Q.qc_rejection_summary(lab.readings, clean)
 
 

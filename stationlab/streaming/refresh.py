@@ -26,7 +26,7 @@ from stationlab.streaming.ingest import append_raw, label_batch, read_raw
 
 def daily_for_stations(history: DataFrame, station_bound: int) -> DataFrame:
     """The daily table of the stations in ``history`` (their complete raw history)."""
-    return daily_rollup(clean_observations(history, station_profile(history), station_bound))
+    return daily_rollup(clean_observations(history, station_profile(history, station_bound), station_bound))
 
 
 def overwrite_station_days(daily: DataFrame, daily_path: str) -> None:
