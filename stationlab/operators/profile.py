@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.operators.common import broadcast_if_bounded
+from stationlab.operators.common import broadcast_if_bounded, checkpointed
 from stationlab.schema import STATION
 
 
@@ -42,7 +42,9 @@ def running_counts(counts: DataFrame, value: str, keys: tuple[str, ...], group_b
             F.sum("value_count").over(Window.partitionBy(*keys)).alias("n"),
         )
     parts = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    sliced = counts.repartitionByRange(int(parts), *keys, value).withColumn("slice", F.spark_partition_id())
+    # The range partitioner samples its input, and the order rows arrive in after a shuffle varies between runs,
+    # so slice ids are fixed in a checkpoint before the two branches below read them.
+    sliced = checkpointed(counts.repartitionByRange(int(parts), *keys, value).withColumn("slice", F.spark_partition_id()))
     totals = sliced.groupBy(*keys, "slice").agg(F.sum("value_count").alias("slice_total"))
     before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -107,17 +109,31 @@ def station_profile(labelled: DataFrame, station_bound: int | None = None) -> Da
     """One row per station: moments, the linear p99 of wind speed and the linear and nearest p98 of gusts.
 
     Computed over every labelled row -- repeated rows, outliers and sentinels included -- with NaN already
-    read as NULL. Take it before any date filter: it defines what the cleaning rules call implausible.
+    read as NULL. Take it before any date filter: it defines what the cleaning rules call implausible. Wind
+    speed and gust are ranked together in one (station, measure, value) table, so one pass serves all three
+    percentiles.
     """
-    wind = rank_percentiles(labelled, "WSpeed_Avg", {"wind_p99": (0.99, "linear")}, group_bound=station_bound)
-    gust = rank_percentiles(
-        labelled, "WSpeed_Max", {"gust_p98_linear": (0.98, "linear"), "gust_p98_nearest": (0.98, "nearest")},
-        group_bound=station_bound,
+    values = labelled.select(STATION, "WSpeed_Avg", "WSpeed_Max").unpivot(
+        [STATION], ["WSpeed_Avg", "WSpeed_Max"], "measure", "value"
+    )
+    ranked = rank_percentiles(
+        values, "value",
+        {"p99_linear": (0.99, "linear"), "p98_linear": (0.98, "linear"), "p98_nearest": (0.98, "nearest")},
+        keys=(STATION, "measure"),
+        group_bound=None if station_bound is None else 2 * station_bound,
+    )
+
+    def pick(measure: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(column)))
+
+    percentiles = ranked.groupBy(STATION).agg(
+        pick("WSpeed_Avg", "p99_linear").alias("wind_p99"),
+        pick("WSpeed_Max", "p98_linear").alias("gust_p98_linear"),
+        pick("WSpeed_Max", "p98_nearest").alias("gust_p98_nearest"),
     )
     return (
         station_moments(labelled)
-        .join(wind, STATION, "left")
-        .join(gust, STATION, "left")
+        .join(percentiles, STATION, "left")
         .select(STATION, "n_rows", "temp_mean", "temp_sd", "wind_mean", "wind_sd", "press_mean", "press_sd",
                 "wind_p99", "gust_p98_linear", "gust_p98_nearest")
     )

@@ -81,13 +81,27 @@ def regression_columns(x: str = "Temp_Avg", y: str = "RH_Avg") -> list[Column]:
     ]
 
 
+def exact2(column: str) -> Column:
+    """A daily value (2 decimals) as an exact decimal, so sums and means do not depend on summation order."""
+    return F.col(column).cast("decimal(20,2)")
+
+
+def exact_mean(column: str) -> Column:
+    """Mean of 2-decimal daily values: the exact decimal sum divided by the count, NULL when there is none."""
+    return F.try_divide(F.sum(exact2(column)).cast("double"), F.count(column).cast("double"))
+
+
 def dashboard_station_panel(daily: DataFrame) -> DataFrame:
-    """Headline indicators and the humidity-on-temperature line shown on a station's dashboard page."""
+    """Headline indicators and the humidity-on-temperature line shown on a station's dashboard page.
+
+    The indicators are shown as rounded text, so means and the rain total are summed exactly in decimal and
+    then converted: a double sum's last bit depends on summation order and could flip a displayed tie.
+    """
     return daily.groupBy(STATION).agg(
         F.count("*").alias("total_days"),
-        F.avg("Temp_Avg").alias("temp_mean"),
-        F.avg("RH_Avg").alias("rh_mean"),
-        rain_total(),
+        exact_mean("Temp_Avg").alias("temp_mean"),
+        exact_mean("RH_Avg").alias("rh_mean"),
+        F.coalesce(F.sum(exact2("Rain_Tot")).cast("double"), F.lit(0.0)).alias("rain_total"),
         *regression_columns(),
     )
 

@@ -56,8 +56,10 @@ SELECT d.station, count(*) AS total_days, avg("Temp_Avg") AS temp_mean, avg("RH_
 FROM daily d LEFT JOIN ols o USING (station) GROUP BY d.station""")
 
 FORMATTED_STATION_KPIS_SQL = with_ctes(*DAILY_CTES, body="""
-SELECT station, printf('%.1f °C', avg("Temp_Avg")) AS temp_text, printf('%.1f %%', avg("RH_Avg")) AS rh_text,
-       printf('%.1f mm', coalesce(sum("Rain_Tot"), 0.0)) AS rain_text, count(*) AS days
+SELECT station, printf('%.1f °C', sum(CAST("Temp_Avg" AS DECIMAL(20, 2)))::DOUBLE / count("Temp_Avg")) AS temp_text,
+       printf('%.1f %%', sum(CAST("RH_Avg" AS DECIMAL(20, 2)))::DOUBLE / count("RH_Avg")) AS rh_text,
+       printf('%.1f mm', coalesce(sum(CAST("Rain_Tot" AS DECIMAL(20, 2)))::DOUBLE, 0.0)) AS rain_text,
+       count(*) AS days
 FROM daily GROUP BY station""")
 
 REPORT_FILE_NAMES_SQL = with_ctes(*DAILY_CTES, body="""
