@@ -2,9 +2,9 @@
 
 Means and deviations are plain partial/final aggregates. Exact percentiles rank the table of
 (station, value, count) -- small when sensor precision is fixed, but never assumed to be: the table is
-range-partitioned on (station, value), so a station with many distinct values spans many tasks; each task
-takes running counts over its own slice and adds the counts of the slices before it, found from a small table
-of per-slice totals. No station's values are ever ranked in a single task.
+range-partitioned on (station, value) once it is too large for one task per station, so a station with many
+distinct values spans many tasks; each task takes running counts over its own slice and adds the counts of the
+slices before it, found from a small table of per-slice totals.
 """
 
 from __future__ import annotations
@@ -24,27 +24,25 @@ def _value_at_rank(rank: Column, value: str) -> Column:
     return F.max(F.when(hit, F.col(value)))
 
 
-def running_counts(counts: DataFrame, value: str, keys: tuple[str, ...], group_bound: int | None = None,
-                   spread: bool = True) -> DataFrame:
-    """Add ``rank_upto`` (count of values <= this one within its group) and the group total ``n``.
+# A count table of at most this many rows is ranked with one window task per group.
+SINGLE_TASK_MAX_ROWS_CONF = "spark.stationlab.rank.singleTaskMaxRows"
+DEFAULT_SINGLE_TASK_MAX_ROWS = 2_000_000
 
-    ``counts`` holds one row per (keys, value) with ``value_count``. With ``spread`` the rows are
-    range-partitioned on (keys, value); ``slice`` is the partition a row lands in, ordered like the values, and
-    the table of slice offsets has at most one row per slice and group boundary (slices + groups), which
-    ``group_bound`` bounds for a broadcast. Without ``spread`` each group is ranked by one window task -- for
-    groups bounded by construction, such as one value per calendar day.
-    """
-    if not spread:
-        upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return counts.select(
-            *keys, value, "value_count",
-            F.sum("value_count").over(upto).alias("rank_upto"),
-            F.sum("value_count").over(Window.partitionBy(*keys)).alias("n"),
-        )
-    parts = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    # The range partitioner samples its input, and the order rows arrive in after a shuffle varies between runs,
-    # so slice ids are fixed in a checkpoint before the two branches below read them.
-    sliced = checkpointed(counts.repartitionByRange(int(parts), *keys, value).withColumn("slice", F.spark_partition_id()))
+
+def _window_ranks(counts: DataFrame, value: str, keys: tuple[str, ...]) -> DataFrame:
+    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.select(
+        *keys, value, "value_count",
+        F.sum("value_count").over(upto).alias("rank_upto"),
+        F.sum("value_count").over(Window.partitionBy(*keys)).alias("n"),
+    )
+
+
+def _sliced_ranks(counts: DataFrame, value: str, keys: tuple[str, ...], group_bound: int | None) -> DataFrame:
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Slice ids come from the range partitioner's sample; they are fixed in a checkpoint so both branches
+    # below read the same assignment.
+    sliced = checkpointed(counts.repartitionByRange(parts, *keys, value).withColumn("slice", F.spark_partition_id()))
     totals = sliced.groupBy(*keys, "slice").agg(F.sum("value_count").alias("slice_total"))
     before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -56,12 +54,33 @@ def running_counts(counts: DataFrame, value: str, keys: tuple[str, ...], group_b
                                                                            Window.currentRow)
     local = sliced.select(*keys, "slice", value, "value_count", F.sum("value_count").over(within).alias("local_upto"))
     if group_bound is not None:
-        offsets = broadcast_if_bounded(offsets, int(parts) + group_bound)
+        offsets = broadcast_if_bounded(offsets, parts + group_bound)
     return local.join(offsets, [*keys, "slice"]).select(
         *keys, value, "value_count", (F.col("offset") + F.col("local_upto")).alias("rank_upto"), "n"
     )
 
 
+def running_counts(counts: DataFrame, value: str, keys: tuple[str, ...], group_bound: int | None = None,
+                   spread: bool = True) -> DataFrame:
+    """Add ``rank_upto`` (count of values <= this one within its group) and the group total ``n``.
+
+    ``counts`` holds one row per (keys, value) with ``value_count``. Without ``spread`` each group is ranked by
+    one window task -- for groups bounded by construction, such as one value per calendar day. With
+    ``spread`` the table is checkpointed and counted: up to ``spark.stationlab.rank.singleTaskMaxRows`` rows
+    in all, no group can be larger, so windows still serve; beyond it the rows are range-partitioned on
+    (keys, value), each slice takes running counts over its own rows and adds the totals of the slices before
+    it, so a group with any number of distinct values is ranked across many tasks. The table of slice offsets
+    has at most one row per slice and group boundary, which ``group_bound`` bounds for a broadcast.
+    """
+    if not spread:
+        return _window_ranks(counts, value, keys)
+    counts = checkpointed(counts)
+    limit = int(counts.sparkSession.conf.get(SINGLE_TASK_MAX_ROWS_CONF, str(DEFAULT_SINGLE_TASK_MAX_ROWS)))
+    if counts.limit(limit + 1).count() <= limit:
+        return _window_ranks(counts, value, keys)
+    return _sliced_ranks(counts, value, keys, group_bound)
+
+
 def rank_percentiles(df: DataFrame, value: str, specs: Mapping[str, tuple[float, str]],
                      keys: tuple[str, ...] = (STATION,), group_bound: int | None = None,
                      spread: bool = True) -> DataFrame:

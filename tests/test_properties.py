@@ -107,3 +107,19 @@ def test_bootstrap_band_brackets_the_fit_and_matches_resampling(spark):
     lo, hi = np.percentile(np.array(preds), [2.5, 97.5], axis=0)
     ours = np.array([r.upper - r.lower for r in band])
     assert np.allclose(ours, hi - lo, rtol=0.2)
+
+
+def test_sliced_ranking_equals_single_task_ranking(spark):
+    rng = np.random.default_rng(5)
+    rows = [reading(s, i, WSpeed_Max=float(v), WSpeed_Avg=float(v) / 3)
+            for i, (s, v) in enumerate(zip(rng.choice(["A", "B", "C"], 3000), np.round(rng.gamma(3, 2, 3000), 2)))]
+    lab = labelled(spark, rows)
+    single = {r.station: tuple(r)[1:] for r in P.station_profile(lab, 10).collect()}
+    spark.conf.set("spark.stationlab.rank.singleTaskMaxRows", "10")
+    try:
+        sliced = {r.station: tuple(r)[1:] for r in P.station_profile(lab, 10).collect()}
+    finally:
+        spark.conf.unset("spark.stationlab.rank.singleTaskMaxRows")
+    assert sliced.keys() == single.keys()
+    for station, stats in single.items():
+        assert sliced[station][-3:] == stats[-3:]
