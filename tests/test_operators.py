@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.functions.expressions import format_fixed, round2
+from stationlab.functions.expressions import round2
 from stationlab.operators import distributions as D
 from stationlab.operators import gapfill as G
 from stationlab.operators import labels as L

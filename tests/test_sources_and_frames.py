@@ -16,7 +16,6 @@ from stationlab.operators import extensions as X
 from stationlab.operators import frames as FR
 from stationlab.operators import gapfill as G
 from stationlab.operators import labels as L
-from stationlab.operators import profile as P
 from stationlab.operators import rollup as R
 from stationlab.schema import MEASURES
 from stationlab.sources import read_station_files
