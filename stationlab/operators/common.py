@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stationlab.schema import MEASURES
 from stationlab.session import shared_dir
 
-# Largest number of rows a side may have to be shipped to every executor in a broadcast hash join.
+# Largest number of rows a side may have to be shipped to every executor in a broadcast hash join; the widest
+# such side (file labels, about 60 bytes a row) then stays near 60 MB.
 BROADCAST_MAX_ROWS_CONF = "spark.stationlab.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_max_rows(df: DataFrame) -> int:

@@ -59,3 +59,22 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     base = spark.conf.get(OUTPUT_CONF, None) or f"{shared_dir(spark)}/stationlab-output"
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{tag}/{job}"
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of readings.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each so a task's data fits executor memory
+    with room to spill; adaptive execution merges small partitions and splits skewed ones (a station or file
+    holding a large share of all rows) at run time.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -75,3 +75,12 @@ def test_reports_from_the_stored_daily_table_equal_derived_ones(spark, sf001):
         derived = spark_rows(job(spark, sf001))
         reused = spark_rows(job(spark, sf001, daily=stored))
         assert_same_rows(reused, derived, what=job.__name__)
+
+
+def test_cluster_conf_sizes_partitions_from_input():
+    from stationlab.session import cluster_conf
+
+    conf = cluster_conf(100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(cluster_conf(1024)["spark.sql.shuffle.partitions"]) == 200
