@@ -30,3 +30,13 @@ def test_job_matches_sql(spark, sf001, duck001, name, sql):
 @pytest.mark.parametrize("name,sql", JOBS, ids=[j[0] for j in JOBS])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
     assert_matches_sql(getattr(daily, name)(spark, odd_dir), duck_odd, sql, what=name)
+
+
+@pytest.mark.parametrize("name,sql", [("daily_station_conditions", daily.DAILY_STATION_CONDITIONS_SQL),
+                                      ("station_profile", daily.STATION_PROFILE_SQL)])
+def test_shuffle_joins_beyond_the_broadcast_limit(spark, sf001, duck001, name, sql):
+    spark.conf.set("spark.stationlab.broadcast.maxRows", "1")
+    try:
+        assert_matches_sql(getattr(daily, name)(spark, sf001), duck001, sql, what=name)
+    finally:
+        spark.conf.unset("spark.stationlab.broadcast.maxRows")
