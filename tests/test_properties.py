@@ -123,3 +123,19 @@ def test_sliced_ranking_equals_single_task_ranking(spark):
     assert sliced.keys() == single.keys()
     for station, stats in single.items():
         assert sliced[station][-3:] == stats[-3:]
+
+
+def test_joint_distribution_panels(spark):
+    rng = np.random.default_rng(2)
+    t = np.round(rng.uniform(5, 30, 80), 2)
+    h = np.round(85 - 1.2 * t + rng.normal(0, 3, 80), 2)
+    rows = [day_row("S", i, Temp_Avg=float(a), RH_Avg=float(b)) for i, (a, b) in enumerate(zip(t, h))]
+    rows += [day_row("S", 100, Temp_Avg=12.0), day_row("S", 101, RH_Avg=40.0)]
+    out = D.joint_distribution(daily(spark, rows), 10)
+    panels = {r.panel: r.n for r in out.groupBy("panel").agg(F.count("*").alias("n")).collect()}
+    assert panels["fit"] == 100 and panels["density"] == 2 * 200
+    counts = {r.measure: r.n for r in out.where("panel = 'histogram'").groupBy("measure")
+              .agg(F.sum("value").alias("n")).collect()}
+    assert counts == {"Temp_Avg": 80.0, "RH_Avg": 80.0}
+    fit = out.where("panel = 'fit'").collect()
+    assert all(r.lower <= r.value <= r.upper for r in fit)
