@@ -58,6 +58,14 @@ def monthly_station_summary(daily: DataFrame) -> DataFrame:
     return daily.groupBy(STATION, F.trunc(DATE, "month").alias("month")).agg(*headline_metrics(), rain_total())
 
 
+def annual_station_summary(daily: DataFrame) -> DataFrame:
+    """The station summary per calendar year (``year`` an int), with mean wind and highest daily gust."""
+    return daily.groupBy(STATION, F.year(DATE).alias("year")).agg(
+        *headline_metrics(), F.avg("WSpeed_Avg").alias("wind_mean"), F.max("WSpeed_Max").alias("gust_max"),
+        rain_total(),
+    )
+
+
 def period_summary(daily: DataFrame, start: dt.date = dt.date(2024, 1, 1),
                    end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Station metrics over a fixed period, both ends inclusive; stations without a day in it have no row.

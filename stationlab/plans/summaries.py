@@ -33,6 +33,11 @@ SELECT station, CAST(date_trunc('month', "Date") AS DATE) AS month, {_HEADLINE},
        coalesce(sum("Rain_Tot"), 0.0) AS rain_total
 FROM daily GROUP BY station, CAST(date_trunc('month', "Date") AS DATE)""")
 
+ANNUAL_STATION_SUMMARY_SQL = with_ctes(*DAILY_CTES, body=f"""
+SELECT station, CAST(year("Date") AS INTEGER) AS year, {_HEADLINE}, avg("WSpeed_Avg") AS wind_mean,
+       max("WSpeed_Max") AS gust_max, coalesce(sum("Rain_Tot"), 0.0) AS rain_total
+FROM daily GROUP BY station, year("Date")""")
+
 PERIOD_SUMMARY_SQL = with_ctes(*DAILY_CTES, body=f"""
 SELECT station, {_HEADLINE}, avg("WSpeed_Avg") AS wind_mean, max("WSpeed_Max") AS gust_max,
        coalesce(sum("Rain_Tot"), 0.0) AS rain_total
@@ -115,6 +120,12 @@ def monthly_station_summary(spark: SparkSession, tables_dir: str,
     return S.monthly_station_summary(daily_table(spark, tables_dir, daily))
 
 
+def annual_station_summary(spark: SparkSession, tables_dir: str,
+                           daily: DataFrame | None = None) -> DataFrame:
+    """Headline metrics per station and calendar year, for year-over-year report tables."""
+    return S.annual_station_summary(daily_table(spark, tables_dir, daily))
+
+
 def period_summary(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 1, 1),
                    end: dt.date = dt.date(2024, 12, 31), daily: DataFrame | None = None) -> DataFrame:
     """Station metrics over one reporting period (calendar 2024 by default)."""

@@ -13,6 +13,7 @@ JOBS = [
     (summaries, "station_period", summaries.STATION_PERIOD_SQL),
     (summaries, "station_summary", summaries.STATION_SUMMARY_SQL),
     (summaries, "monthly_station_summary", summaries.MONTHLY_STATION_SUMMARY_SQL),
+    (summaries, "annual_station_summary", summaries.ANNUAL_STATION_SUMMARY_SQL),
     (summaries, "period_summary", summaries.PERIOD_SUMMARY_SQL),
     (summaries, "dashboard_station_panel", summaries.DASHBOARD_STATION_PANEL_SQL),
     (summaries, "formatted_station_kpis", summaries.FORMATTED_STATION_KPIS_SQL),

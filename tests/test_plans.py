@@ -14,7 +14,7 @@ JOBS = [
              "clean_observations", "station_zscores", "rejected_cells", "qc_rejection_summary",
              "daily_station_conditions", "daily_valid_counts", "daily_rollup_true_totals", "diurnal_cycle"]),
     (summaries, ["distinct_stations", "daily_row_counts", "station_period", "station_summary",
-                 "monthly_station_summary", "period_summary", "dashboard_station_panel", "formatted_station_kpis",
+                 "monthly_station_summary", "annual_station_summary", "period_summary", "dashboard_station_panel", "formatted_station_kpis",
                  "report_file_names", "populated_measures", "moving_average_7", "moving_average_7_strict",
                  "climograph_series", "measure_long_series"]),
     (charts, ["temp_humidity_regression", "regression_confidence_band", "histogram_fixed_bins",
