@@ -118,16 +118,21 @@ def rejected_cells(labelled: DataFrame, profile: DataFrame, station_bound: int,
     )
 
 
-def qc_rejection_summary(labelled: DataFrame, clean: DataFrame) -> DataFrame:
+def qc_rejection_summary(labelled: DataFrame, profile: DataFrame, station_bound: int,
+                         rules: Sequence[Rule] | None = None) -> DataFrame:
     """Per station and measure: raw non-NULL values, values kept by cleaning, and the difference.
 
-    ``labelled`` and ``clean`` must hold the same rows; both are reduced per station before they meet, so
-    the join is between two tables of one row per station.
+    Raw and kept counts come from one pass over the readings joined to the profile: each rule's kept value is
+    counted beside its raw value, so the readings are scanned and aggregated once.
     """
-    raw = labelled.groupBy(STATION).agg(*[F.count(m).alias(m) for m in MEASURES])
-    kept = clean.groupBy(STATION).agg(*[F.count(m).alias(m) for m in MEASURES])
-    raw_long = raw.unpivot([STATION], list(MEASURES), "measure", "raw_values")
-    kept_long = kept.unpivot([STATION], list(MEASURES), "measure", "kept")
-    return raw_long.join(kept_long, [STATION, "measure"]).select(
-        STATION, "measure", "raw_values", "kept", (F.col("raw_values") - F.col("kept")).alias("rejected")
+    rules = rules or default_rules()
+    joined = with_profile(labelled, profile, station_bound)
+    counts = joined.groupBy(STATION).agg(*[
+        F.struct(F.count(r.measure).alias("raw_values"), F.count(F.when(r.keep(), F.col(r.measure))).alias("kept"))
+        .alias(r.measure) for r in rules
+    ])
+    long = counts.unpivot([STATION], [r.measure for r in rules], "measure", "c")
+    return long.select(
+        STATION, "measure", F.col("c.raw_values").alias("raw_values"), F.col("c.kept").alias("kept"),
+        (F.col("c.raw_values") - F.col("c.kept")).alias("rejected"),
     )

@@ -177,8 +177,7 @@ def rejected_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qc_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many raw values each station and measure has, keeps and loses to cleaning."""
     lab = labelled_readings(spark, tables_dir)
-    clean = Q.clean_observations(lab.readings, P.station_profile(lab.readings, lab.station_bound), lab.station_bound)
-    return Q.qc_rejection_summary(lab.readings, clean)
+    return Q.qc_rejection_summary(lab.readings, P.station_profile(lab.readings, lab.station_bound), lab.station_bound)
 
 
 def write_daily(spark: SparkSession, daily: DataFrame, path: str) -> DataFrame:

@@ -138,7 +138,7 @@ def test_nan_reads_as_null_and_rejected_cells_agree_with_summary(spark):
     got = sorted((r.measure, r.raw_value, r.rule) for r in rejected.collect())
     assert got == [("RH_Avg", 100.0, "range"), ("Rain_Tot", -1.0, "range"), ("Temp_Avg", 100.0, "zscore")]
     summary = {(r.measure): (r.raw_values, r.kept, r.rejected)
-               for r in Q.qc_rejection_summary(lab, Q.clean_observations(lab, prof, BOUND)).collect()}
+               for r in Q.qc_rejection_summary(lab, prof, BOUND).collect()}
     assert summary["Temp_Avg"] == (11, 10, 1)
     assert summary["Rain_Tot"] == (1, 0, 1)
     assert summary["WDir_Avg"] == (0, 0, 0)
