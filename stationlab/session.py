@@ -66,7 +66,9 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) ->
 
     Scan splits and shuffle partitions target ``partition_bytes`` each so a task's data fits executor memory
     with room to spill; adaptive execution merges small partitions and splits skewed ones (a station or file
-    holding a large share of all rows) at run time.
+    holding a large share of all rows) at run time. The jobs checkpoint small intermediate tables (file
+    labels, count tables, derived daily tables); checkpoint files are removed once nothing references them.
+    Pass these when the session is created: some are read only at start-up.
     """
     partitions = max(200, -(-input_bytes // partition_bytes))
     return {
@@ -77,4 +79,5 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) ->
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
