@@ -2,6 +2,7 @@
 
 from stationlab.functions.expressions import (
     circular_mean_degrees,
+    file_base_name,
     format_fixed,
     nan_to_null,
     ntz_micros,
@@ -10,4 +11,4 @@ from stationlab.functions.expressions import (
     wrap_degrees,
 )
 
-__all__ = ["circular_mean_degrees", "format_fixed", "nan_to_null", "ntz_micros", "parse_iso_day", "round2", "wrap_degrees"]
+__all__ = ["circular_mean_degrees", "file_base_name", "format_fixed", "nan_to_null", "ntz_micros", "parse_iso_day", "round2", "wrap_degrees"]

@@ -72,3 +72,13 @@ def ntz_micros(ts: Column) -> Column:
         + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
     )
     return day * 86_400_000_000 + clock
+
+
+def file_base_name(path: Column) -> Column:
+    """Base name of a file from its URI, decoded back to the delivered name.
+
+    The URI escapes characters such as spaces and ``%``; ``url_decode`` would also read a literal ``+`` as a
+    space, so ``+`` is escaped first and survives.
+    """
+    encoded = F.regexp_extract(path, r"([^/]+)$", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.functions.expressions import nan_to_null
+from stationlab.functions.expressions import file_base_name, nan_to_null
 from stationlab.schema import (
     LANDINGS_SCHEMA,
     MEASURES,
@@ -61,7 +61,7 @@ def read_station_files(spark: SparkSession, location: str | list[str]) -> DataFr
         df = reader.option("pathGlobFilter", "*.parquet").parquet(location)
     else:
         df = reader.parquet(*location)
-    name = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
+    name = file_base_name(F.col("_metadata.file_path"))
     return df.select(
         name.alias(SOURCE_FILE), TIME, RECORD, *[nan_to_null(F.col(m)).alias(m) for m in MEASURES]
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.functions.expressions import nan_to_null
+from stationlab.functions.expressions import file_base_name, nan_to_null
 from stationlab.schema import MEASURES, RECORD, SOURCE_FILE, STATION_FILE_SCHEMA, TIME
 
 
@@ -23,5 +23,5 @@ def station_file_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(landing_dir)
-    name = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
+    name = file_base_name(F.col("_metadata.file_path"))
     return df.select(name.alias(SOURCE_FILE), TIME, RECORD, *[nan_to_null(F.col(m)).alias(m) for m in MEASURES])

@@ -121,3 +121,11 @@ def test_daily_apply_equals_gap_filled_rollup(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9) if want[k][0] is not None else got[k][0] is None
+
+
+def test_file_names_with_escaped_characters_survive(spark):
+    folder = tempfile.mkdtemp(prefix="stationlab-files-")
+    names = ["A+B_ABCD.parquet", "x%20y ABCD.parquet", "estación ABCD.parquet"]
+    for name in names:
+        write_station_file(folder, name, range(1))
+    assert sorted(r.source_file for r in read_station_files(spark, folder).collect()) == sorted(names)
