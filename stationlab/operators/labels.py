@@ -17,7 +17,7 @@ from stationlab.operators.common import broadcast_if_bounded, broadcast_if_small
 from stationlab.schema import SOURCE_FILE, STATION, UNKNOWN_STATION
 
 
-def code_matches(files: DataFrame, stations: DataFrame) -> DataFrame:
+def code_matches(files: DataFrame, stations: DataFrame, station_bound: int | None = None) -> DataFrame:
     """(``source_file``, ``station_code``, ``match_order``) for every occurrence of a registered code in a name."""
     codes = stations.where(F.length("station_code") > 0).select("station_code", "match_order")
     lengths = codes.select(F.collect_set(F.length("station_code"))).scalar()
@@ -29,14 +29,15 @@ def code_matches(files: DataFrame, stations: DataFrame) -> DataFrame:
                 F.explode(F.sequence(F.lit(1), F.length(name) - F.col("code_len") + 1)).alias("pos"))
         .select(SOURCE_FILE, F.substring(name, F.col("pos"), F.col("code_len")).alias("station_code"))
     )
-    return candidates.join(broadcast_if_bounded(codes, registry_bound(stations)), "station_code")
+    bound = station_bound if station_bound is not None else registry_bound(stations)
+    return candidates.join(broadcast_if_bounded(codes, bound), "station_code")
 
 
-def file_labels(files: DataFrame, stations: DataFrame) -> DataFrame:
+def file_labels(files: DataFrame, stations: DataFrame, station_bound: int | None = None) -> DataFrame:
     """One row per distinct ``source_file`` of ``files``: its ``station`` and the ``codes`` found, by match order."""
     distinct_files = files.select(SOURCE_FILE).distinct()
     found = (
-        code_matches(distinct_files, stations)
+        code_matches(distinct_files, stations, station_bound)
         .groupBy(SOURCE_FILE)
         .agg(F.array_sort(F.collect_set(F.struct("match_order", "station_code"))).alias("found"))
     )
@@ -52,12 +53,12 @@ def ambiguous_files(labels: DataFrame) -> DataFrame:
     return labels.where(F.size("codes") != 1).select(SOURCE_FILE, "codes", STATION)
 
 
-def label_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def label_readings(readings: DataFrame, stations: DataFrame, station_bound: int | None = None) -> DataFrame:
     """Add ``station`` to every readings row.
 
     The file labels are computed once over the distinct file names and checkpointed; they are broadcast when
     their counted size allows, otherwise joined by a shuffle on ``source_file``.
     """
-    labels = checkpointed(file_labels(readings, stations).select(SOURCE_FILE, STATION))
+    labels = checkpointed(file_labels(readings, stations, station_bound).select(SOURCE_FILE, STATION))
     labelled = readings.join(broadcast_if_small(labels), SOURCE_FILE)
     return labelled.select(STATION, *readings.columns)

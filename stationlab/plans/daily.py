@@ -103,7 +103,8 @@ class Labelled:
 def labelled_readings(spark: SparkSession, tables_dir: str, *, raw_nan: bool = False) -> Labelled:
     stations = read_stations(spark, tables_dir)
     readings = read_readings(spark, tables_dir, raw_nan=raw_nan)
-    return Labelled(L.label_readings(readings, stations), stations, registry_bound(stations))
+    bound = registry_bound(stations)
+    return Labelled(L.label_readings(readings, stations, bound), stations, bound)
 
 
 def station_file_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
