@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stationlab.llm import textscan
 from stationlab.llm.components import components
-from stationlab.operators.common import checkpointed
+from stationlab.operators.common import broadcast_if_small, checkpointed
 
 #: Members of a bucket that meet in one task; larger buckets are compared block against block.
 BLOCK = 1024
@@ -93,25 +93,27 @@ def _pairs_within(rows: pa.Table, width: int, estimate: Estimate) -> Iterator[pa
 
 
 def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame], *, width: int, rows_per_band: int,
-                  shingles: Shingles, estimate: Estimate, percent: int) -> DataFrame:
+                  shingles: Shingles, estimate: Estimate, percent: int,
+                  finer: tuple[int, Callable[[textscan.Texts], list[bytes]], Estimate] | None = None) -> DataFrame:
     """Components of ``items`` under "distinct shingles shared >= ``percent`` % of those in either text".
 
     ``items``: ``id`` long, ``size`` long, ``registers`` binary of ``width`` bytes, checkpointed. ``texts_of``
     returns ``id`` and ``text`` of the ids it is given. ``estimate`` tells from the registers and sizes of pairs
-    which may be links. Returns ``node`` and ``component`` (its smallest id) for items linked with others.
+    which may be links. Short signatures leave many pairs of one bucket open; ``finer`` (width, signature of
+    texts, estimate) then gives longer ones to the members that meet each other in the second step.
+    Returns ``node`` and ``component`` (its smallest id) for items linked with others.
     """
     bands = items.select("id", F.explode(F.expr(
         f"transform(sequence(0, {width // rows_per_band - 1}), "
         f"i -> xxhash64(i, substring(registers, i * {rows_per_band} + 1, {rows_per_band})))")).alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = checkpointed(bands.join(shared, "band"))
+    met = checkpointed(members.select("id").distinct())
+    texts = checkpointed(texts_of(broadcast_if_small(met)))
 
     def checked(pairs: DataFrame) -> DataFrame:
         """The pairs that are links by their whole shingle sets."""
-        pairs = checkpointed(pairs.distinct())
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = checkpointed(texts_of(ids))
-        whole = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
+        whole = (pairs.distinct().join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
 
         def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -127,7 +129,7 @@ def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
                                 batch["size_a"].to_numpy(), batch["size_b"].to_numpy())
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    signed = items.select("id", "size", "registers")
+    signed = items.select("id", "size", "registers").join(broadcast_if_small(met), "id", "left_semi")
     with_hub = (members.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
                 .join(signed.toDF("b", "size_b", "registers_b"), "b").join(signed.toDF("a", "size_a", "registers_a"), "a"))
     links = checked(with_hub.mapInArrow(likely, "a long, b long"))
@@ -136,6 +138,16 @@ def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     placed = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("band", "members", "id", F.coalesce("component", "id").alias("component")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    if finer:
+        width, sign, estimate = finer
+
+        def resign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk in textscan.chunks(batch["text"]):
+                    yield pa.RecordBatch.from_arrays([batch["id"].slice(chunk.lo, len(chunk)), pa.array(sign(chunk), pa.binary())],
+                                                     ["id", "registers"])
+
+        signed = checkpointed(texts.mapInArrow(resign, "id long, registers binary")).join(signed.select("id", "size"), "id")
     # A bucket of n blocks gives every member to the n pairs of blocks that its own block is part of.
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     dealt = (placed.join(mixed.select("band"), "band")
