@@ -53,6 +53,10 @@ def statistics(texts: textscan.Texts) -> dict[str, np.ndarray]:
     start, end = start[filled], end[filled]
     lines = np.searchsorted(start, texts.starts)
     keys = textscan.range_keys(texts, start, end)
+    again = np.zeros(len(found.key), bool)
+    again[1:] = found.key[1:] == found.key[:-1]
+    again[found.first[:-1][found.per_text > 0]] = False
+    stutter = np.concatenate(([0], np.cumsum(again)))
     distinct_words = np.diff(textscan.distinct(found.key, found.first)[1])
     return {
         "n_words": found.per_text,
@@ -61,6 +65,7 @@ def statistics(texts: textscan.Texts) -> dict[str, np.ndarray]:
         "n_dup_lines": np.diff(lines) - np.diff(textscan.distinct(keys, lines)[1]),
         "n_repeat_words": _repeated_words(found),
         "n_lines": np.diff(lines),
+        "n_stutter": np.diff(stutter[found.first]),  # words equal to the one before
         "n_distinct_words": distinct_words,
         "n_upper": _count(texts, _UPPER[data]),
         "n_digits": _count(texts, _DIGIT[data]),
