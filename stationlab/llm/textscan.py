@@ -173,3 +173,11 @@ def word_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs of ``size`` case-folded words of each text (a shorter text's whole sequence counts as one)."""
     keys, _, first = windows(words(texts, SPACED_WORD, fold_case=True), size, whole_if_short=True)
     return distinct(keys, first)
+
+
+def sequence_keys(keys: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit key of each run of words, ``begin`` up to ``end``; equal sequences give equal keys anywhere."""
+    power, inverse = _power_tables(len(keys) + 1)
+    sums = np.zeros(len(keys) + 1, np.uint64)
+    np.cumsum(keys * power[: len(keys)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
