@@ -63,14 +63,19 @@ def log_likelihood(above, below, equal, size_a, size_b, similarity):
 def possible_links(percent: int):
     """Tell which pairs may reach ``percent`` % similarity, from their registers and exact set sizes."""
 
+    share = percent / 100
+
     def judge(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-        above, below = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
-        equal = a.shape[1] - above - below
-        size_a, size_b = size_a[:, None].astype(float), size_b[:, None].astype(float)
-        most = np.minimum(size_a, size_b) / np.maximum(size_a, size_b)
-        at = lambda similarity: log_likelihood(above, below, equal, size_a, size_b, similarity)
-        best = at(most * np.linspace(0, 1, 41)).max(1)
-        return (100 * most >= percent - 1e-9)[:, 0] & (best - at(np.minimum(percent / 100, most))[:, 0] < RULED_OUT)
+        n = a.shape[1]
+        smaller, larger = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
+        # Registers agree at least as often as the sets overlap; most pairs fall far short and need no likelihood.
+        close = ((a == b).sum(1) >= n * share - 7 * np.sqrt(n * share * (1 - share))) & (100 * smaller >= percent * larger)
+        at = np.flatnonzero(close)
+        above, below = (a[at] > b[at]).sum(1)[:, None], (a[at] < b[at]).sum(1)[:, None]
+        size_a, size_b, most = size_a[at, None].astype(float), size_b[at, None].astype(float), (smaller / larger)[at, None]
+        fit = lambda similarity: log_likelihood(above, below, n - above - below, size_a, size_b, similarity)
+        close[at] = (fit(most * np.linspace(0, 1, 41)).max(1, initial=-np.inf) - fit(np.minimum(share, most))[:, 0]) < RULED_OUT
+        return close
 
     return judge
 

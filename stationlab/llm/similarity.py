@@ -5,7 +5,8 @@ signature ``registers``). Work stays linear in the size of a group of near copie
 
 1. Every band of registers is a bucket. Each member of a bucket is compared with the bucket's smallest id only.
 2. Links found that way are joined into components. Members of one bucket that are already connected need no
-   comparison; those that are not are compared with each other, in blocks, on their registers.
+   comparison; those that are not are compared with each other, in blocks, inside the tasks: first on their
+   registers, then on their shingles. Of the links between two components a task passes on only one.
 
 A pair is checked on the whole sets of both texts before it counts as a link.
 """
@@ -13,6 +14,7 @@ A pair is checked on the whole sets of both texts before it counts as a link.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,17 @@ Shingles = Callable[[textscan.Texts], tuple[np.ndarray, np.ndarray]]
 Estimate = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+@dataclass
+class Layout:
+    """What the tasks need to know of the rows they compare."""
+
+    width: int
+    rows_per_band: int
+    fine_width: int
+    estimate: Estimate
+    percent: int
+
+
 def shared_shingles(a: pa.Array, b: pa.Array, shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
     """Per row, how many distinct shingles both texts have, and how many either has."""
     both, either, row = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64), 0
@@ -52,44 +65,70 @@ def _registers(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
 
 
-def _bucket_pairs(batches: Iterator[pa.RecordBatch], width: int, estimate: Estimate) -> Iterator[pa.RecordBatch]:
-    """Pairs of unconnected members of a bucket whose registers do not rule a link out.
+def _bucket_links(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Links between unconnected members of a bucket, one for each two components that they join.
 
     Rows come sorted by bucket; a bucket cut by the end of a batch is carried over to the next.
     """
     held: pa.Table | None = None
+    joined: dict[int, int] = {}
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         rows = rows if held is None else pa.concat_tables([held, rows])
         bucket = rows["bucket"].to_numpy()
         cut = int(np.searchsorted(bucket == bucket[-1], True)) if len(bucket) else 0
         held = rows.slice(cut)
-        yield from _pairs_within(rows.slice(0, cut), width, estimate)
+        yield from _links_within(rows.slice(0, cut), layout, joined)
     if held is not None:
-        yield from _pairs_within(held, width, estimate)
+        yield from _links_within(held, layout, joined)
 
 
-def _pairs_within(rows: pa.Table, width: int, estimate: Estimate) -> Iterator[pa.RecordBatch]:
+def _links_within(rows: pa.Table, layout: Layout, joined: dict[int, int]) -> Iterator[pa.RecordBatch]:
     if rows.num_rows < 2:
         return
+
+    def root(component: int) -> int:
+        while (above := joined.get(component, component)) != component:
+            joined[component] = joined.get(above, above)
+            component = above
+        return component
+
     rows = rows.combine_chunks()
-    bucket, item, component, size, block = (rows[c].to_numpy() for c in ("bucket", "id", "component", "size", "block"))
+    bucket, item, component, size, block, nth = (rows[c].to_numpy() for c in ("bucket", "id", "component", "size", "block", "nth"))
     across = rows["across"].to_numpy(zero_copy_only=False)
-    registers = _registers(rows["registers"], width)
-    at, step = np.arange(len(bucket)), 0
+    registers = _registers(rows["registers"], layout.width)
+    fine = _registers(rows["fine"], layout.fine_width) if layout.fine_width else registers
+    sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"].to_pylist()]
+    at, step, links = np.arange(len(bucket)), 0, []
     while True:
         step += 1
         at = at[at + step < len(bucket)]
         at = at[bucket[at] == bucket[at + step]]
         if not len(at):
-            return
+            break
         a, b = at, at + step
-        open_ = (component[a] != component[b]) & ~(across[a] & (block[a] == block[b]))
-        a, b = a[open_], b[open_]
+        smaller, larger = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+        unsure = (component[a] != component[b]) & ~(across[a] & (block[a] == block[b])) & (100 * smaller >= layout.percent * larger)
+        a, b = a[unsure], b[unsure]
+        if not len(a):
+            continue
+        # A pair that also met in an earlier band is left to that band's bucket.
+        alike = (registers[a] == registers[b]).reshape(len(a), -1, layout.rows_per_band).all(2)
+        here = alike.argmax(1) == nth[a]
+        a, b = a[here], b[here]
         if len(a):
-            likely = estimate(registers[a], registers[b], size[a], size[b])
-            a, b = a[likely], b[likely]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(item[a], item[b])), pa.array(np.maximum(item[a], item[b]))], ["a", "b"])
+            likely = layout.estimate(fine[a], fine[b], size[a], size[b])
+            for x, y in zip(a[likely].tolist(), b[likely].tolist()):
+                left, right = root(int(component[x])), root(int(component[y]))
+                if left == right:
+                    continue
+                slot = np.minimum(np.searchsorted(sets[y], sets[x]), len(sets[y]) - 1)
+                both = int((sets[y][slot] == sets[x]).sum())
+                if 100 * both >= layout.percent * (len(sets[x]) + len(sets[y]) - both):
+                    joined[max(left, right)] = min(left, right)
+                    links.append((int(item[x]), int(item[y])))
+    if links:
+        yield pa.RecordBatch.from_arrays([pa.array([min(x) for x in links]), pa.array([max(x) for x in links])], ["a", "b"])
 
 
 def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame], *, width: int, rows_per_band: int,
@@ -105,7 +144,8 @@ def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     """
     bands = items.select("id", F.explode(F.expr(
         f"transform(sequence(0, {width // rows_per_band - 1}), "
-        f"i -> xxhash64(i, substring(registers, i * {rows_per_band} + 1, {rows_per_band})))")).alias("band"))
+        f"i -> struct(i as nth, xxhash64(i, substring(registers, i * {rows_per_band} + 1, {rows_per_band})) as band))")).alias("b"))
+    bands = bands.select("id", "b.nth", "b.band")
     shared = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = checkpointed(bands.join(shared, "band"))
     met = checkpointed(members.select("id").distinct())
@@ -136,27 +176,33 @@ def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     groups = components(links)
 
     placed = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("band", "members", "id", F.coalesce("component", "id").alias("component")))
+              .select("band", "nth", "members", "id", F.coalesce("component", "id").alias("component")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    if finer:
-        width, sign, estimate = finer
-
-        def resign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for chunk in textscan.chunks(batch["text"]):
-                    yield pa.RecordBatch.from_arrays([batch["id"].slice(chunk.lo, len(chunk)), pa.array(sign(chunk), pa.binary())],
-                                                     ["id", "registers"])
+    fine_width, fine_sign, fine_estimate = finer or (0, None, estimate)
 
-        signed = checkpointed(texts.mapInArrow(resign, "id long, registers binary")).join(signed.select("id", "size"), "id")
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's shingles in 32 bits, sorted, and its longer signature."""
+        for batch in batches:
+            for chunk in textscan.chunks(batch["text"]):
+                keys, first = shingles(chunk)
+                short = [np.unique(keys[a:b].astype(np.uint32)).tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+                fine = fine_sign(chunk) if fine_sign else [b""] * len(chunk)
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(chunk.lo, len(chunk)), pa.array(short, pa.binary()),
+                                                  pa.array(fine, pa.binary())], ["id", "shingles", "fine"])
+
+    waiting = checkpointed(placed.join(mixed.select("band"), "band"))
+    ids = checkpointed(waiting.select("id").distinct())
+    details = texts.join(broadcast_if_small(ids), "id", "left_semi").mapInArrow(opened, "id long, shingles binary, fine binary")
     # A bucket of n blocks gives every member to the n pairs of blocks that its own block is part of.
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (placed.join(mixed.select("band"), "band")
-             .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    dealt = (waiting.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("bucket", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")))
              .withColumn("across", F.col("block") != F.col("other"))
-             .join(signed, "id").select("bucket", "id", "component", "size", "block", "across", "registers"))
-    open_pairs = (dealt.repartition("bucket").sortWithinPartitions("bucket", "id")
-                  .mapInArrow(lambda batches: _bucket_pairs(batches, width, estimate), "a long, b long"))
-    more = checked(open_pairs)
+             .join(signed, "id").join(details, "id")
+             .select("bucket", "nth", "id", "component", "size", "block", "across", "registers", "shingles", "fine"))
+    layout = Layout(width, rows_per_band, fine_width, fine_estimate, percent)
+    found = (dealt.repartition("bucket").sortWithinPartitions("bucket", "id")
+                  .mapInArrow(lambda batches: _bucket_links(batches, layout), "a long, b long"))
+    more = checked(found)
     return components(links.union(more)) if not more.isEmpty() else groups
