@@ -36,5 +36,6 @@ def components(edges: DataFrame) -> DataFrame:
                              .union(least.select("node", "least")).distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
         if state == before:
-            return links.select(F.col("v").alias("node"), F.col("u").alias("component"))
+            roots = links.select("u", F.col("u").alias("component")).distinct()
+            return links.union(roots).toDF("node", "component")
         before = state

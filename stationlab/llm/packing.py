@@ -49,7 +49,7 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[Run]:
                 if count < size:
                     heapq.heappush(packs, (used, sequence + count, size - count))
             else:
-                used, sequence, count = 0, opened, left
+                used, sequence, count = 0, opened, -(-left // (capacity // length))  # no more than equal pieces fill
                 opened += count
             runs.append(Run(length, rank, count, sequence, used))
             if used + length < capacity:

@@ -1,6 +1,6 @@
 """Numpy kernels over the bytes of many texts at once: words, word windows and shingle sets as 64-bit keys.
 
-A *chunk* is a run of whole texts of about a megabyte (one longer text is a chunk of its own), so memory stays
+A *chunk* is a run of whole texts of about half a megabyte (one longer text is a chunk of its own), so memory stays
 bounded by the longest text and no text is ever cut. Missing texts read as empty ones.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 1 << 14
 # Shingle keys keep 48 hash bits; the 16 bits above them number the text within its chunk, so that one sort
 # of a whole chunk yields every text's distinct shingles.

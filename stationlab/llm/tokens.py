@@ -18,11 +18,11 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and encodes every word by itself.
 
     Such a tokenizer gives a text the ids of its pieces, cut at white space and between ASCII letters and
-    punctuation, one after the other. The ids of recent pieces are kept in a table of fixed size (about 60 MB),
+    punctuation, one after the other. The ids of recent pieces are kept in a table of fixed size (about 35 MB),
     so only new pieces are encoded. Texts that hold ``<|`` may name special tokens and are encoded whole.
     """
 
-    SLOT_BITS, WIDTH = 21, 12
+    SLOT_BITS, WIDTH = 20, 12
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread per task, as Spark counts cores
