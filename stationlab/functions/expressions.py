@@ -50,12 +50,13 @@ def format_fixed(c: Column, decimals: int, suffix: str = "") -> Column:
 
 
 def parse_iso_day(text: Column) -> Column:
-    """Read a typed day as ``yyyy-MM-dd``, optionally followed by ``T`` and an ignored time.
+    """Read a typed day as ``yyyy-MM-dd``, optionally followed by ``T`` and a time (``hh:mm``, with
+    seconds and an offset if given), which is ignored.
 
     Surrounding white space is ignored. Other layouts, empty text and impossible dates give NULL.
     """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    day = F.regexp_extract(trimmed, r"^(\d{4}-\d{2}-\d{2})(T.*)?$", 1)
+    day = F.regexp_extract(trimmed, r"^(\d{4}-\d{2}-\d{2})(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$", 1)
     return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
 
 

@@ -37,7 +37,7 @@ def fixed_bin_edges(long: DataFrame, k: int = 30, keys: Sequence[str] = GROUP) -
         *keys, "n",
         F.when(flat, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo_e"),
         F.when(flat, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi_e"),
-        F.lit(k).alias("k"),
+        F.lit(k).alias("k"), flat.alias("flat"),
     ).withColumn("w", (F.col("hi_e") - F.col("lo_e")) / F.col("k"))
 
 
@@ -59,7 +59,7 @@ def auto_bin_edges(long: DataFrame, keys: Sequence[str] = GROUP, group_bound: in
         *keys, "n",
         F.when(single, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo_e"),
         F.when(single, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi_e"),
-        F.when(single, F.lit(1)).otherwise(F.ceil(r / width)).cast("int").alias("k"),
+        F.when(single, F.lit(1)).otherwise(F.ceil(r / width)).cast("int").alias("k"), single.alias("flat"),
     ).withColumn("w", (F.col("hi_e") - F.col("lo_e")) / F.col("k"))
 
 
@@ -71,6 +71,8 @@ def histogram(long: DataFrame, edges: DataFrame, group_bound: int, keys: Sequenc
     b = F.when(v >= F.col("hi_e"), F.col("k")).otherwise(
         F.least(F.floor((v - F.col("lo_e")) / F.col("w")) + 1, F.col("k"))
     )
+    # A constant group's bins are centred on its value, which opens the upper half of them.
+    b = F.when(F.col("flat"), F.floor(F.col("k") / 2) + 1).otherwise(b)
     counts = long.join(e, keys).withColumn("bin", b.cast("int")).groupBy(*keys, "bin").agg(
         F.count("*").alias("count")
     )
@@ -229,29 +231,30 @@ def regression_confidence_band(daily: DataFrame, station_bound: int, replicates:
     pairs = daily.where(F.col("Temp_Avg").isNotNull() & F.col("RH_Avg").isNotNull()).select(
         STATION, DATE, F.col("Temp_Avg").alias("x"), F.col("RH_Avg").alias("y")
     )
-    weighted = pairs.select(STATION, DATE, "x", "y",
-                            F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
+    full = pairs.groupBy(STATION).agg(
+        F.count("*").alias("n_pairs"), F.min("x").alias("x_lo"), F.max("x").alias("x_hi"), F.avg("x").alias("x_mean"),
+        F.avg("y").alias("y_mean"), F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
+    ).where(F.col("n_pairs") >= 2)
+    # Sums around the station's means: far from zero, rounding would swamp the spread of a few close pairs.
+    weighted = pairs.join(broadcast_if_bounded(full.select(STATION, "x_mean", "y_mean"), station_bound), STATION).select(
+        STATION, DATE, (F.col("x") - F.col("x_mean")).alias("x"), (F.col("y") - F.col("y_mean")).alias("y"),
+        F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
     weighted = weighted.withColumn("wt", poisson1_weight(uniform_hash(F.col(STATION), F.col(DATE), F.col("rep"),
                                                                       seed=seed)))
     sums = weighted.groupBy(STATION, "rep").agg(
         F.sum("wt").alias("sw"), F.sum(F.col("wt") * F.col("x")).alias("sx"), F.sum(F.col("wt") * F.col("y")).alias("sy"),
         F.sum(F.col("wt") * F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("wt") * F.col("x") * F.col("y")).alias("sxy"),
     )
-    slope = F.try_divide(F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy"),
-                         F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx"))
-    fits = sums.select(STATION, "rep", slope.alias("b")).join(sums.select(STATION, "rep", "sw", "sx", "sy"),
-                                                              [STATION, "rep"])
-    fits = fits.select(STATION, "rep", "b", F.try_divide(F.col("sy") - F.col("b") * F.col("sx"), F.col("sw")).alias("a"))
-    full = pairs.groupBy(STATION).agg(
-        F.count("*").alias("n_pairs"), F.min("x").alias("x_lo"), F.max("x").alias("x_hi"),
-        F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
-    ).where(F.col("n_pairs") >= 2)
+    # A refit whose temperatures are all equal has no line.
+    spread = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    varied = sums.withColumn("spread", spread).where(F.col("spread") > 1e-9 * F.col("sw") * F.col("sxx"))
+    fits = varied.withColumn("b", (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / F.col("spread"))
+    fits = fits.select(STATION, "rep", "b", ((F.col("sy") - F.col("b") * F.col("sx")) / F.col("sw")).alias("a"))
     x = F.col("x_lo") + F.col("point") * (F.col("x_hi") - F.col("x_lo")) / F.lit(points - 1)
     at_points = (
-        fits.where(F.col("b").isNotNull())
-        .join(broadcast_if_bounded(full, station_bound), STATION)
-        .select(STATION, "a", "b", "x_lo", "x_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-        .select(STATION, "point", x.alias("x"), (F.col("a") + F.col("b") * x).alias("pred"))
+        fits.join(broadcast_if_bounded(full, station_bound), STATION)
+        .select(STATION, "a", "b", "x_lo", "x_hi", "x_mean", "y_mean", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+        .select(STATION, "point", x.alias("x"), (F.col("y_mean") + F.col("a") + F.col("b") * (x - F.col("x_mean"))).alias("pred"))
         .groupBy(STATION, "point", "x")
         .agg(F.percentile("pred", [(1 - level) / 2, (1 + level) / 2]).alias("band"))
     )

@@ -3,17 +3,16 @@
 A file belongs to the station whose registered code occurs in its name as a case-sensitive substring; when
 several codes occur, the lowest ``match_order`` wins, and a name without any code is labelled ``Unknown``.
 
-Matching is an equi-join, not a scan of the registry per file: every substring of a name whose length is
-the length of some registered code is a candidate, joined on equality with the codes. Only distinct file
-names are matched, so the work grows with the number of files, not of readings.
+Readings are labelled inside the scan by an expression. Lists of files, with all codes found in each name, come
+from an equi-join: every substring of a name as long as some registered code is joined with the codes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.operators.common import broadcast_if_bounded, broadcast_if_small, checkpointed, registry_bound
+from stationlab.operators.common import broadcast_if_bounded, registry_bound
 from stationlab.schema import SOURCE_FILE, STATION, UNKNOWN_STATION
 
 
@@ -53,12 +52,27 @@ def ambiguous_files(labels: DataFrame) -> DataFrame:
     return labels.where(F.size("codes") != 1).select(SOURCE_FILE, "codes", STATION)
 
 
-def label_readings(readings: DataFrame, stations: DataFrame, station_bound: int | None = None) -> DataFrame:
-    """Add ``station`` to every readings row.
+def station_of(name: Column, codes: list[str]) -> Column:
+    """The first of ``codes`` that ``name`` contains, or ``Unknown``: a plain expression, evaluated in the scan.
 
-    The file labels are computed once over the distinct file names and checkpointed; they are broadcast when
-    their counted size allows, otherwise joined by a shuffle on ``source_file``.
+    Every substring of a code's length is looked up in the hashed set of codes, so the cost of a row follows the
+    length of its file name and not the number of stations.
     """
-    labels = checkpointed(file_labels(readings, stations, station_bound).select(SOURCE_FILE, STATION))
-    labelled = readings.join(broadcast_if_small(labels), SOURCE_FILE)
-    return labelled.select(STATION, *readings.columns)
+    if not codes:
+        return F.lit(UNKNOWN_STATION)
+
+    def codes_of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(name) - size + 1, F.lit(1)))
+        return F.filter(F.transform(starts, lambda at: F.substring(name, at, size)), lambda part: part.isin(codes))
+
+    found = F.concat(*(codes_of(size) for size in sorted({len(c) for c in codes})))
+    order = F.array(*(F.lit(c) for c in codes))
+    first = F.when(F.size(found) <= 1, F.get(found, F.lit(0))).otherwise(
+        F.get(order, F.array_min(F.transform(found, lambda c: F.array_position(order, c))).cast("int") - 1))
+    return F.coalesce(first, F.lit(UNKNOWN_STATION))
+
+
+def label_readings(readings: DataFrame, stations: DataFrame, station_bound: int | None = None) -> DataFrame:
+    """Add ``station`` to every readings row, without a join: the registry's codes go into the expression."""
+    codes = [r.station_code for r in stations.where(F.length("station_code") > 0).orderBy("match_order").select("station_code").collect()]
+    return readings.select(station_of(F.col(SOURCE_FILE), codes).alias(STATION), *readings.columns)

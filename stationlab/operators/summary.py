@@ -22,8 +22,9 @@ def distinct_stations(daily: DataFrame) -> DataFrame:
 
 
 def daily_row_counts(daily: DataFrame) -> DataFrame:
-    """Daily rows per station (all-NULL days included) plus a row with NULL station for the total."""
-    return daily.rollup(STATION).agg(F.count("*").alias("n_days"))
+    """Daily rows per station (all-NULL days included) plus a row with NULL station for the total, 0 if there is none."""
+    count = F.count("*").alias("n_days")
+    return daily.groupBy(STATION).agg(count).union(daily.agg(F.lit(None).cast("string").alias(STATION), count))
 
 
 def station_period(daily: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from stationlab.sources import read_stations
 
 
 def write_report_records(records: DataFrame, path: str) -> None:
-    """Store records partitioned by run date and station; only the partitions written are replaced."""
+    """Store records partitioned by run date; a rerun replaces all records of its date, other dates stay."""
     (
-        records.repartition("run_date", STATION)
+        records.repartition(STATION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", STATION)
+        .partitionBy("run_date")
         .parquet(path)
     )
 

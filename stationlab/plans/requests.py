@@ -15,7 +15,7 @@ from stationlab.session import output_dir
 from stationlab.sources import read_requests, read_stations
 
 # DuckDB SQL stating each job's result, used by the tests.
-_DAY = """CASE WHEN regexp_full_match(trim({c}, ' \t\n\r'), '\\d{{4}}-\\d{{2}}-\\d{{2}}(T.*)?')
+_DAY = """CASE WHEN regexp_full_match(trim({c}, ' \t\n\r'), '\\d{{4}}-\\d{{2}}-\\d{{2}}(T([01]\\d|2[0-3]):[0-5]\\d(:[0-5]\\d(\\.\\d+)?)?(Z|[+-]\\d{{2}}:?\\d{{2}})?)?')
            THEN try_strptime(substr(trim({c}, ' \t\n\r'), 1, 10), '%Y-%m-%d')::DATE END"""
 
 VALIDATED_CTE = f"""

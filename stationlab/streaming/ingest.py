@@ -11,18 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlab.operators.common import broadcast_if_small, checkpointed
-from stationlab.operators.labels import file_labels
+from stationlab.operators.labels import label_readings
 from stationlab.schema import MEASURES, RECORD, SOURCE_FILE, STATION, TIME
 from stationlab.streaming.files import station_file_stream
 
 RAW_COLUMNS = (STATION, SOURCE_FILE, TIME, RECORD, *MEASURES)
 
 
-def label_batch(batch: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The batch's rows with their station, and the batch's (checkpointed) file labels."""
-    labels = checkpointed(file_labels(batch.select(SOURCE_FILE), stations).select(SOURCE_FILE, STATION))
-    return batch.join(broadcast_if_small(labels), SOURCE_FILE).select(*RAW_COLUMNS), labels
+def label_batch(batch: DataFrame, stations: DataFrame) -> DataFrame:
+    """The batch's rows with their station."""
+    return label_readings(batch, stations).select(*RAW_COLUMNS)
 
 
 def append_raw(labelled: DataFrame, batch_id: int, raw_path: str) -> None:
@@ -48,8 +46,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, stations: DataFrame, raw
     With ``available_now`` the query processes what has landed and stops; otherwise it keeps running.
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        labelled, _ = label_batch(batch, stations)
-        append_raw(labelled, batch_id, raw_path)
+        append_raw(label_batch(batch, stations), batch_id, raw_path)
 
     writer = (
         station_file_stream(spark, landing_dir, max_files_per_trigger)

@@ -17,7 +17,7 @@ from stationlab.streaming.ingest import label_batch
 
 
 def count_batch(batch: DataFrame, batch_id: int, stations: DataFrame, counts_path: str) -> None:
-    labelled, _ = label_batch(batch, stations)
+    labelled = label_batch(batch, stations)
     (
         labelled.groupBy(STATION, F.col(TIME).cast("date").alias(DATE), SOURCE_FILE)
         .agg(F.count("*").alias("n_rows"))

@@ -43,10 +43,10 @@ def overwrite_station_days(daily: DataFrame, daily_path: str) -> None:
 
 def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path: str, daily_path: str) -> None:
     spark = batch.sparkSession
-    labelled, labels = label_batch(batch, stations)
+    labelled = label_batch(batch, stations)
     append_raw(labelled, batch_id, raw_path)
     # Stations touched by the batch: at most one per registered code plus the unknown label.
-    touched = [r[0] for r in labels.select(STATION).distinct().collect()]
+    touched = [r[0] for r in labelled.select(STATION).distinct().collect()]
     if not touched:
         return
     history = read_raw(spark, raw_path).where(F.col(STATION).isin(touched))

@@ -49,10 +49,11 @@ def test_plan_stays_in_the_jvm_and_parallel(spark, sf001, module, name):
             assert "partial_" in lines[i + 1], plan
 
 
-def test_readings_scan_is_pruned_and_filtered(spark, sf001):
+def test_readings_scan_is_pruned_and_labelled_in_place(spark, sf001):
     plan = physical_plan(daily.daily_table(spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "readings.parquet" in line]
     assert scans
     for line in scans:
         assert "RECORD" not in line and "LoggerMsg" not in line and "BattV_Min" not in line
-        assert "PushedFilters: [IsNotNull(source_file)]" in line
+    # Stations are labelled inside the scan: no join or shuffle of readings by their file.
+    assert not [line for line in plan.splitlines() if ("Join" in line or "Exchange" in line) and "source_file" in line]
