@@ -12,17 +12,18 @@ def _smallest_neighbour(edges: DataFrame, node: str, other: str) -> DataFrame:
     return edges.groupBy(F.col(node).alias("node")).agg(F.min(other).alias("least"))
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, passes: int | None = None) -> DataFrame:
     """Label every node of ``edges`` (columns ``a``, ``b``) with the smallest node it is linked with.
 
-    Returns ``node`` and ``component``, one row per node that has an edge to another node. Each pass hangs
+    Returns ``node`` and ``component``, one row per node that has an edge to another node. After a limited number
+    of ``passes`` nodes with one label are connected, but connected nodes may still have several labels. Each pass hangs
     neighbours on the smallest node nearby; the passes needed grow with the logarithm of the longest chain,
     and each is two aggregations and joins on nodes, so a node with very many edges stays splittable. Every
     pass is checkpointed; nothing is gathered on the driver.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct()
     links = checkpointed(links)
-    before = None
+    before, done = None, 0
     while True:
         both = links.union(links.select("u", "v").toDF("v", "u"))
         least = _smallest_neighbour(both, "v", "u").select("node", F.least("node", "least").alias("least"))
@@ -34,6 +35,9 @@ def components(edges: DataFrame) -> DataFrame:
         moved = large.join(least, large.v == least.node)
         links = checkpointed(moved.select(F.col("u").alias("v"), F.col("least").alias("u")).where("v <> u")
                              .union(least.select("node", "least")).distinct())
+        done += 1
+        if done == passes:
+            return links.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
         if state == before:
             roots = links.select("u", F.col("u").alias("component")).distinct()

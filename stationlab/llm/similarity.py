@@ -173,7 +173,8 @@ def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     with_hub = (members.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
                 .join(signed.toDF("b", "size_b", "registers_b"), "b").join(signed.toDF("a", "size_a", "registers_a"), "a"))
     links = checked(with_hub.mapInArrow(likely, "a long, b long"))
-    groups = components(links)
+    # Two passes label most of a group alike, which is enough to skip its pairs; the rest costs comparisons only.
+    groups = components(links, passes=2)
 
     placed = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("band", "nth", "members", "id", F.coalesce("component", "id").alias("component")))
@@ -205,4 +206,4 @@ def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     found = (dealt.repartition("bucket").sortWithinPartitions("bucket", "id")
                   .mapInArrow(lambda batches: _bucket_links(batches, layout), "a long, b long"))
     more = checked(found)
-    return components(links.union(more)) if not more.isEmpty() else groups
+    return components(links.union(more))
