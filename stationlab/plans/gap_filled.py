@@ -58,29 +58,33 @@ SELECT station, CAST("Time" AS DATE) AS "Date",
 FROM gclean GROUP BY station, CAST("Time" AS DATE)""")
 
 
-def _grid(spark: SparkSession, tables_dir: str):
+def _grid(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, int]:
+    """The hourly grid, written once for ``job`` and read back by each of its steps."""
     lab = labelled_readings(spark, tables_dir)
-    return G.aligned_readings(lab.readings), lab.station_bound
+    grid = G.aligned_readings(lab.readings)
+    path = output_dir(spark, f"{job}_grid", tables_dir)
+    write_table(grid, path, [STATION])
+    return read_table(spark, path, grid.schema), lab.station_bound
 
 
 def hourly_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regular hourly series per station; writes the stations whose repeated times disagree beside it."""
-    aligned, _ = _grid(spark, tables_dir)
+    aligned, _ = _grid(spark, tables_dir, "hourly_gap_fill")
     conflicts = G.conflicting_times_by_station(aligned)
     path = output_dir(spark, "hourly_gap_fill_conflicts", tables_dir)
     write_table(conflicts, path)
     return aligned.select(STATION, "Time", *MEASURES)
 
 
-def clean_gap_filled_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_gap_filled_observations(spark: SparkSession, tables_dir: str, job: str = "clean_gap_filled_observations") -> DataFrame:
     """The masking rules on the hourly grid, with grid statistics and a linear gust percentile."""
-    aligned, bound = _grid(spark, tables_dir)
+    aligned, bound = _grid(spark, tables_dir, job)
     return G.clean_gap_filled(aligned.select(STATION, "Time", *MEASURES), bound)
 
 
 def gap_filled_daily_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the gap-filled daily table (days without readings kept) and return it."""
-    clean = clean_gap_filled_observations(spark, tables_dir)
+    clean = clean_gap_filled_observations(spark, tables_dir, "gap_filled_daily_conditions")
     daily = G.gap_filled_daily(clean)
     path = output_dir(spark, "gap_filled_daily_conditions", tables_dir)
     write_table(daily, path, [STATION], cluster=True, sort_by=[STATION, DATE])

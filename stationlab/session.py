@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -62,16 +63,17 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{base.rstrip('/')}/{tag}/{job}"
 
 
-def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024, shuffled_share: float = 0.05) -> dict[str, str]:
     """Settings for a cluster run over ``input_bytes`` of readings.
 
     Scan splits and shuffle partitions target ``partition_bytes`` each so a task's data fits executor memory
-    with room to spill; adaptive execution merges small partitions and splits skewed ones (a station or file
+    with room to spill. Most jobs shuffle partial sums of station-days, a small ``shuffled_share`` of the input;
+    raise it for jobs on the hourly grid, which shuffle about as much as they read. Adaptive execution merges small partitions and splits skewed ones (a station or file
     holding a large share of all rows) at run time. The jobs checkpoint small intermediate tables (file
     labels, count tables, derived daily tables); checkpoint files are removed once nothing references them.
     Pass these when the session is created: some are read only at start-up.
     """
-    partitions = max(200, -(-input_bytes // partition_bytes))
+    partitions = max(200, math.ceil(input_bytes * shuffled_share / partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -1,69 +1,93 @@
-"""Streaming refresh of the daily table as files land, late files included.
+"""Tables kept current as station files land, late files included: the daily table and the board of latest values.
 
 Station statistics span a station's whole history, so a new file can change any earlier day of its station:
 an append-only windowed aggregate cannot equal the batch job. Each micro-batch therefore appends its rows to
-the raw table, then recomputes the daily rows of the stations it touched -- over their full history, read with
-partition pruning -- and overwrites exactly those stations' partitions of the stored daily table. After
-every batch the stored table equals the batch job over everything received; replaying a batch rewrites the
-same rows.
+the raw table, then derives the rows of the stations it touched anew from their full history and overwrites
+exactly those stations' partitions of the stored table. When codes were registered, dropped or reordered since the
+last batch, earlier files may belong to other stations, and the whole table is derived anew. After every batch the
+stored table equals the batch job over everything received; replaying a batch rewrites the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlab.operators.common import registry_bound
+from stationlab.operators.deliveries import latest_values
+from stationlab.operators.labels import label_readings
 from stationlab.operators.profile import station_profile
 from stationlab.operators.quality import clean_observations
 from stationlab.operators.rollup import daily_rollup
-from stationlab.plans.io import read_table
-from stationlab.schema import DAILY_SCHEMA, DATE, STATION
+from stationlab.plans.io import read_stored, write_table
+from stationlab.schema import DAILY_SCHEMA, STATION
 from stationlab.streaming.files import station_file_stream
-from stationlab.streaming.ingest import append_raw, label_batch, read_raw
+from stationlab.streaming.ingest import append_batch, read_raw
 
+LATEST_SCHEMA = T.StructType([T.StructField(STATION, T.StringType()), T.StructField("measure", T.StringType()),
+                              T.StructField("last_time", T.TimestampNTZType()), T.StructField("value", T.DoubleType())])
+REGISTRY_SCHEMA = T.StructType([T.StructField("station_code", T.StringType()), T.StructField("match_order", T.LongType())])
 
-def daily_for_stations(history: DataFrame, station_bound: int) -> DataFrame:
-    """The daily table of the stations in ``history`` (their complete raw history)."""
-    return daily_rollup(clean_observations(history, station_profile(history, station_bound), station_bound))
+#: From the complete raw history of some stations and a bound on their number to their rows of the stored table.
+Derive = Callable[[DataFrame, int], DataFrame]
 
 
-def overwrite_station_days(daily: DataFrame, daily_path: str) -> None:
-    """Replace the stored days of the stations present in ``daily``; other stations stay as they are."""
-    (
-        daily.repartition(STATION)
-        .sortWithinPartitions(STATION, DATE)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(STATION)
-        .parquet(daily_path)
-    )
+def _clean(history: DataFrame, station_bound: int) -> DataFrame:
+    return clean_observations(history, station_profile(history, station_bound), station_bound)
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path: str, daily_path: str) -> None:
-    spark = batch.sparkSession
-    labelled = label_batch(batch, stations)
-    append_raw(labelled, batch_id, raw_path)
-    # Stations touched by the batch: at most one per registered code plus the unknown label.
-    touched = [r[0] for r in labelled.select(STATION).distinct().collect()]
-    if not touched:
+def daily_of(history: DataFrame, station_bound: int) -> DataFrame:
+    """The daily table of the stations in ``history``."""
+    return daily_rollup(_clean(history, station_bound))
+
+
+def latest_of(history: DataFrame, station_bound: int) -> DataFrame:
+    """The newest valid value of each measure at the stations in ``history``."""
+    return latest_values(_clean(history, station_bound))
+
+
+def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path: str, table_path: str, derive: Derive) -> None:
+    spark, bound = batch.sparkSession, registry_bound(stations)
+    append_batch(batch, batch_id, raw_path)
+    history = read_raw(spark, raw_path, stations)
+    registry_path = f"{table_path}-registry"
+    registry = stations.select(REGISTRY_SCHEMA.fieldNames())
+    if set(registry.collect()) != set(read_stored(spark, registry_path, REGISTRY_SCHEMA).collect()):
+        write_table(derive(history, bound), table_path, [STATION], cluster=True)
+        write_table(registry, registry_path)
         return
-    history = read_raw(spark, raw_path).where(F.col(STATION).isin(touched))
-    overwrite_station_days(daily_for_stations(history, registry_bound(stations)), daily_path)
+    # Stations touched by the batch: at most one per registered code plus the unknown label.
+    touched = [r[0] for r in label_readings(batch, stations).select(STATION).distinct().collect()]
+    if touched:
+        rows = derive(history.where(F.col(STATION).isin(touched)), bound)
+        (rows.repartition(STATION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(STATION).parquet(table_path))
 
 
 def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
-    return read_table(spark, daily_path, DAILY_SCHEMA)
+    """The stored daily table."""
+    return read_stored(spark, daily_path, DAILY_SCHEMA)
+
 
+def read_latest(spark: SparkSession, board_path: str) -> DataFrame:
+    """The stored board of latest values."""
+    return read_stored(spark, board_path, LATEST_SCHEMA)
 
-def start_refresh(spark: SparkSession, landing_dir: str, stations: DataFrame, raw_path: str, daily_path: str,
-                  checkpoint_path: str, *, available_now: bool = True,
+
+def start_refresh(spark: SparkSession, landing_dir: str, stations: DataFrame, raw_path: str, table_path: str,
+                  checkpoint_path: str, derive: Derive = daily_of, *, available_now: bool = True,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start keeping ``daily_path`` up to date with files landing in ``landing_dir``."""
+    """Start keeping ``table_path`` up to date with files landing in ``landing_dir``.
+
+    The table is the daily one, or with ``derive=latest_of`` the board of latest values.
+    """
     writer = (
         station_file_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda b, i: refresh_batch(b, i, stations, raw_path, daily_path))
+        .writeStream.foreachBatch(lambda b, i: refresh_batch(b, i, stations, raw_path, table_path, derive))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("readings", "stations", "landings", "report_requests")
+TABLES = ("readings", "stations", "landings", "report_requests", "partner_readings")
 
 
 def data_root() -> str:

@@ -77,10 +77,11 @@ def test_reports_from_the_stored_daily_table_equal_derived_ones(spark, sf001):
         assert_same_rows(reused, derived, what=job.__name__)
 
 
-def test_cluster_conf_sizes_partitions_from_input():
+def test_cluster_conf_sizes_partitions_from_what_is_shuffled():
     from stationlab.session import cluster_conf
 
     conf = cluster_conf(100 * 1024 ** 4)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(conf["spark.sql.shuffle.partitions"]) == 20480
+    assert int(cluster_conf(100 * 1024 ** 4, shuffled_share=1.0)["spark.sql.shuffle.partitions"]) == 409600
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(cluster_conf(1024)["spark.sql.shuffle.partitions"]) == 200
