@@ -38,6 +38,8 @@ ENOUGH = 0.8
 def _outside(tag: str, attributes: str) -> bool:
     if tag in OUTSIDE_TAGS:
         return True
+    if tag in ("html", "body", "main"):  # their classes describe the layout ("has-sidebar"), not what they hold
+        return False
     return bool(attributes) and any(not OUTSIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", "".join(found).lower()))
                                     for found in _NAMED.findall(attributes))
 

@@ -196,6 +196,11 @@ def test_articles_without_surroundings(spark):
     assert found == {k: f"Head & tail\n\nOne two three\n\n{sentence(k)}" for k in range(5)} | {5: "", 6: "plain < text"}
 
 
+def test_layout_classes_do_not_hide_a_page():
+    page = '<html class="no-ads"><body class="has-sidebar"><main class="with-menu"><p>Kept.</p></main><div class="sidebar">Gone.</div></body>'
+    assert [text for _, text, _ in html_extraction.page_blocks(page)] == ["Kept."]
+
+
 def test_language_accuracy_on_held_out_documents(spark, samples):
     docs, _ = samples
     held = language_id.in_fold(F.col("doc_id"), 4, 2)
