@@ -13,9 +13,10 @@ from stationlab.llm import textscan
 from stationlab.llm.similarity import similar_links
 from stationlab.operators.common import checkpointed
 
-SHINGLE_CHARS = 10
-REGISTERS = 24
-ROWS_PER_BAND = 3  # 8 bands: a pair at 80 % similarity is missed in 3 of 1000 cases
+SHINGLE_CHARS = 5
+REGISTERS = 75
+#: 15 bands: a pair at 80 % similarity is missed in 3 of 1000 cases, and few unrelated lines share a band.
+ROWS_PER_BAND = 5
 #: Shorter lines (headings, single words, list marks) say too little to be called copies and always stay.
 MIN_CHARS = 30
 FINE_REGISTERS = 256
@@ -23,15 +24,17 @@ _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**32, FINE_REGISTERS, dtype
 
 
 def _shingles(texts: textscan.Texts, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the runs of ``SHINGLE_CHARS`` bytes in each line, A-Z read as a-z, and where each line's keys start.
+    """Keys of the runs of ``SHINGLE_CHARS`` characters in each line, A-Z read as a-z, and where each line's keys start.
 
-    A shorter line is one shingle. Runs are counted in bytes: a non-ASCII character weighs as many as it has.
+    A shorter line is one shingle.
     """
-    size = np.maximum(end - start - SHINGLE_CHARS + 1, 1)
+    heads = np.append(np.flatnonzero((texts.data & 0xC0) != 0x80), len(texts.data))  # first byte of each character
+    low, high = np.searchsorted(heads, start), np.searchsorted(heads, end)
+    size = np.maximum(high - low - SHINGLE_CHARS + 1, 1)
     first = np.concatenate(([0], np.cumsum(size)))
-    begin = np.repeat(start - first[:-1], size) + np.arange(first[-1])
-    stop = np.minimum(begin + SHINGLE_CHARS, np.repeat(end, size))
-    return textscan.range_keys(texts, begin, stop, fold_case=True), first
+    begin = np.repeat(low - first[:-1], size) + np.arange(first[-1])
+    stop = np.minimum(begin + SHINGLE_CHARS, np.repeat(high, size))
+    return textscan.range_keys(texts, heads[begin], heads[stop], fold_case=True), first
 
 
 def _line_sets(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -65,12 +68,12 @@ def _lines_of(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return text, breaks[start] - breaks[texts.starts[text]], start, end
 
 
-def _signatures(texts: textscan.Texts, start: np.ndarray, end: np.ndarray, registers: int = REGISTERS) -> list[bytes]:
-    if not len(start):
+def _signatures(keys: np.ndarray, first: np.ndarray, registers: int = REGISTERS) -> list[bytes]:
+    """MinHash registers of each line from its shingles."""
+    if len(first) < 2:
         return []
-    keys, first = _shingles(texts, start, end)
     values = keys.astype(np.uint32)
-    out = np.empty((len(start), registers), np.uint16)
+    out = np.empty((len(first) - 1, registers), np.uint16)
     for k, factor in enumerate(_MULTIPLIERS[:registers]):
         least = np.minimum.reduceat(values * factor, first[:-1])
         out[:, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
@@ -81,7 +84,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     """Lines that come after a nearly equal one: per document ``id`` the numbers of its ``removed_lines``.
 
     Lines (cut at ``\\n``, counted from 0) are linked when they share at least ``percent`` % of their distinct
-    ``SHINGLE_CHARS``-byte shingles. Of each group linked directly or through others, the line of the smallest
+    ``SHINGLE_CHARS``-character shingles. Of each group linked directly or through others, the line of the smallest
     id, and there the first, stays. Lines shorter than ``MIN_CHARS`` bytes are left alone.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -95,8 +98,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
                     ids = batch["id"].slice(chunk.lo, len(chunk)).take(pa.array(text))
                     yield pa.RecordBatch.from_arrays([digest, ids, pa.array(number)], ["digest", "id", "line"])
                 elif what == "sign":
-                    sizes = pa.array(np.maximum(end - start - SHINGLE_CHARS + 1, 1))
-                    yield pa.RecordBatch.from_arrays([digest, sizes, pa.array(_signatures(chunk, start, end), pa.binary())],
+                    keys, first = _shingles(chunk, start, end)
+                    yield pa.RecordBatch.from_arrays([digest, pa.array(np.diff(first)), pa.array(_signatures(keys, first), pa.binary())],
                                                      ["id", "size", "registers"])
                 else:
                     raw = chunk.data.tobytes()
@@ -113,7 +116,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
 
     groups = similar_links(distinct, bodies, width=2 * REGISTERS, rows_per_band=2 * ROWS_PER_BAND,
                            shingles=_line_sets, estimate=_may_match(percent), percent=percent,
-                           finer=(2 * FINE_REGISTERS, lambda c: _signatures(c, c.starts[:-1], c.starts[1:], FINE_REGISTERS),
+                           finer=(2 * FINE_REGISTERS, lambda c: _signatures(*_shingles(c, c.starts[:-1], c.starts[1:]), FINE_REGISTERS),
                                   _may_match(percent)))
     place = F.struct("id", "line")
     kinds = placed.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))

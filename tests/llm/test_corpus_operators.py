@@ -179,6 +179,16 @@ def test_nearly_equal_lines_stay_once(spark, odd_texts):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_with_one_change_are_copies(spark):
+    lines = {k: sentence(200 + k, 40)[:size] for k, size in enumerate([55, 60, 70, 80, 90, 100] * 5)}
+    letters = {2 * k: line for k, line in lines.items()} | {2 * k + 1: line[:30] + "Q" + line[31:] for k, line in lines.items()}
+    chinese = "".join(chr(0x4E00 + int(c)) for c in np.random.default_rng(5).integers(0, 5000, 60))
+    words = {1000: f"{sentence(300, 9)[:50]} early {sentence(301, 12)[:44]}", 1002: chinese}
+    words |= {1001: words[1000].replace("early", "later"), 1003: chinese[:30] + "\u4dff" + chinese[31:]}
+    found = {r.doc_id: r.removed_lines for r in line_dedup.dedup_lines(table(spark, letters | words)).collect()}
+    assert found == {i: [0] if i % 2 else [] for i in found}
+
+
 def test_repeated_passages_leave_their_ranges(spark):
     passage = ". ".join(sentence(k, 13) for k in range(30, 34)) + "."
     texts = {1: f"First words. {passage} And an end.", 2: f"Something else here. {passage}", 3: sentence(40), 4: None, 5: ""}
