@@ -1,4 +1,7 @@
-"""Remove lines that nearly repeat elsewhere in the corpus: MinHash over character shingles, exact check, union."""
+"""Remove lines that nearly repeat elsewhere in the corpus: MinHash over character shingles, exact check, union.
+
+Short lines are removed only where they repeat exactly.
+"""
 
 from __future__ import annotations
 
@@ -17,8 +20,9 @@ SHINGLE_CHARS = 5
 REGISTERS = 75
 #: 15 bands: a pair at 80 % similarity is missed in 3 of 1000 cases, and few unrelated lines share a band.
 ROWS_PER_BAND = 5
-#: Shorter lines (headings, single words, list marks) say too little to be called copies and always stay.
-MIN_CHARS = 30
+#: Shorter lines (headings, single words, list marks) say too little for near copies to mean the same, so only exact
+#: ones count. Bytes measure that better than characters: a Chinese character says about as much as three letters.
+FUZZY_BYTES = 30
 FINE_REGISTERS = 256
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**32, FINE_REGISTERS, dtype=np.uint32) | np.uint32(1)
 
@@ -59,11 +63,12 @@ def _may_match(percent: int):
 
 
 def _lines_of(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, number within the text, start and end of every line long enough to be compared."""
+    """Text, number within the text, start and end of every line that holds more than white space."""
     breaks = np.concatenate(([0], np.cumsum(texts.data == 0x0A)))
     start, end = textscan.spans(texts, texts.data != 0x0A)
-    long = end - start >= MIN_CHARS
-    start, end = start[long], end[long]
+    letters = np.concatenate(([0], np.cumsum(textscan.SPACED_WORD[texts.data])))
+    filled = letters[end] > letters[start]
+    start, end = start[filled], end[filled]
     text = np.searchsorted(texts.starts, start, "right") - 1
     return text, breaks[start] - breaks[texts.starts[text]], start, end
 
@@ -85,7 +90,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
 
     Lines (cut at ``\\n``, counted from 0) are linked when they share at least ``percent`` % of their distinct
     ``SHINGLE_CHARS``-character shingles. Of each group linked directly or through others, the line of the smallest
-    id, and there the first, stays. Lines shorter than ``MIN_CHARS`` bytes are left alone.
+    id, and there the first, stays. Lines shorter than ``FUZZY_BYTES`` bytes are linked only when they are equal
+    (A-Z read as a-z). Lines of nothing but white space are left alone.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
@@ -93,6 +99,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
         for batch in batches:
             for chunk in textscan.chunks(batch["text"]):
                 text, number, start, end = _lines_of(chunk)
+                if what != "place":
+                    long = end - start >= FUZZY_BYTES
+                    start, end = start[long], end[long]
                 digest = pa.array(textscan.range_keys(chunk, start, end, fold_case=True).view(np.int64))
                 if what == "place":
                     ids = batch["id"].slice(chunk.lo, len(chunk)).take(pa.array(text))

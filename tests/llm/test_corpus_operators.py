@@ -173,12 +173,18 @@ def test_nearly_equal_lines_stay_once(spark, odd_texts):
     changed = line.replace(line.split()[5], "changed", 1)
     docs = table(spark, {1: f"Title\n{line}", 2: f"Title\n{other}\n{changed}", 3: f"{other}\nTitle", 4: None, 5: ""})
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedup_lines(docs).collect()}
-    assert found == {1: (f"Title\n{line}", []), 2: (f"Title\n{other}", [2]), 3: ("Title", [0]), 4: (None, []), 5: ("", [])}
+    assert found == {1: (f"Title\n{line}", []), 2: (other, [0, 2]), 3: ("", [0, 1]), 4: (None, []), 5: ("", [])}
     repeated = line_dedup.dedup_lines(odd_texts).where("doc_id = 12").first()
     assert repeated.removed_lines == [1, 2, 3] and repeated.id == "clash"
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_only_exactly(spark):
+    docs = table(spark, {1: "Read more\n\nPage 1\n \n日本語", 2: "Page 2\n\nREAD MORE\n \n日本語\n日本人"})
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedup_lines(docs).collect()}
+    assert found == {1: ("Read more\n\nPage 1\n \n日本語", []), 2: ("Page 2\n\n \n日本人", [2, 4])}
+
+
 def test_short_lines_with_one_change_are_copies(spark):
     lines = {k: sentence(200 + k, 40)[:size] for k, size in enumerate([55, 60, 70, 80, 90, 100] * 5)}
     letters = {2 * k: line for k, line in lines.items()} | {2 * k + 1: line[:30] + "Q" + line[31:] for k, line in lines.items()}
