@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,23 +27,66 @@ _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW = frozenset("script style noscript template textarea title iframe svg object select".split())
 CONTAINERS = frozenset("body div article section main td center table".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre tr hr figure figcaption address details summary".split()) | CONTAINERS
-#: Elements that hold no article text, by tag, and by a word of their class, id or role.
+#: Elements that hold no article text, by tag, and mostly by a word of their class, id or role.
 OUTSIDE_TAGS = frozenset("head nav header footer aside form button dialog menu".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo menu nav navbar navigation "
     "breadcrumb breadcrumbs masthead footer sidebar widget related recommended share sharing social cookie cookies "
     "consent notice popup modal newsletter subscribe login comment comments replies disqus search pagination pager".split())
+#: Words of readers' contributions, which may well be longer than the article.
+COMMENT_WORDS = frozenset("comment comments replies disqus".split())
+#: So many characters of running text before the comments are an article.
+PARAGRAPH = 100
 #: A nested container is preferred while it holds at least this share of the running text.
 ENOUGH = 0.8
 
 
-def _outside(tag: str, attributes: str) -> bool:
-    if tag in OUTSIDE_TAGS:
-        return True
-    if tag in ("html", "body", "main"):  # their classes describe the layout ("has-sidebar"), not what they hold
-        return False
-    return bool(attributes) and any(not OUTSIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", "".join(found).lower()))
-                                    for found in _NAMED.findall(attributes))
+class Block(NamedTuple):
+    """A text block: its container path, its text, how many of its characters stand in links."""
+
+    path: str
+    text: str
+    linked: int
+
+    @property
+    def running(self) -> float:
+        """Characters of running text; links count against it."""
+        return max(len(self.text) - 3.0 * self.linked, 0.0)
+
+
+def _words(attributes: str) -> set[str]:
+    """Words of an element's class, id and role that name something other than an article."""
+    return {word for found in _NAMED.findall(attributes) for word in re.split(r"[\s_-]+", "".join(found).lower())} & OUTSIDE_WORDS
+
+
+class Marked(NamedTuple):
+    """An element whose class, id or role names surroundings: the words, and how many blocks stand before it."""
+
+    words: set[str]
+    before: int
+
+
+def _without_surroundings(blocks: list[Block], marks: list[tuple[int, ...]], marked: list[Marked], articles: set[int]) -> list[Block]:
+    """The blocks outside ``marked`` elements; ``marks`` lists those around each block.
+
+    The words may also describe the layout of a wrapper ("content-sidebar-wrap"). An element therefore stays if it
+    holds an article or main element (is in ``articles``) or most of the page's running text. Comments do not count
+    as such text, unless nothing stands before them.
+    """
+    if not marked:
+        return blocks
+    running = [block.running for block in blocks]
+    so_far = list(accumulate(running, initial=0.0))
+    comments = {k for k, element in enumerate(marked) if k not in articles and element.words <= COMMENT_WORDS
+                and so_far[element.before] >= PARAGRAPH}
+    inside, total = [0.0] * len(marked), 0.0
+    for size, around in zip(running, marks):
+        if comments.isdisjoint(around):
+            total += size
+            for k in around:
+                inside[k] += size
+    gone = comments | {k for k in range(len(marked)) if k not in articles and 2 * inside[k] <= total}
+    return [block for block, around in zip(blocks, marks) if gone.isdisjoint(around)]
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -51,18 +96,20 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *(re.sub(r"\d+", "#", name) for name in names)])
 
 
-def page_blocks(html: str) -> list[tuple[str, str, int]]:
-    """Text blocks of a page in order, boilerplate left out: container path, text, characters inside links."""
+def page_blocks(html: str) -> list[Block]:
+    """Text blocks of a page in order, boilerplate left out."""
     blocks, parts, linked = [], [], 0
-    # Open elements that matter: tag, path below them, whether their text counts.
-    stack: list[tuple[str, str, bool]] = [("", "", True)]
+    marks, marked, articles = [], [], set()
+    # Open elements that matter: tag, path below them, whether their text counts, marked elements around them.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", True, ())]
     place, links = 0, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((stack[-1][1], text, linked))
+            blocks.append(Block(stack[-1][1], text, linked))
+            marks.append(stack[-1][3])
         parts.clear()
         linked = 0
 
@@ -86,15 +133,17 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                 close_block()
             if tag == "a":
                 links = max(links - 1, 0)
-            elif any(tag == opened for opened, _, _ in stack[1:]):
+            elif any(tag == opened for opened, *_ in stack[1:]):
                 while stack.pop()[0] != tag:
                     pass
         elif tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, place)
             place = end.end() if end else len(html)
         else:
-            outside = _outside(tag, attributes)
-            if tag in BLOCKS or outside:
+            outside = tag in OUTSIDE_TAGS
+            # Classes of the outermost elements always describe the layout ("has-sidebar").
+            words = _words(attributes) if attributes and not outside and tag not in ("html", "body", "main") else None
+            if tag in BLOCKS or outside or words:
                 close_block()
                 while stack[-1][0] in ("p", "li") and (tag != "ul" and tag != "ol"):
                     stack.pop()
@@ -106,21 +155,26 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                 parts.append(" ")
             if attributes.endswith("/") or tag in ("br", "hr", "img", "input", "meta", "link"):
                 pass
-            elif outside or tag in CONTAINERS:
-                path = f"{stack[-1][1]}/{_step(tag, attributes)}" if tag in CONTAINERS else stack[-1][1]
-                stack.append((tag, path, stack[-1][2] and not outside))
+            elif outside or words or tag in CONTAINERS:
+                _, path, counts, around = stack[-1]
+                if tag in ("article", "main") and not words and counts:
+                    articles.update(around)
+                if words:
+                    marked.append(Marked(words, len(blocks)))
+                    around = (*around, len(marked) - 1)
+                path = f"{path}/{_step(tag, attributes)}" if tag in CONTAINERS else path
+                stack.append((tag, path, counts and not outside, around))
         found = _MARKUP.search(html, place)
     take(len(html))
     close_block()
-    return blocks
+    return _without_surroundings(blocks, marks, marked, articles)
 
 
-def best_path(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
+def best_path(blocks: list[Block]) -> tuple[str, float]:
     """The deepest container path that holds most of the running text, and how much it holds."""
     scores: dict[str, float] = {}
-    for path, text, linked in blocks:
-        score = max(len(text) - 3.0 * linked, 0.0)
-        steps = path.split("/")
+    for block in blocks:
+        score, steps = block.running, block.path.split("/")
         for depth in range(1, len(steps) + 1):
             part = "/".join(steps[:depth])
             scores[part] = scores.get(part, 0.0) + score

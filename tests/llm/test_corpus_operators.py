@@ -217,6 +217,15 @@ def test_layout_classes_do_not_hide_a_page():
     assert [text for _, text, _ in html_extraction.page_blocks(page)] == ["Kept."]
 
 
+def test_wrappers_named_after_a_sidebar_keep_their_article():
+    text = sentence(50)
+    texts = lambda page: [block.text for block in html_extraction.page_blocks(page)]
+    side, talk = "<div class='sidebar'><p>Gone.</p></div>", f"<div id='comments'><article class='comment'><p>{sentence(51, 300)}</p></article></div>"
+    assert texts(f"<body><div class='content-sidebar-wrap'><main><p>Short.</p></main>{side}</div><p>{text}</p>") == ["Short.", text]
+    assert texts(f"<body><div id='page' class='has-sidebar'><div><p>{text}</p></div>{side}{talk}</div>") == [text]
+    assert texts(f"<body><article class='post category-social comments-open'><p>{text}</p></article>{talk}") == [text]
+
+
 def test_language_accuracy_on_held_out_documents(spark, samples):
     docs, _ = samples
     held = language_id.in_fold(F.col("doc_id"), 4, 2)
