@@ -1,8 +1,8 @@
 """Main text of web pages by consensus: pages of a host vote on the container path that holds the article.
 
-Every page scores its containers (how much of the page's running text stands in them) and names the path of the
-best one: tags and classes from the body down, with numbers generalised. Votes are summed per host in Spark, and
-every page is then read again at the path its host agreed on. A page without that path uses its own best one.
+Every page names the path of the smallest container that holds all of its article: tags and classes from the body
+down, with numbers generalised. Votes are summed per host in Spark, and every page is then read again at the path
+its host agreed on. A page whose own container lies elsewhere, or is wider, uses its own.
 """
 
 from __future__ import annotations
@@ -35,18 +35,23 @@ OUTSIDE_WORDS = frozenset(
     "consent notice popup modal newsletter subscribe login comment comments replies disqus search pagination pager".split())
 #: Words of readers' contributions, which may well be longer than the article.
 COMMENT_WORDS = frozenset("comment comments replies disqus".split())
+HEADINGS = frozenset("h1 h2 h3".split())
 #: So many characters of running text before the comments are an article.
 PARAGRAPH = 100
-#: A nested container is preferred while it holds at least this share of the running text.
-ENOUGH = 0.8
+#: A container of less running text (a slogan, a date) is part of the article only if it stands within it.
+LEAST_TEXT = 80
+#: Short blocks of these words are no part of an article wherever they stand.
+_NOTICE = re.compile(r"©|\(c\) ?\d{4}|\bcopyright\b|\ball rights reserved\b|\bcookies?\b|\bprivacy policy\b", re.I)
+NOTICE_CHARS = 300
 
 
 class Block(NamedTuple):
-    """A text block: its container path, its text, how many of its characters stand in links."""
+    """A text block: its container path, its text, how many of its characters stand in links, whether it is a heading."""
 
     path: str
     text: str
     linked: int
+    heading: bool = False
 
     @property
     def running(self) -> float:
@@ -104,14 +109,16 @@ def page_blocks(html: str) -> list[Block]:
     stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", True, ())]
     place, links = 0, 0
 
+    heading = False
+
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, heading
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(stack[-1][1], text, linked))
+            blocks.append(Block(stack[-1][1], text, linked, heading))
             marks.append(stack[-1][3])
         parts.clear()
-        linked = 0
+        linked, heading = 0, False
 
     def take(upto: int) -> None:
         nonlocal linked
@@ -145,6 +152,7 @@ def page_blocks(html: str) -> list[Block]:
             words = _words(attributes) if attributes and not outside and tag not in ("html", "body", "main") else None
             if tag in BLOCKS or outside or words:
                 close_block()
+                heading = tag in HEADINGS
                 while stack[-1][0] in ("p", "li") and (tag != "ul" and tag != "ol"):
                     stack.pop()
             if tag == "body":
@@ -171,18 +179,25 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def best_path(blocks: list[Block]) -> tuple[str, float]:
-    """The deepest container path that holds most of the running text, and how much it holds."""
-    scores: dict[str, float] = {}
+    """The path of the smallest container that holds the whole article, and how much running text it holds.
+
+    The article is every container with enough running text of its own, and the last heading before the first of
+    them. An article or main element around all that is taken whole.
+    """
+    amounts: dict[str, float] = {}
     for block in blocks:
-        score, steps = block.running, block.path.split("/")
-        for depth in range(1, len(steps) + 1):
-            part = "/".join(steps[:depth])
-            scores[part] = scores.get(part, 0.0) + score
-    if not scores:
+        if len(block.text) > NOTICE_CHARS or not _NOTICE.search(block.text):
+            amounts[block.path] = amounts.get(block.path, 0.0) + block.running
+    parts = {path for path, amount in amounts.items() if amount >= LEAST_TEXT} or {path for path, amount in amounts.items() if amount}
+    if not parts:
         return "", 0.0
-    most = max(scores.values())
-    path = max((p for p, s in scores.items() if s >= ENOUGH * most), key=lambda p: (p.count("/"), scores[p], p))
-    return path, scores[path]
+    begin = next(k for k, block in enumerate(blocks) if block.path in parts and block.running)
+    title = next((block.path for block in reversed(blocks[:begin + 1]) if block.heading), None)
+    steps = [path.split("/") for path in (parts if title is None else parts | {title})]
+    shared = next((k for k, level in enumerate(zip(*steps)) if len(set(level)) > 1), min(map(len, steps)))
+    whole = [k for k in range(shared) if steps[0][k].split(".")[0] in ("article", "main")]
+    path = "/".join(steps[0][:whole[-1] + 1 if whole else shared])
+    return path, sum(block.running for block in blocks if _inside(block.path, path))
 
 
 def _inside(path: str, container: str) -> bool:
@@ -215,9 +230,10 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
             texts, paths = [], []
             for html, path in zip(batch["html"], batch["agreed"].to_pylist()):
                 blocks = page_blocks(html.as_py() or "")
-                if path is None or not any(_inside(b[0], path) for b in blocks):
-                    path = best_path(blocks)[0]
-                texts.append("\n\n".join(text for place, text, _ in blocks if _inside(place, path)))
+                own = best_path(blocks)[0]
+                if path is None or not _inside(own, path):
+                    path = own
+                texts.append("\n\n".join(block.text for block in blocks if _inside(block.path, path)))
                 paths.append(path)
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string()), pa.array(paths, pa.string())],
                                              ["id", "url", "text", "path"])

@@ -214,7 +214,7 @@ def test_articles_without_surroundings(spark):
 
 def test_layout_classes_do_not_hide_a_page():
     page = '<html class="no-ads"><body class="has-sidebar"><main class="with-menu"><p>Kept.</p></main><div class="sidebar">Gone.</div></body>'
-    assert [text for _, text, _ in html_extraction.page_blocks(page)] == ["Kept."]
+    assert [block.text for block in html_extraction.page_blocks(page)] == ["Kept."]
 
 
 def test_wrappers_named_after_a_sidebar_keep_their_article():
@@ -226,6 +226,20 @@ def test_wrappers_named_after_a_sidebar_keep_their_article():
     assert texts(f"<body><article class='post category-social comments-open'><p>{text}</p></article>{talk}") == [text]
 
 
+def test_articles_keep_title_lead_and_every_part(spark):
+    long, other = sentence(60, 200), sentence(61, 200)
+    top, end = "<div id='top'><h1>Site name</h1></div>", "<div class='end'><p>© 2020 Site name. All rights reserved.</p></div>"
+    post = "<div class='post'><div class='title'><h2>Title</h2></div><p>Lead</p><div class='body'><p>{}</p></div></div>"
+    second = "<div class='body'><p>Short.</p></div><div class='story'><h2>Other</h2><p>{}</p></div>"
+    pages = [f"<article><h1>Title</h1><p>Lead</p><div class='body'><p>{long}</p></div></article>", top + post.format(long) + end,
+             *[f"<div class='body'><p>{long}</p></div>"] * 3, second.format(other)]
+    rows = [(k, f"http://{'abcccc'[k]}.example/", f"<body>{page}</body>") for k, page in enumerate(pages)]
+    found = html_extraction.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert texts[0] == texts[1] == f"Title\n\nLead\n\n{long}"
+    assert texts[2] == long and texts[5] == f"Other\n\n{other}"
+
+
 def test_language_accuracy_on_held_out_documents(spark, samples):
     docs, _ = samples
     held = language_id.in_fold(F.col("doc_id"), 4, 2)
