@@ -1,9 +1,10 @@
 """Remove passages that an earlier document already holds: digests of normalised runs of units, grouped globally.
 
-Units are lines, cut further at sentence ends because passages are often joined into longer lines, and at about
-one word in 32, chosen by the word itself, so that text without punctuation is cut alike wherever it stands. A
-single unit may be a common phrase; what is compared is the shortest run of whole units, from each unit on and up
-to each unit, that has at least ``least_words`` words.
+Units are lines, cut further at sentence ends because passages are often joined into longer lines. Where ``WINDOW``
+words in a row hold no sentence end, the one with the smallest key ends a unit, so that text without punctuation is
+cut alike wherever it stands, and any passage of 49 words or more is seen. A single unit may be a common phrase; what
+is compared is the shortest run of whole units, from each unit on and up to each unit, of at least ``least_words``
+words. In scripts written without spaces every character is cut as a word, and counts as a part of one.
 """
 
 from __future__ import annotations
@@ -16,28 +17,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm import textscan
-from stationlab.operators.common import checkpointed
+from stationlab.operators.common import broadcast_if_small, checkpointed
 
+WINDOW = 8
 _ENDS = np.isin(np.arange(256), list(b".!?"))
+_WIDE_ENDS = [int.from_bytes(c.encode(), "big") for c in "。！？"]
+#: What a word, a Chinese or Japanese character, and a Thai, Lao, Khmer or Burmese one count.
+WORD, IDEOGRAPH, LETTER = 8, 4, 2
+
+
+def _words(texts: textscan.Texts) -> tuple[textscan.Words, np.ndarray, np.ndarray]:
+    """Words and characters of scripts without spaces: what each counts, and whether it ends a sentence."""
+    data, following = texts.data, np.append(texts.data[1:], np.uint8(0))
+    between = lambda low, high: (following >= low) & (following <= high)
+    count = np.full(len(data), WORD, np.int64)
+    if len(data) and data.max() >= 0xE0:
+        count[((data == 0xE0) & between(0xB8, 0xBB)) | ((data == 0xE1) & (between(0x80, 0x82) | between(0x9E, 0x9F)))] = LETTER
+        count[((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xEF) & (between(0xA4, 0xAB) | between(0xBC, 0xBE)))
+              | ((data == 0xF0) & between(0xA0, 0xB3))] = IDEOGRAPH
+    at = np.flatnonzero(count < WORD)
+    start, end = textscan.spans(texts, textscan.SPACED_WORD[data], np.concatenate((at, at + np.where(data[at] == 0xF0, 4, 3))))
+    found = textscan.Words(start, end, textscan.range_keys(texts, start, end, fold_case=True), np.searchsorted(start, texts.starts))
+    closing = _ENDS[data[end - 1]]
+    wide = np.flatnonzero((count[start] == IDEOGRAPH) & (end - start == 3))
+    code = data[start[wide, None] + np.arange(3)].astype(np.int64) @ np.array([1 << 16, 1 << 8, 1])
+    closing[wide] = np.isin(code, _WIDE_ENDS)
+    return found, count[start], closing
+
+
+def _least_of_window(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each key is the smallest in some run of ``WINDOW`` keys of one text."""
+    if len(keys) < WINDOW:
+        return np.zeros(len(keys), bool)
+    least = np.lib.stride_tricks.sliding_window_view(keys, WINDOW).min(1)
+    least[text[:len(least)] != text[WINDOW - 1:]] = 0
+    around = np.pad(least, WINDOW - 1)
+    return np.lib.stride_tricks.sliding_window_view(around, WINDOW).max(1) == keys
 
 
 def _unit_runs(texts: textscan.Texts, least_words: int) -> tuple[np.ndarray, ...]:
     """Runs of units: digest, text, first word and the word after the last; and the chunk's words."""
-    found = textscan.words(texts, textscan.SPACED_WORD, fold_case=True)
+    found, count, closing = _words(texts)
     n = len(found.key)
     if not n:
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none, none, found
     breaks = np.concatenate(([0], np.cumsum(texts.data == 0x0A)))[found.start]
-    last = np.append(breaks[1:] != breaks[:-1], True) | _ENDS[texts.data[found.end - 1]] | (found.key & np.uint64(31) == 0)
+    last = np.append(breaks[1:] != breaks[:-1], True) | closing
+    last |= _least_of_window(np.where(closing, np.uint64(0), found.key), np.repeat(np.arange(len(texts)), found.per_text))
     last[found.first[1:][found.per_text > 0] - 1] = True
     ends = np.flatnonzero(last) + 1
     starts = np.concatenate(([0], ends[:-1]))
     text = np.searchsorted(found.first, starts, "right") - 1
     low, high = found.first[text], found.first[text + 1]
-    onward = np.minimum(np.searchsorted(ends, starts + least_words), len(ends) - 1)
-    back = np.searchsorted(starts, ends - least_words, "right") - 1
-    onward_ok = (ends[onward] <= high) & (ends[onward] - starts >= least_words)
+    so_far, least = np.concatenate(([0], np.cumsum(count))), WORD * least_words
+    onward = np.minimum(np.searchsorted(so_far[ends], so_far[starts] + least), len(ends) - 1)
+    back = np.searchsorted(so_far[starts], so_far[ends] - least, "right") - 1
+    onward_ok = (ends[onward] <= high) & (so_far[ends[onward]] - so_far[starts] >= least)
     back_ok = (back >= 0) & (starts[np.maximum(back, 0)] >= low)
     begin = np.concatenate((starts[onward_ok], starts[back[back_ok]]))
     end = np.concatenate((ends[onward][onward_ok], ends[back_ok]))
@@ -52,7 +88,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc
 
     Words compare with A-Z read as a-z and white space ignored. A run of units stays in the document of the
     smallest id that holds it, and there in its first place; everywhere else its range is listed. Ranges of a
-    document are sorted and do not overlap.
+    document are sorted and do not overlap. Two Chinese or Japanese characters count as a word, and four Thai, Lao,
+    Khmer or Burmese ones.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
@@ -74,7 +111,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc
     runs = texts.mapInArrow(scan, "digest long, id long, start int, end int, again boolean")
     shared = (runs.groupBy("digest").agg(F.min("id").alias("keeper"), F.max("id").alias("last"), F.max("again").alias("twice"))
               .where("keeper < last or twice").select("digest", "keeper"))
-    copies = runs.join(shared, "digest").where("id <> keeper or again").select("id", F.struct("start", "end").alias("range"))
+    copies = runs.join(broadcast_if_small(checkpointed(shared)), "digest").where("id <> keeper or again").select("id", F.struct("start", "end").alias("range"))
     nothing = F.array().cast("array<struct<start:int,end:int>>")
     merged = F.aggregate(F.array_sort(F.collect_set("range")), nothing, lambda acc, r: F.when(
         (F.size(acc) > 0) & (r.start <= F.element_at(acc, -1).end + 1),

@@ -204,6 +204,21 @@ def test_repeated_passages_leave_their_ranges(spark):
     assert texts[2][gone.start: gone.end] == passage and found[2].text == "Something else here. "
 
 
+def test_passages_without_punctuation_or_spaces_are_found(spark):
+    def characters(seed: int, first: int, kinds: int, size: int) -> str:
+        return "".join(chr(first + int(c)) for c in np.random.default_rng(seed).integers(0, kinds, size))
+
+    texts = {}
+    for k in range(40):
+        for copy in range(2):
+            texts[2 * k + copy] = f"{sentence(1000 + 2 * k + copy, 30)} {sentence(2000 + k, 51)} {sentence(3000 + 2 * k + copy, 30)}"
+    for k, (first, kinds, size) in enumerate([(0x4E00, 5000, 80), (0x3041, 80, 80), (0x0E01, 46, 120)]):
+        for copy in range(2):
+            texts[100 + 2 * k + copy] = characters(2 * k + copy, first, kinds, 50) + characters(90 + k, first, kinds, size) + characters(50 + 2 * k + copy, first, kinds, 50)
+    found = {r.doc_id: r.removed for r in passage_dedup.dedup_passages(table(spark, texts)).collect()}
+    assert {i for i, removed in found.items() if removed} == {i for i in texts if i % 2}
+
+
 def test_articles_without_surroundings(spark):
     page = ("<html><head><title>no</title></head><body><nav><a href=/>Menu</a></nav><div class='post p12'><h1>Head &amp; tail</h1>"
             "<p>One<br>two <b>three</b></p><p class=notice>no</p><p>{}</p></div><div class='comments'><p>no</p></div></body>")
