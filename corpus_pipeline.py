@@ -21,9 +21,9 @@ from stationlab.operators.common import broadcast_if_small, checkpointed
 from stationlab.session import shared_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is listed; rows with a null id stay."""
-    return docs.join(broadcast_if_small(checkpointed(rejected.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ``key`` is listed; rows with a null key stay."""
+    return docs.join(broadcast_if_small(checkpointed(rejected.select(key).distinct())), key, "left_anti").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +43,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a ten-word passage of a benchmark item."""
-    return _without(docs, contamination(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated"))
+    """Drop documents that hold a ten-word passage of a benchmark item; those without an id are told by their text."""
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    found = contamination(keyed, read_table(spark, tables_dir, "benchmark"), id_col="_key").where("contaminated")
+    return _without(keyed, found, "_key").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stationlab.llm import html_extraction, language_id, line_dedup, near_duplicates, packing, passage_dedup, token_files
 from stationlab.llm.components import components
 from stationlab.llm.decontamination import contamination
@@ -122,6 +123,14 @@ def test_contamination_in_several_passes(samples, monkeypatch):
     assert rows() == whole
 
 
+def test_benchmark_passages_go_without_an_id_too(spark, tmp_path):
+    item = sentence(70, 12)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, f"So {item}"), (None, "Clean."), (None, None), (4, item), (5, "Clean.")], "doc_id long, text string")
+    found = corpus_pipeline.unseen_documents(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, found)) == sorted(map(str, docs.where("text is null or text = 'Clean.'").collect()))
+
+
 @needs_tokenizer
 def test_packing_places_every_token_once(odd_texts):
     from tokenizers import Tokenizer
