@@ -276,6 +276,16 @@ def test_language_accuracy_on_held_out_documents(spark, samples):
     assert language_id.identify_languages(docs.limit(3), nothing).where("lang_pred = 'und'").count() == 3
 
 
+def test_languages_in_parts_equal_whole_models(samples):
+    docs = samples[0].limit(300)
+    rare = docs.where("doc_id % 7 = 0").limit(1).select("doc_id", F.lit("rare").alias("lang"), F.lit("zqx xqz qqz zzx " * 20).alias("text"))
+    docs = docs.select("doc_id", "lang", "text").union(rare.withColumn("doc_id", F.lit(None).cast("long"))).cache()
+    rows = lambda models: {(r.doc_id, r.lang_pred, round(r.score, 6), r.rejected) for r in language_id.identify_languages(docs, models).collect()}
+    whole, parts = language_id.train_languages(docs), language_id.train_languages(docs, max_runs=5_000)
+    assert parts.parts > 2 and "rare" in parts.names and rows(parts) == rows(whole)
+    assert (None, "rare") in {row[:2] for row in rows(parts)}
+
+
 def test_character_model_sums_to_one():
     text = "abracadabra abba cab bad dab"
     codes = [ord(c) for c in "   " + text]
