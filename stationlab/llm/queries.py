@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables: each job takes (spark, tables_dir) and returns a DataFrame.
 
-Jobs that tokenise read the tokenizer file ``word_bpe_49k.json`` from the folder that the environment variable
-``TOKENIZER_DIR`` names.
+Jobs that tokenise read ``word_bpe_49k.json``, and the token counts ``byte_bpe_50k.json``, from the folder that the
+environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -19,14 +19,17 @@ from stationlab.llm.near_duplicates import near_duplicates
 from stationlab.llm.outliers import text_outliers
 from stationlab.llm.packing import pack_documents
 from stationlab.llm.passage_dedup import dedup_passages
+from stationlab.llm.periodic_runs import periodic_runs, strongest_run
 from stationlab.llm.quality_ranking import score_documents, train_ranking
+from stationlab.llm.token_counts import token_counts
 from stationlab.llm.token_files import read_token_files, write_token_files
+from stationlab.llm.whitening import fit_whitening, usable_vectors, whiten
 from stationlab.session import output_dir
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file that the jobs use."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file that the jobs use."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -90,3 +93,44 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds, and the removed character ranges."""
     return dedup_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than a context of ``limit``."""
+    counts = token_counts(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding, one row each.
+
+    Entries are read in steps of 1/64, as whole numbers (``floor(64 * c) + 1000000``), so that ``deviation``, the sum
+    of ``(n * x - sum of x) ** 2`` over all dimensions, is exact; it is null where it exceeds a long. Embeddings that are
+    null or hold null, NaN or infinite entries have no rows.
+    """
+    sound = usable_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+    steps = sound.select("vec_id", F.transform("vector", lambda c: F.floor(64 * c) + 1_000_000).alias("steps"))
+    vectors = usable_vectors(steps, "steps")
+    model = fit_whitening(vectors)
+    explained = [] if model is None else (model.eigenvalues / model.total).tolist()
+    if not explained:
+        return spark.createDataFrame([], f"vec_id {dict(steps.dtypes)['vec_id']}, component int, n long, deviation long, "
+                                         "whitened double, explained double, identity_error double")
+    offsets = F.zip_with(F.col("vector").cast("array<long>"), F.lit([int(s) for s in model.sums]).cast("array<long>"),
+                         lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count).cast("long"), x), s))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    rows = whiten(vectors, model, "vec_id").select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(F.lit(explained), F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the one with most periods, and digests of all runs and of the rest.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for every run; ``collapsed_sha256`` the text without repetitions.
+    """
+    found = periodic_runs(docs).withColumn("best", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
