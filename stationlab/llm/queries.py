@@ -119,7 +119,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     offsets = F.zip_with(F.col("vector").cast("array<long>"), F.lit([int(s) for s in model.sums]).cast("array<long>"),
                          lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count).cast("long"), x), s))
     deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
-    rows = whiten(vectors, model, "vec_id").select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    rows = whiten(vectors, model, "vec_id").withColumn("deviation", deviation)  # once a vector, before it becomes many rows
+    rows = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
                        "whitened", F.get(F.lit(explained), F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
 
