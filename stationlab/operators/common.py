@@ -33,9 +33,13 @@ def broadcast_if_small(small: DataFrame) -> DataFrame:
 
     ``small`` should already be materialized (see :func:`checkpointed`) so the count is cheap.
     """
+    return F.broadcast(small) if fits_broadcast(small) else small
+
+
+def fits_broadcast(small: DataFrame) -> bool:
+    """Whether ``small`` has few enough rows to be shipped to every executor."""
     limit = broadcast_max_rows(small)
-    n = small.limit(limit + 1).count()
-    return F.broadcast(small) if n <= limit else small
+    return small.limit(limit + 1).count() <= limit
 
 
 def registry_bound(stations: DataFrame) -> int:

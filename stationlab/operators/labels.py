@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.operators.common import broadcast_if_bounded, registry_bound
+from stationlab.operators.common import broadcast_if_bounded, checkpointed, fits_broadcast, registry_bound
 from stationlab.schema import SOURCE_FILE, STATION, UNKNOWN_STATION
 
+#: So many codes are tested one by one in every row; a test takes some ten nanoseconds.
+FEW_CODES = 100
+
 
 def code_matches(files: DataFrame, stations: DataFrame, station_bound: int | None = None) -> DataFrame:
     """(``source_file``, ``station_code``, ``match_order``) for every occurrence of a registered code in a name."""
@@ -72,7 +75,23 @@ def station_of(name: Column, codes: list[str]) -> Column:
     return F.coalesce(first, F.lit(UNKNOWN_STATION))
 
 
+def first_contained(name: Column, codes: list[str]) -> Column:
+    """As :func:`station_of`, trying one code after the other: much faster for few codes."""
+    return F.coalesce(*(F.when(F.contains(name, F.lit(c)), F.lit(c)) for c in codes), F.lit(UNKNOWN_STATION))
+
+
 def label_readings(readings: DataFrame, stations: DataFrame, station_bound: int | None = None) -> DataFrame:
-    """Add ``station`` to every readings row, without a join: the registry's codes go into the expression."""
+    """Add ``station`` to every readings row; readings are never shuffled for it.
+
+    Up to ``FEW_CODES`` registered codes go into the scan as a chain of tests. With more, every distinct file is labelled
+    once and the list of files is broadcast; if it is too long for that, each row's name is searched for codes.
+    """
     codes = [r.station_code for r in stations.where(F.length("station_code") > 0).orderBy("match_order").select("station_code").collect()]
-    return readings.select(station_of(F.col(SOURCE_FILE), codes).alias(STATION), *readings.columns)
+    if len(codes) <= FEW_CODES:
+        return readings.select(first_contained(F.col(SOURCE_FILE), codes).alias(STATION), *readings.columns)
+    labels = checkpointed(readings.select(SOURCE_FILE).distinct()
+                          .select(F.col(SOURCE_FILE).alias("labelled_file"), station_of(F.col(SOURCE_FILE), codes).alias(STATION)))
+    if not fits_broadcast(labels):
+        return readings.select(station_of(F.col(SOURCE_FILE), codes).alias(STATION), *readings.columns)
+    joined = readings.join(F.broadcast(labels), F.col(SOURCE_FILE).eqNullSafe(F.col("labelled_file")))
+    return joined.select(STATION, *readings.columns)

@@ -91,6 +91,12 @@ def rank_percentiles(df: DataFrame, value: str, specs: Mapping[str, tuple[float,
     floor((n-1)q + 0.5) + 1. A group without values gets NULL. ``spread`` as in :func:`running_counts`.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("value_count"))
+    return count_percentiles(counts, value, specs, keys, group_bound, spread)
+
+
+def count_percentiles(counts: DataFrame, value: str, specs: Mapping[str, tuple[float, str]],
+                      keys: tuple[str, ...] = (STATION,), group_bound: int | None = None, spread: bool = True) -> DataFrame:
+    """As :func:`rank_percentiles`, from a table of (``*keys``, ``value``, ``value_count``)."""
     ranked = running_counts(counts, value, keys, group_bound, spread)
     aggs, finals = [], []
     for name, (q, method) in specs.items():
@@ -170,3 +176,47 @@ def station_quantiles_approx(labelled: DataFrame, accuracy: int = 10_000) -> Dat
         F.percentile_approx("WSpeed_Avg", 0.99, accuracy).alias("wind_p99"),
         F.percentile_approx("WSpeed_Max", 0.98, accuracy).alias("gust_p98"),
     )
+
+
+#: Measures whose cleaning rules depend on the station's whole history.
+PROFILED = ("Temp_Avg", "WSpeed_Avg", "WSpeed_Max", "Press_Avg")
+
+
+def value_counts(labelled: DataFrame) -> DataFrame:
+    """How often each value of the :data:`PROFILED` measures occurs at a station: (station, measure, value, value_count).
+
+    Counts of parts of the history add up to those of the whole, and :func:`profile_of_counts` needs nothing else. With
+    sensors of fixed precision a station has some thousand values, however long it measures.
+    """
+    long = labelled.select(STATION, *PROFILED).unpivot([STATION], list(PROFILED), "measure", "value")
+    return long.where(F.col("value").isNotNull()).groupBy(STATION, "measure", "value").agg(F.count("*").alias("value_count"))
+
+
+def merged_counts(*parts: DataFrame) -> DataFrame:
+    """Value counts of the parts of a history, added up."""
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy(STATION, "measure", "value").agg(F.sum("value_count").alias("value_count"))
+
+
+def profile_of_counts(counts: DataFrame, station_bound: int) -> DataFrame:
+    """What the cleaning rules need of :func:`station_profile`, from :func:`value_counts`.
+
+    Deviations are summed around the mean; a measure of one value throughout has a deviation of exactly zero.
+    """
+    keys = [STATION, "measure"]
+    weighted = F.col("value_count") * F.col("value")
+    means = counts.groupBy(*keys).agg(F.sum("value_count").alias("n"), (F.sum(weighted) / F.sum("value_count")).alias("mean"),
+                                      (F.min("value") == F.max("value")).alias("constant"))
+    squares = F.sum(F.col("value_count") * F.pow(F.col("value") - F.col("mean"), 2))
+    spread = F.when(F.first("constant"), 0.0).otherwise(F.sqrt(squares / (F.first("n") - 1)))
+    moments = (counts.join(broadcast_if_bounded(means, len(PROFILED) * station_bound), keys)
+               .groupBy(*keys).agg(F.first("mean").alias("mean"), F.when(F.first("n") > 1, spread).alias("sd")))
+    pick = lambda measure, column: F.max(F.when(F.col("measure") == measure, F.col(column)))
+    profile = moments.groupBy(STATION).agg(*(
+        pick(measure, column).alias(f"{stat}_{column}")
+        for measure, stat in (("Temp_Avg", "temp"), ("WSpeed_Avg", "wind"), ("Press_Avg", "press")) for column in ("mean", "sd")))
+    gusts = counts.where("measure = 'WSpeed_Max'").select(STATION, "value", "value_count")
+    caps = count_percentiles(gusts, "value", {"gust_p98_nearest": (0.98, "nearest")}, group_bound=station_bound)
+    return profile.join(caps, STATION, "left")

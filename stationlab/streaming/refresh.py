@@ -1,11 +1,12 @@
 """Tables kept current as station files land, late files included: the daily table and the board of latest values.
 
-Station statistics span a station's whole history, so a new file can change any earlier day of its station:
-an append-only windowed aggregate cannot equal the batch job. Each micro-batch therefore appends its rows to
-the raw table, then derives the rows of the stations it touched anew from their full history and overwrites
-exactly those stations' partitions of the stored table. When codes were registered, dropped or reordered since the
-last batch, earlier files may belong to other stations, and the whole table is derived anew. After every batch the
-stored table equals the batch job over everything received; replaying a batch rewrites the same rows.
+Cleaning depends on statistics of a station's whole history, so a new file can change any earlier day of its station: an
+append-only windowed aggregate cannot equal the batch job. The statistics themselves are kept as value counts that a
+batch only adds to. Each micro-batch appends its rows to the raw table, brings the counts of the stations it touched up
+to date, cleans those stations' rows and overwrites exactly their partitions of the stored table. When codes were
+registered, dropped or reordered since the last batch, earlier files may belong to other stations, and everything is
+derived anew. After every batch the stored table equals the batch job over everything received; replaying a batch
+rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -20,50 +21,51 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlab.operators.common import registry_bound
 from stationlab.operators.deliveries import latest_values
 from stationlab.operators.labels import label_readings
-from stationlab.operators.profile import station_profile
+from stationlab.operators.profile import profile_of_counts
 from stationlab.operators.quality import clean_observations
 from stationlab.operators.rollup import daily_rollup
 from stationlab.plans.io import read_stored, write_table
 from stationlab.schema import DAILY_SCHEMA, STATION
+from stationlab.streaming import statistics
 from stationlab.streaming.files import station_file_stream
 from stationlab.streaming.ingest import append_batch, read_raw
 
 LATEST_SCHEMA = T.StructType([T.StructField(STATION, T.StringType()), T.StructField("measure", T.StringType()),
                               T.StructField("last_time", T.TimestampNTZType()), T.StructField("value", T.DoubleType())])
-REGISTRY_SCHEMA = T.StructType([T.StructField("station_code", T.StringType()), T.StructField("match_order", T.LongType())])
+REGISTRY_SCHEMA = T.StructType([T.StructField("station_code", T.StringType()), T.StructField("match_order", T.LongType()),
+                                T.StructField("batch_id", T.LongType())])
 
-#: From the complete raw history of some stations and a bound on their number to their rows of the stored table.
-Derive = Callable[[DataFrame, int], DataFrame]
+#: From the cleaned history of some stations to their rows of the stored table.
+Derive = Callable[[DataFrame], DataFrame]
 
-
-def _clean(history: DataFrame, station_bound: int) -> DataFrame:
-    return clean_observations(history, station_profile(history, station_bound), station_bound)
-
-
-def daily_of(history: DataFrame, station_bound: int) -> DataFrame:
-    """The daily table of the stations in ``history``."""
-    return daily_rollup(_clean(history, station_bound))
-
-
-def latest_of(history: DataFrame, station_bound: int) -> DataFrame:
-    """The newest valid value of each measure at the stations in ``history``."""
-    return latest_values(_clean(history, station_bound))
+#: The daily table, and the newest valid value of each measure.
+daily_of: Derive = daily_rollup
+latest_of: Derive = latest_values
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path: str, table_path: str, derive: Derive) -> None:
     spark, bound = batch.sparkSession, registry_bound(stations)
     append_batch(batch, batch_id, raw_path)
     history = read_raw(spark, raw_path, stations)
-    registry_path = f"{table_path}-registry"
-    registry = stations.select(REGISTRY_SCHEMA.fieldNames())
-    if set(registry.collect()) != set(read_stored(spark, registry_path, REGISTRY_SCHEMA).collect()):
-        write_table(derive(history, bound), table_path, [STATION], cluster=True)
-        write_table(registry, registry_path)
+    registry_path, counts_path = f"{table_path}-registry", f"{table_path}-counts"
+
+    def rows_of(some: DataFrame, counts: DataFrame) -> DataFrame:
+        return derive(clean_observations(some, profile_of_counts(counts, bound), bound))
+
+    # The registry is stored with the batch that last derived everything (also in a row without a code), because a
+    # replay of that batch must do so again.
+    known = {tuple(r) for r in read_stored(spark, registry_path, REGISTRY_SCHEMA).collect()}
+    codes = {(r.station_code, r.match_order) for r in stations.select("station_code", "match_order").collect()} | {(None, None)}
+    if codes != {(code, order) for code, order, _ in known} or batch_id in {number for *_, number in known}:
+        write_table(rows_of(history, statistics.rebuild(history, batch_id, counts_path)), table_path, [STATION], cluster=True)
+        write_table(spark.createDataFrame([(*code, batch_id) for code in codes], REGISTRY_SCHEMA), registry_path)
         return
     # Stations touched by the batch: at most one per registered code plus the unknown label.
-    touched = [r[0] for r in label_readings(batch, stations).select(STATION).distinct().collect()]
+    labelled = label_readings(batch, stations)
+    touched = [r[0] for r in labelled.select(STATION).distinct().collect()]
     if touched:
-        rows = derive(history.where(F.col(STATION).isin(touched)), bound)
+        counts = statistics.add_batch(labelled, batch_id, counts_path, touched)
+        rows = rows_of(history.where(F.col(STATION).isin(touched)), counts)
         (rows.repartition(STATION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(STATION).parquet(table_path))
 
