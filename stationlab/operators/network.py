@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.operators.common import measures_long
+from stationlab.operators.common import broadcast_if_bounded, measures_long, registry_bound
 from stationlab.schema import DATE, MEASURES, SOURCE_FILE, STATION, TIME
 
 
+def station_hours(labelled: DataFrame) -> DataFrame:
+    """The distinct clock hours in which each station delivered a reading."""
+    hour = F.make_timestamp_ntz(F.year(TIME), F.month(TIME), F.day(TIME), F.hour(TIME), F.lit(0), F.lit(0))
+    return labelled.select(STATION, hour.alias("hour")).distinct()
+
+
 def station_outages(labelled: DataFrame) -> DataFrame:
     """Stretches of whole clock hours without any reading, between a station's first and last hour with one.
 
     Readings collapse to distinct station hours before anything is ordered.
     """
-    hour = F.make_timestamp_ntz(F.year(TIME), F.month(TIME), F.day(TIME), F.hour(TIME), F.lit(0), F.lit(0))
-    hours = labelled.select(STATION, hour.alias("hour")).distinct()
+    hours = station_hours(labelled)
     following = F.lead("hour").over(Window.partitionBy(STATION).orderBy("hour"))
     start = F.col("hour") + F.expr("INTERVAL 1 HOUR")
     missing = F.timestamp_diff("HOUR", "outage_start", "outage_end").cast("long")
@@ -23,6 +28,33 @@ def station_outages(labelled: DataFrame) -> DataFrame:
             .where("outage_end > outage_start").withColumn("missing_hours", missing))
 
 
+def completeness_report(labelled: DataFrame, stations: DataFrame, most_hours: int = 8760) -> DataFrame:
+    """Share of expected hours with data by network, station and month, with totals over each and over all.
+
+    Hours are expected from a station's first to its last one with data, but not during outages of more than
+    ``most_hours``. The columns that a total leaves out are NULL. Hours are first summed per station and month; the
+    totals come from that small table in one pass.
+    """
+    month_of = lambda c: F.trunc(F.col(c).cast("date"), "month")
+    delivered = (station_hours(labelled).groupBy(STATION, month_of("hour").alias("month"))
+                 .agg(F.count("*").alias("delivered"), F.lit(0).cast("long").alias("missing")))
+    month = F.explode(F.sequence(month_of("outage_start"), month_of("outage_end"), F.expr("INTERVAL 1 MONTH")))
+    begins = lambda c: F.col(c).cast("timestamp_ntz")
+    inside = F.timestamp_diff("HOUR", F.greatest("outage_start", begins("month")),
+                              F.least("outage_end", begins("next_month")))
+    missing = (station_outages(labelled).where(F.col("missing_hours") <= most_hours).withColumn("month", month)
+               .withColumn("next_month", F.add_months("month", 1)).withColumn("missing", inside).where("missing > 0")
+               .select(STATION, "month", F.lit(0).cast("long").alias("delivered"), F.col("missing").cast("long").alias("missing")))
+    hours = (delivered.unionByName(missing).groupBy(STATION, "month").agg(F.sum("delivered").alias("delivered"), F.sum("missing").alias("missing"))
+             .join(broadcast_if_bounded(stations.select(F.col("station_code").alias(STATION), "network"), registry_bound(stations)), STATION))
+    keys = [F.col(c) for c in ("network", STATION, "month")]
+    network, station, by_month = keys
+    totals = hours.groupingSets([[network, station, by_month], [network, station], [network, by_month], [network], [by_month], []], *keys).agg(
+        F.count_distinct(F.col(STATION)).alias("n_stations"), F.sum(F.col("delivered") + F.col("missing")).alias("expected_hours"),
+        F.sum("delivered").alias("delivered_hours"))
+    return totals.where("expected_hours > 0").withColumn("percent", 100 * F.col("delivered_hours") / F.col("expected_hours"))
+
+
 def registry_check(files: DataFrame, labels: DataFrame, stations: DataFrame) -> DataFrame:
     """Registered codes that label no delivered file (``silent``) and codes named by files but not registered.
 

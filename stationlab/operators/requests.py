@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.expressions import parse_iso_day
-from stationlab.operators.common import broadcast_if_bounded
+from stationlab.operators.common import broadcast_if_bounded, broadcast_if_small, checkpointed
 from stationlab.operators.summary import rain_total
-from stationlab.schema import DATE, MEASURES, STATION
+from stationlab.schema import DATE, MEASURES, SOURCE_FILE, STATION, TIME
 
 STATUS_OK = "ok"
 
@@ -87,3 +87,26 @@ def requested_period_reports(validated: DataFrame, daily: DataFrame, station_bou
         "temp_mean", "temp_max", "temp_min", "rh_mean", "wind_mean", "gust_max",
         F.coalesce("rain_total", F.lit(0.0)).alias("rain_total"),
     )
+
+
+def reports_to_reissue(validated: DataFrame, labelled: DataFrame, landings: DataFrame, station_bound: int) -> DataFrame:
+    """Valid requests whose period has received files after the request, with their number and the last arrival.
+
+    ``validated`` also holds ``requested_at``. A file arrives when it first lands, and belongs to a period if one of its
+    readings does. Readings are reduced to the days of each file and month first; requests meet only the months of their
+    period in which the station has files.
+    """
+    month, day = F.trunc("day", "month"), F.col(TIME).cast("date")
+    arrivals = checkpointed(landings.groupBy(F.col("file_name").alias(SOURCE_FILE)).agg(F.min("landed_at").alias("arrived_at")))
+    files = checkpointed(labelled.select(STATION, SOURCE_FILE, day.alias("day")).groupBy(STATION, SOURCE_FILE, month.alias("month"))
+                         .agg(F.collect_set("day").alias("days")).join(broadcast_if_small(arrivals), SOURCE_FILE))
+    held = files.groupBy(STATION).agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+    months = (valid_requests(validated).join(broadcast_if_bounded(held, station_bound), STATION)
+              .withColumns({"lo": F.greatest(F.trunc("start_day", "month"), "first_month"), "hi": F.least(F.trunc("end_day", "month"), "last_month")})
+              .where("lo <= hi")
+              .select("request_id", STATION, "requested_at", "start_day", "end_day",
+                      F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    late = months.join(files, [STATION, "month"]).where(
+        (F.col("arrived_at") > F.col("requested_at")) & F.exists("days", lambda d: d.between(F.col("start_day"), F.col("end_day"))))
+    return late.groupBy("request_id", STATION, "requested_at").agg(
+        F.count_distinct(SOURCE_FILE).alias("n_late_files"), F.max("arrived_at").alias("last_arrival"))

@@ -130,10 +130,14 @@ def station_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.station_quantiles_approx(labelled_readings(spark, tables_dir).readings)
 
 
-def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned hourly readings (lazy): labels, whole-history profile, then the masking rules."""
+def cleaned(spark: SparkSession, tables_dir: str, *, materialize_profile: bool = False) -> DataFrame:
+    """Cleaned hourly readings (lazy): labels, whole-history profile, then the masking rules.
+
+    Jobs that read them more than once ask to ``materialize_profile``, so that it is worked out once.
+    """
     lab = labelled_readings(spark, tables_dir)
     profile = P.station_profile(lab.readings, lab.station_bound)
+    profile = checkpointed(profile) if materialize_profile else profile
     return Q.clean_observations(lab.readings, profile, lab.station_bound)
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from stationlab.operators import requests as Q
 from stationlab.operators.common import registry_bound
-from stationlab.plans.daily import daily_table
+from stationlab.plans.daily import daily_table, labelled_readings
 from stationlab.plans.io import read_table, write_table
-from stationlab.plans.sql_fragments import DAILY_CTES, with_ctes
+from stationlab.plans.sql_fragments import DAILY_CTES, LABELLED_CTES, with_ctes
 from stationlab.schema import MEASURES
 from stationlab.session import output_dir
-from stationlab.sources import read_requests, read_stations
+from stationlab.sources import read_landings, read_requests, read_stations
 
 # DuckDB SQL stating each job's result, used by the tests.
 _DAY = """CASE WHEN regexp_full_match(trim({c}, ' \t\n\r'), '\\d{{4}}-\\d{{2}}-\\d{{2}}(T([01]\\d|2[0-3]):[0-5]\\d(:[0-5]\\d(\\.\\d+)?)?(Z|[+-]\\d{{2}}:?\\d{{2}})?)?')
@@ -45,6 +45,14 @@ FROM validated v LEFT JOIN daily d ON d.station = v.station AND d."Date" BETWEEN
 WHERE v.status = 'ok'
 GROUP BY v.request_id, v.station, v.start_day, v.end_day""")
 
+REPORTS_TO_REISSUE_SQL = with_ctes(LABELLED_CTES, VALIDATED_CTE, """
+arrivals AS (SELECT file_name, min(landed_at) AS arrived_at FROM landings GROUP BY file_name)""", body="""
+SELECT v.request_id, v.station, r.requested_at, count(DISTINCT x.source_file) AS n_late_files, max(a.arrived_at) AS last_arrival
+FROM validated v JOIN report_requests r USING (request_id)
+JOIN raw x ON x.station = v.station AND CAST(x."Time" AS DATE) BETWEEN v.start_day AND v.end_day
+JOIN arrivals a ON a.file_name = x.source_file AND a.arrived_at > r.requested_at
+WHERE v.status = 'ok' GROUP BY ALL""")
+
 
 def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     stations = read_stations(spark, tables_dir)
@@ -76,3 +84,10 @@ def requested_period_reports(spark: SparkSession, tables_dir: str,
     path = output_dir(spark, "requested_period_reports", tables_dir)
     write_table(reports, path)
     return read_table(spark, path, reports.schema)
+
+
+def reports_to_reissue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested reports whose period has since received further station files, so that their figures are out of date."""
+    validated, bound = _validated(spark, tables_dir)
+    asked = validated.join(read_requests(spark, tables_dir).select("request_id", "requested_at"), "request_id")
+    return Q.reports_to_reissue(asked, labelled_readings(spark, tables_dir).readings, read_landings(spark, tables_dir), bound)

@@ -97,3 +97,11 @@ def with_ctes(*ctes: str, body: str) -> str:
 
 
 DAILY_CTES = (LABELLED_CTES, PROFILE_CTE, CLEAN_CTE, DAILY_CTE)
+
+# CTE: stretches of hours without readings, over `raw`.
+OUTAGES_CTE = """
+outages AS (
+  SELECT station, hour + INTERVAL 1 HOUR AS outage_start, following AS outage_end, datediff('hour', hour, following) - 1 AS missing_hours
+  FROM (SELECT station, hour, lead(hour) OVER (PARTITION BY station ORDER BY hour) AS following
+        FROM (SELECT DISTINCT station, date_trunc('hour', "Time") AS hour FROM raw))
+  WHERE following > hour + INTERVAL 1 HOUR)"""
