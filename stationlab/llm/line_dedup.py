@@ -1,6 +1,10 @@
 """Remove lines that nearly repeat elsewhere in the corpus: MinHash over character shingles, exact check, union.
 
-Short lines are removed only where they repeat exactly.
+1. Every line's shingles give ``BANDS`` band keys. Lines that share one meet in a bucket. Only keys and digests travel:
+   most lines meet no other, and nothing else of them leaves the scan.
+2. Lines that met are read once more. Each is checked against the first line of its buckets on whole shingle sets, and
+   the links are joined into components.
+3. Where a bucket still holds several components, their lines are checked with each other.
 """
 
 from __future__ import annotations
@@ -13,18 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm import textscan
-from stationlab.llm.similarity import similar_links
-from stationlab.operators.common import checkpointed
+from stationlab.llm.components import components
+from stationlab.llm.joins import with_lists
+from stationlab.llm.similarity import BLOCK, Layout, bucket_links, shared_shingles
+from stationlab.operators.common import broadcast_if_small, checkpointed
 
 SHINGLE_CHARS = 5
-REGISTERS = 75
-#: 15 bands: a pair at 80 % similarity is missed in 3 of 1000 cases, and few unrelated lines share a band.
-ROWS_PER_BAND = 5
-#: Shorter lines (headings, single words, list marks) say too little for near copies to mean the same, so only exact
-#: ones count. Bytes measure that better than characters: a Chinese character says about as much as three letters.
-FUZZY_BYTES = 30
-FINE_REGISTERS = 256
-_MULTIPLIERS = np.random.default_rng(7).integers(1, 2**32, FINE_REGISTERS, dtype=np.uint32) | np.uint32(1)
+#: A pair at exactly 80 % similarity shares a band in 97 of 100 cases, one at 85 % in 998 of 1000.
+BANDS, ROWS_PER_BAND = 12, 6
+#: Lines whose digests a task remembers, so that a line that every document has is sent about once a task.
+SEEN_BITS = 18
+_MULTIPLIERS = np.random.default_rng(7).integers(1, 2**32, BANDS * ROWS_PER_BAND, dtype=np.uint32) | np.uint32(1)
 
 
 def _shingles(texts: textscan.Texts, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,16 +53,19 @@ def _line_sets(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray]:
     return textscan.distinct(keys, np.concatenate(([0], np.cumsum(counts))))
 
 
-def _may_match(percent: int):
-    """Tell which pairs may reach ``percent`` % similarity: registers agree less often in 1 of 30,000 cases."""
-    share = percent / 100
+def band_keys(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The band keys of each line, one row a line: every band joins ``ROWS_PER_BAND`` MinHash values of the shingles.
 
-    def judge(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-        n = a.shape[1] // 2
-        equal = (np.ascontiguousarray(a).view(np.uint16) == np.ascontiguousarray(b).view(np.uint16)).sum(1)
-        return equal >= n * share - 4 * np.sqrt(n * share * (1 - share)) - 1
-
-    return judge
+    The last four bits of a key number the band.
+    """
+    out = np.zeros((len(first) - 1, BANDS), np.uint64)
+    if len(out):
+        values = keys.astype(np.uint32)
+        for k, factor in enumerate(_MULTIPLIERS):
+            band = k // ROWS_PER_BAND
+            least = np.minimum.reduceat(values * factor, first[:-1]).astype(np.uint64)
+            out[:, band] = textscan.mix(out[:, band] * np.uint64(31) + least)
+    return out << np.uint64(4) | np.arange(BANDS, dtype=np.uint64)
 
 
 def _lines_of(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,78 +79,152 @@ def _lines_of(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return text, breaks[start] - breaks[texts.starts[text]], start, end
 
 
-def _signatures(keys: np.ndarray, first: np.ndarray, registers: int = REGISTERS) -> list[bytes]:
-    """MinHash registers of each line from its shingles."""
-    if len(first) < 2:
-        return []
-    values = keys.astype(np.uint32)
-    out = np.empty((len(first) - 1, registers), np.uint16)
-    for k, factor in enumerate(_MULTIPLIERS[:registers]):
-        least = np.minimum.reduceat(values * factor, first[:-1])
-        out[:, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
-    return [row.tobytes() for row in out]
+def _new_lines(digest: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """First places of digests that the task has not seen lately."""
+    fresh = np.unique(digest, return_index=True)[1]
+    slot = (digest[fresh] >> np.uint64(64 - SEEN_BITS)).astype(np.int64)
+    fresh, slot = fresh[seen[slot] != digest[fresh]], slot[seen[slot] != digest[fresh]]
+    seen[slot] = digest[fresh]
+    return fresh
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (``band``, ``id``) in order to the lines of every band that hold two or more: all after the first, with
+    the first as ``hub`` and their ``place`` after it. Of a band that a batch cuts, only its first and last line are kept."""
+    band_before = id_before = hub_before = None
+    place_before = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        band, line = batch["band"].to_numpy(), batch["id"].to_numpy()
+        new = np.append(True, (band[1:] != band[:-1]) | (line[1:] != line[:-1]))
+        new[0] = (band[0], line[0]) != (band_before, id_before)
+        band, line = band[new], line[new]
+        if not len(band):
+            continue
+        begins = np.append(band[0] != band_before, band[1:] != band[:-1])
+        start = np.maximum.accumulate(np.where(begins, np.arange(len(band)), -1))
+        carried = start < 0
+        hub = np.where(carried, hub_before if hub_before is not None else 0, line[np.maximum(start, 0)])
+        place = np.where(carried, place_before + 1 + np.arange(len(band)), np.arange(len(band)) - start)
+        band_before, id_before, hub_before, place_before = band[-1], line[-1], hub[-1], int(place[-1])
+        later = place > 0
+        yield pa.RecordBatch.from_arrays([pa.array(x[later]) for x in (band, line, hub, place)], ["band", "id", "hub", "place"])
+
+
+def similar_lines(texts: DataFrame, percent: int) -> DataFrame:
+    """Components of the distinct lines of ``text`` that share ``percent`` % of their shingles: ``node`` and ``component``
+    are line digests. Lines that are linked with no other are left out."""
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SEEN_BITS, np.uint64)
+        for batch in batches:
+            for chunk in textscan.chunks(batch["text"]):
+                *_, start, end = _lines_of(chunk)
+                digest = textscan.range_keys(chunk, start, end, fold_case=True)
+                fresh = _new_lines(digest, seen)
+                keys = band_keys(*_shingles(chunk, start[fresh], end[fresh]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(digest[fresh].view(np.int64), BANDS))],
+                                                 ["band", "id"])
+
+    buckets = texts.mapInArrow(bands, "band long, id long").repartition("band").sortWithinPartitions("band", "id")
+    members = checkpointed(buckets.mapInArrow(_met, "band long, id long, hub long, place long"))
+    members = members.union(members.where("place = 1").select("band", F.col("hub").alias("id"), "hub", F.lit(0)))
+    met = broadcast_if_small(checkpointed(members.select("id").distinct()))
+
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SEEN_BITS, np.uint64)
+        for batch in batches:
+            for chunk in textscan.chunks(batch["text"]):
+                *_, start, end = _lines_of(chunk)
+                digest = textscan.range_keys(chunk, start, end, fold_case=True)
+                fresh, raw = _new_lines(digest, seen), chunk.data.tobytes()
+                body = [raw[a:b].decode() for a, b in zip(start[fresh].tolist(), end[fresh].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(digest[fresh].view(np.int64)), pa.array(body, pa.string())], ["id", "text"])
+
+    lines = texts.mapInArrow(bodies, "id long, text string").join(met, "id", "left_semi")
+    lines = checkpointed(lines.groupBy("id").agg(F.first("text").alias("text")))
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                both, either = shared_shingles(batch["text_a"], batch["text_b"], _line_sets)
+                yield batch.select(["a", "b"]).filter(pa.array((100 * both >= percent * either) & (either > 0)))
+
+        whole = pairs.distinct().join(lines.toDF("b", "text_b"), "b").join(lines.toDF("a", "text_a"), "a")
+        return checkpointed(whole.mapInArrow(linked, "a long, b long"))
+
+    links = checked(members.where("place > 0").select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    groups = components(links, passes=2)
+    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "id", "place", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                       F.ceil((F.max("place") + 1) / BLOCK).cast("int").alias("blocks")).where("least < most")
+    waiting = checkpointed(placed.join(mixed.select("band", "blocks"), "band"))
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in textscan.chunks(batch["text"]):
+                keys, first = _line_sets(chunk)
+                short = [np.unique(keys[a:b].astype(np.uint32)) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+                own = band_keys(*_shingles(chunk, chunk.starts[:-1], chunk.starts[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].slice(chunk.lo, len(chunk)), pa.array([len(x) for x in short], pa.int64()),
+                     pa.array([x.tobytes() for x in short], pa.binary()), pa.array([row.tobytes() for row in own], pa.binary())],
+                    ["id", "size", "shingles", "registers"])
+
+    details = (lines.join(broadcast_if_small(checkpointed(waiting.select("id").distinct())), "id", "left_semi")
+               .mapInArrow(opened, "id long, size long, shingles binary, registers binary"))
+    # A bucket of n blocks gives every line to the n pairs of blocks that its own block is part of.
+    dealt = (waiting.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"), "band", "id", "component",
+                     "block", (F.col("block") != F.col("other")).alias("across"))
+             .join(details, "id"))
+    layout = Layout(8 * BANDS, 8, 0, lambda a, b, size_a, size_b: np.ones(len(a), bool), percent)
+    found = (dealt.withColumns({"nth": F.col("band").bitwiseAND(15), "fine": F.lit(b"")}).repartition("bucket").sortWithinPartitions("bucket", "id")
+             .mapInArrow(lambda batches: bucket_links(batches, layout), "a long, b long"))
+    return components(links.union(checked(found)))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that come after a nearly equal one: per document ``id`` the numbers of its ``removed_lines``.
 
     Lines (cut at ``\\n``, counted from 0) are linked when they share at least ``percent`` % of their distinct
-    ``SHINGLE_CHARS``-character shingles. Of each group linked directly or through others, the line of the smallest
-    id, and there the first, stays. Lines shorter than ``FUZZY_BYTES`` bytes are linked only when they are equal
-    (A-Z read as a-z). Lines of nothing but white space are left alone.
+    ``SHINGLE_CHARS``-character shingles, A-Z read as a-z; a shorter line is one shingle. Of each group linked directly or
+    through others, the line of the smallest id, and there the first, stays. Lines of nothing but white space are left
+    alone.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
-    def lines(batches: Iterator[pa.RecordBatch], what: str) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in textscan.chunks(batch["text"]):
                 text, number, start, end = _lines_of(chunk)
-                if what != "place":
-                    long = end - start >= FUZZY_BYTES
-                    start, end = start[long], end[long]
                 digest = pa.array(textscan.range_keys(chunk, start, end, fold_case=True).view(np.int64))
-                if what == "place":
-                    ids = batch["id"].slice(chunk.lo, len(chunk)).take(pa.array(text))
-                    yield pa.RecordBatch.from_arrays([digest, ids, pa.array(number)], ["digest", "id", "line"])
-                elif what == "sign":
-                    keys, first = _shingles(chunk, start, end)
-                    yield pa.RecordBatch.from_arrays([digest, pa.array(np.diff(first)), pa.array(_signatures(keys, first), pa.binary())],
-                                                     ["id", "size", "registers"])
-                else:
-                    raw = chunk.data.tobytes()
-                    body = pa.array([raw[a:b].decode() for a, b in zip(start.tolist(), end.tolist())], pa.string())
-                    yield pa.RecordBatch.from_arrays([digest, body], ["id", "text"])
-
-    placed = texts.mapInArrow(lambda b: lines(b, "place"), "digest long, id long, line long")
-    signed = texts.select("text").mapInArrow(lambda b: lines(b, "sign"), "id long, size long, registers binary")
-    distinct = checkpointed(signed.groupBy("id").agg(F.first("size").alias("size"), F.first("registers").alias("registers")))
-
-    def bodies(ids: DataFrame) -> DataFrame:
-        found = texts.select("text").mapInArrow(lambda b: lines(b, "read"), "id long, text string")
-        return found.join(ids, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
-
-    groups = similar_links(distinct, bodies, width=2 * REGISTERS, rows_per_band=2 * ROWS_PER_BAND,
-                           shingles=_line_sets, estimate=_may_match(percent), percent=percent,
-                           finer=(2 * FINE_REGISTERS, lambda c: _signatures(*_shingles(c, c.starts[:-1], c.starts[1:]), FINE_REGISTERS),
-                                  _may_match(percent)))
+                ids = batch["id"].slice(chunk.lo, len(chunk)).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([digest, ids, pa.array(number)], ["digest", "id", "line"])
+
+    placed = texts.mapInArrow(places, "digest long, id long, line long")
+    groups = similar_lines(texts.select("text"), percent)
     place = F.struct("id", "line")
     kinds = placed.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     kinds = kinds.join(groups.withColumnRenamed("node", "digest"), "digest", "left").where("n > 1 or component is not null")
     kinds = checkpointed(kinds.select("digest", "first", F.coalesce("component", "digest").alias("component")))
     earliest = kinds.groupBy("component").agg(F.min("first").alias("kept"))
-    copies = placed.join(kinds.join(earliest, "component").select("digest", "kept"), "digest").where(place != F.col("kept"))
+    kept = broadcast_if_small(checkpointed(kinds.join(earliest, "component").select("digest", "kept")))
+    copies = placed.join(kept, "digest").where(place != F.col("kept"))
     return copies.groupBy("id").agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines of :func:`repeated_lines`, plus ``removed_lines`` (an empty list if none).
 
-    All other columns and all rows stay, also rows whose every line was removed (their text is then empty). A
-    null text stays null. Rows with a null id keep their lines. Rows that share an id lose the same lines.
+    All other columns and all rows stay, also rows whose every line was removed (their text is then empty); only a column
+    that is itself called ``removed_lines`` is replaced. A null text stays null. Rows with a null id keep their lines. Rows
+    that share an id lose the same lines.
     """
-    removed = repeated_lines(docs, percent, id_col, text_col).withColumnRenamed("id", "_copy_of_id")
-    joined = docs.join(removed, docs[id_col].cast("long") == removed["_copy_of_id"], "left").drop("_copy_of_id")
-    columns, at = joined.columns, docs.columns.index(text_col)
+    joined = with_lists(docs, checkpointed(repeated_lines(docs, percent, id_col, text_col)), id_col)
+    columns, at = joined.columns, joined.columns.index(text_col)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm import textscan
-from stationlab.operators.common import broadcast_if_small, checkpointed
+from stationlab.llm.joins import with_lists
+from stationlab.operators.common import checkpointed
 
 WINDOW = 8
 _ENDS = np.isin(np.arange(256), list(b".!?"))
@@ -83,6 +84,53 @@ def _unit_runs(texts: textscan.Texts, least_words: int) -> tuple[np.ndarray, ...
     return textscan.sequence_keys(found.key, begin, end), np.searchsorted(found.first, begin, "right") - 1, begin, end, found
 
 
+class Earliest:
+    """The earliest place of each run that a task has seen, in a table of fixed size.
+
+    A passage that a third of all documents hold is then compared once or twice a task, not once a document.
+    """
+
+    BITS = 18
+
+    def __init__(self):
+        self.digests = np.zeros(1 << self.BITS, np.uint64)
+        self.ids, self.starts = np.zeros(1 << self.BITS, np.int64), np.zeros(1 << self.BITS, np.int32)
+
+    def repeats(self, digest: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Which runs surely repeat an earlier one (of a smaller id, or the same id and a smaller start)."""
+        order = np.lexsort((start, ids, digest))
+        digest, ids, start = digest[order], ids[order], start[order]
+        first = np.flatnonzero(np.append(True, digest[1:] != digest[:-1])[: len(digest)])
+        group = np.repeat(first, np.diff(np.append(first, len(digest))))
+        slot = (digest[first] >> np.uint64(64 - self.BITS)).astype(np.int64)
+        known = self.digests[slot] == digest[first]
+        earlier = known & ((self.ids[slot] < ids[first]) | ((self.ids[slot] == ids[first]) & (self.starts[slot] < start[first])))
+        copy = (ids != ids[group]) | (start != start[group])
+        copy[first] = earlier
+        copy |= np.repeat(earlier, np.diff(np.append(first, len(digest))))
+        keep, slot = first[~earlier], slot[~earlier]
+        self.digests[slot], self.ids[slot], self.starts[slot] = digest[keep], ids[keep], start[keep]
+        out = np.empty(len(order), bool)
+        out[order] = copy
+        return out
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs but the earliest of each key; they come in the order of key, id and start."""
+    key_before = id_before = start_before = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, ids, start = (batch[c].to_numpy() for c in ("key", "id", "start"))
+        begins = np.append(key[0] != key_before, key[1:] != key[:-1])
+        first = np.maximum.accumulate(np.where(begins, np.arange(len(key)), -1))
+        keeper = np.where(first < 0, id_before or 0, ids[np.maximum(first, 0)])
+        kept_at = np.where(first < 0, start_before or 0, start[np.maximum(first, 0)])
+        key_before, id_before, start_before = key[-1], keeper[-1], kept_at[-1]
+        gone = (ids != keeper) | (start != kept_at) | batch["copy"].to_numpy(zero_copy_only=False)
+        yield batch.select(["id", "start", "end"]).filter(pa.array(gone))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages that repeat an earlier one: ``id`` and ``removed``, a list of character ranges (start, end).
 
@@ -94,24 +142,23 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = Earliest()
         for batch in batches:
             for chunk in textscan.chunks(batch["text"]):
                 digest, text, begin, end, found = _unit_runs(chunk, least_words)
                 heads = np.concatenate(([0], np.cumsum((chunk.data & 0xC0) != 0x80)))
                 base = heads[chunk.starts[text]]
-                order = np.lexsort((begin, digest, text))
-                again = np.zeros(len(order), bool)  # repeated within its own text
-                again[order[1:]] = (digest[order][1:] == digest[order][:-1]) & (text[order][1:] == text[order][:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest.view(np.int64)), batch["id"].slice(chunk.lo, len(chunk)).take(pa.array(text)),
-                     pa.array((heads[found.start[begin]] - base).astype(np.int32)),
-                     pa.array((heads[found.end[end - 1]] - base).astype(np.int32)), pa.array(again)],
-                    ["digest", "id", "start", "end", "again"])
-
-    runs = texts.mapInArrow(scan, "digest long, id long, start int, end int, again boolean")
-    shared = (runs.groupBy("digest").agg(F.min("id").alias("keeper"), F.max("id").alias("last"), F.max("again").alias("twice"))
-              .where("keeper < last or twice").select("digest", "keeper"))
-    copies = runs.join(broadcast_if_small(checkpointed(shared)), "digest").where("id <> keeper or again").select("id", F.struct("start", "end").alias("range"))
+                ids = np.asarray(batch["id"].slice(chunk.lo, len(chunk)))[text]
+                start, stop = (heads[found.start[begin]] - base).astype(np.int32), (heads[found.end[end - 1]] - base).astype(np.int32)
+                copy = earliest.repeats(digest, ids, start)
+                # A run that repeats an earlier one of this task needs no comparison and goes anywhere.
+                key = np.where(copy, textscan.mix(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64)), digest)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), ids, start, stop, copy)],
+                                                 ["key", "id", "start", "end", "copy"])
+
+    runs = texts.mapInArrow(scan, "key long, id long, start int, end int, copy boolean")
+    copies = (runs.repartition("key").sortWithinPartitions("key", "id", "start").mapInArrow(_copies, "id long, start int, end int")
+              .select("id", F.struct("start", "end").alias("range")))
     nothing = F.array().cast("array<struct<start:int,end:int>>")
     merged = F.aggregate(F.array_sort(F.collect_set("range")), nothing, lambda acc, r: F.when(
         (F.size(acc) > 0) & (r.start <= F.element_at(acc, -1).end + 1),
@@ -125,11 +172,10 @@ def dedup_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc_id
     """``docs`` without repeated passages, plus ``removed``: their character ranges in the original text.
 
     What remains of a text keeps its order and its own white space; the ranges lead back to original offsets. All
-    rows and other columns stay, also rows that lost their whole text. A null text stays null; rows with a null
-    id keep their text.
+    rows and other columns stay, also rows that lost their whole text; only a column that is itself called ``removed`` is
+    replaced. A null text stays null; rows with a null id keep their text.
     """
-    removed = checkpointed(repeated_passages(docs, least_words, id_col, text_col)).withColumnRenamed("id", "_copy_of_id")
-    joined = docs.join(removed, docs[id_col].cast("long") == removed["_copy_of_id"], "left").drop("_copy_of_id")
+    joined = with_lists(docs, checkpointed(repeated_passages(docs, least_words, id_col, text_col)), id_col)
     at = joined.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

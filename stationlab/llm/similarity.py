@@ -65,7 +65,7 @@ def _registers(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
 
 
-def _bucket_links(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def bucket_links(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Links between unconnected members of a bucket, one for each two components that they join.
 
     Rows come sorted by bucket; a bucket cut by the end of a batch is carried over to the next.
@@ -204,6 +204,6 @@ def similar_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
              .select("bucket", "nth", "id", "component", "size", "block", "across", "registers", "shingles", "fine"))
     layout = Layout(width, rows_per_band, fine_width, fine_estimate, percent)
     found = (dealt.repartition("bucket").sortWithinPartitions("bucket", "id")
-                  .mapInArrow(lambda batches: _bucket_links(batches, layout), "a long, b long"))
+                  .mapInArrow(lambda batches: bucket_links(batches, layout), "a long, b long"))
     more = checked(found)
     return components(links.union(more))
