@@ -23,10 +23,11 @@ from stationlab.llm.similarity import BLOCK, Layout, bucket_links, shared_shingl
 from stationlab.operators.common import broadcast_if_small, checkpointed
 
 SHINGLE_CHARS = 5
-#: A pair at exactly 80 % similarity shares a band in 97 of 100 cases, one at 85 % in 998 of 1000.
-BANDS, ROWS_PER_BAND = 12, 6
+#: A pair at exactly 80 % similarity shares a band in 95 of 100 cases, one at 85 % in 99, one at 90 % in 9995 of 10,000.
+BANDS, ROWS_PER_BAND = 10, 6
 #: Lines whose digests a task remembers, so that a line that every document has is sent about once a task.
 SEEN_BITS = 18
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**32, BANDS * ROWS_PER_BAND, dtype=np.uint32) | np.uint32(1)
 
 
@@ -35,13 +36,24 @@ def _shingles(texts: textscan.Texts, start: np.ndarray, end: np.ndarray) -> tupl
 
     A shorter line is one shingle.
     """
-    heads = np.append(np.flatnonzero((texts.data & 0xC0) != 0x80), len(texts.data))  # first byte of each character
-    low, high = np.searchsorted(heads, start), np.searchsorted(heads, end)
+    codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    codes[(codes >= 0x41) & (codes <= 0x5A)] += np.uint64(0x20)
+    if len(codes) == len(texts.data):
+        low, high = start, end
+    else:
+        before = np.concatenate(([0], np.cumsum((texts.data & 0xC0) != 0x80)))  # characters before each byte
+        low, high = before[start], before[end]
+    runs = np.zeros(len(codes), np.uint64)
+    for k in range(SHINGLE_CHARS):
+        runs[: max(len(codes) - k, 0)] += codes[k:]
+        runs *= _BASE
     size = np.maximum(high - low - SHINGLE_CHARS + 1, 1)
     first = np.concatenate(([0], np.cumsum(size)))
-    begin = np.repeat(low - first[:-1], size) + np.arange(first[-1])
-    stop = np.minimum(begin + SHINGLE_CHARS, np.repeat(high, size))
-    return textscan.range_keys(texts, heads[begin], heads[stop], fold_case=True), first
+    keys = runs[np.repeat(low - first[:-1], size) + np.arange(first[-1])]
+    for line in np.flatnonzero(high - low < SHINGLE_CHARS).tolist():
+        # As one run, with a mark in place of the characters that are missing.
+        keys[first[line]] = sum(int(c) * int(_BASE) ** k for k, c in enumerate([0x110000, *codes[low[line]: high[line]]])) % 2**64
+    return keys ^ (keys >> np.uint64(32)), first  # the last product left the upper half better mixed
 
 
 def _line_sets(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -162,27 +174,27 @@ def similar_lines(texts: DataFrame, percent: int) -> DataFrame:
     waiting = checkpointed(placed.join(mixed.select("band", "blocks"), "band"))
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the comparison needs of each text; texts take less room on the way than their shingles."""
         for batch in batches:
             for chunk in textscan.chunks(batch["text"]):
                 keys, first = _line_sets(chunk)
                 short = [np.unique(keys[a:b].astype(np.uint32)) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
                 own = band_keys(*_shingles(chunk, chunk.starts[:-1], chunk.starts[1:]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(chunk.lo, len(chunk)), pa.array([len(x) for x in short], pa.int64()),
-                     pa.array([x.tobytes() for x in short], pa.binary()), pa.array([row.tobytes() for row in own], pa.binary())],
-                    ["id", "size", "shingles", "registers"])
+                rows = batch.slice(chunk.lo, len(chunk)).drop_columns(["text"])
+                for name, column in (("size", pa.array([len(x) for x in short], pa.int64())), ("shingles", pa.array([x.tobytes() for x in short], pa.binary())),
+                                     ("registers", pa.array([row.tobytes() for row in own], pa.binary()))):
+                    rows = rows.append_column(name, column)
+                yield rows
 
-    details = (lines.join(broadcast_if_small(checkpointed(waiting.select("id").distinct())), "id", "left_semi")
-               .mapInArrow(opened, "id long, size long, shingles binary, registers binary"))
     # A bucket of n blocks gives every line to the n pairs of blocks that its own block is part of.
     dealt = (waiting.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"), "band", "id", "component",
-                     "block", (F.col("block") != F.col("other")).alias("across"))
-             .join(details, "id"))
+             .select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
+                     F.col("band").bitwiseAND(15).alias("nth"), "id", "component", "block", (F.col("block") != F.col("other")).alias("across"))
+             .join(lines, "id"))
     layout = Layout(8 * BANDS, 8, 0, lambda a, b, size_a, size_b: np.ones(len(a), bool), percent)
-    found = (dealt.withColumns({"nth": F.col("band").bitwiseAND(15), "fine": F.lit(b"")}).repartition("bucket").sortWithinPartitions("bucket", "id")
-             .mapInArrow(lambda batches: bucket_links(batches, layout), "a long, b long"))
+    found = (dealt.repartition("bucket").sortWithinPartitions("bucket", "id")
+             .mapInArrow(lambda batches: bucket_links(opened(batches), layout), "a long, b long"))
     return components(links.union(checked(found)))
 
 
