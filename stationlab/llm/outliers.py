@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.llm import textscan
@@ -26,8 +26,6 @@ VECTOR = ("word_length", "symbols", "capitals", "stops", "digits", "repeats", "s
 LEAST_SPREAD = (0.25, 0.04, 0.04, 0.04, 0.05, 0.05, 0.05, 0.05)
 #: Share of a group that estimates are made from, and concentration steps (the estimates settle within a few).
 CORE, STEPS = 0.6, 5
-#: Groups of fewer documents share the estimate of their language, and languages of fewer that of all documents.
-LEAST_GROUP = 200
 
 
 def _chi2_quantile(degrees: int, p: float) -> float:
@@ -95,8 +93,23 @@ def _estimates(core: DataFrame) -> DataFrame:
     return checkpointed(sums.mapInPandas(invert, "group string, mean array<double>, precision array<double>"))
 
 
+def _groups(rows: DataFrame, least_group: int) -> DataFrame:
+    """Per language and source: the ``group`` whose estimate judges it, and all groups that it ``teaches``."""
+    counted = rows.groupBy("lang", "source").agg(F.count(F.when(~F.col("base_failed"), 1)).alias("n"))
+    of_lang = F.sum("n").over(Window.partitionBy("lang"))
+    key = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    levels = F.array(key("lang", "source"), key("lang"), F.lit("all"))
+    group = F.when(F.col("n") >= least_group, levels[0]).when(of_lang >= least_group, levels[1]).otherwise(levels[2])
+    groups = checkpointed(counted.select("lang", "source", levels.alias("levels"), group.alias("group")))
+    judging = groups.select("group").distinct()
+    teaches = (groups.select("lang", "source", F.explode("levels").alias("group")).join(broadcast_if_small(judging), "group")
+               .groupBy("lang", "source").agg(F.collect_list("group").alias("teaches")).withColumnsRenamed({"lang": "l", "source": "s"}))
+    same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
+    return groups.join(teaches, same).select("lang", "source", "group", "teaches")
+
+
 def text_outliers(docs: DataFrame, confidence: float = 0.99999, least_words: int = 20, most_repeated_percent: int = 30,
-                  id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+                  least_group: int = 200, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Judge every document by plain limits and by how far its statistics lie from those usual for its origin.
 
     Returns per row: the id, the counts of :data:`BASE`, ``base_failed`` (fewer than ``least_words`` words, or more
@@ -104,21 +117,18 @@ def text_outliers(docs: DataFrame, confidence: float = 0.99999, least_words: int
     distance). A document is kept if it does not fail the limits and its distance stays below the chi-squared
     quantile of ``confidence``. Null texts read as empty; null languages and sources form groups of their own;
     repeated rows are judged each. Estimates use the documents that pass the limits.
+
+    An estimate from few documents would call anything usual. Sources with fewer than ``least_group`` documents of a
+    language are therefore judged by the estimate of that language, made from all its documents, and languages with
+    fewer by that of the whole corpus.
     """
     rows = _measured(docs, id_col, text_col, lang_col, source_col)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     rows = checkpointed(rows.withColumn("base_failed", failed))
-    sizes = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    by_lang = sizes.groupBy("lang").agg(F.sum("n").alias("of_lang"))
-    named = (rows.select("lang", "source").distinct().join(sizes.withColumnsRenamed({"lang": "l", "source": "s"}),
-             F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
-             .join(by_lang.withColumnRenamed("lang", "m"), F.col("lang").eqNullSafe(F.col("m")), "left")
-             .select(F.col("lang").alias("l"), F.col("source").alias("s"), F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("lang", "source")))
-                     .when(F.col("of_lang") >= LEAST_GROUP, F.to_json(F.struct("lang"))).otherwise("all").alias("group")))
-    named = checkpointed(named)
-    rows = rows.join(broadcast_if_small(named), F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
-    rows = checkpointed(rows)
-    usable = rows.where("not base_failed").select("group", *VECTOR)
+    known = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
+    named = checkpointed(_groups(rows, least_group).withColumnsRenamed({"lang": "l", "source": "s"}))
+    rows = checkpointed(rows.join(broadcast_if_small(named), known).drop("l", "s"))
+    usable = rows.where("not base_failed").select(F.explode("teaches").alias("group"), *VECTOR)
 
     # Start from medians and quartile spreads of each statistic, then concentrate.
     quartiles = usable.groupBy("group").agg(*(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(v) for v in VECTOR))
