@@ -8,6 +8,7 @@ its host agreed on. A page whose own container lies elsewhere, or is wider, uses
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate
@@ -19,16 +20,21 @@ from pyspark.sql import functions as F
 
 from stationlab.operators.common import broadcast_if_small, checkpointed
 
+#: Comments, declarations and tags. Quotes count only right after an equals sign ("title=it's" has none), and a tag that
+#: never ends takes the rest of the page, as in browsers; nothing is ever read twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is never page text; all up to their end tag is skipped.
 RAW = frozenset("script style noscript template textarea title iframe svg object select".split())
 CONTAINERS = frozenset("body div article section main td center table".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre tr hr figure figcaption address details summary".split()) | CONTAINERS
-#: Elements that hold no article text, by tag, and mostly by a word of their class, id or role.
-OUTSIDE_TAGS = frozenset("head nav header footer aside form button dialog menu".split())
+#: Elements that hold no article text; those that mostly hold none, unless the page's text stands in them; and words of a
+#: class, id or role that name such elements.
+OUTSIDE_TAGS = frozenset("head nav footer button dialog menu".split())
+WRAPPING_TAGS = frozenset("header aside form".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo menu nav navbar navigation "
     "breadcrumb breadcrumbs masthead footer sidebar widget related recommended share sharing social cookie cookies "
@@ -36,6 +42,10 @@ OUTSIDE_WORDS = frozenset(
 #: Words of readers' contributions, which may well be longer than the article.
 COMMENT_WORDS = frozenset("comment comments replies disqus".split())
 HEADINGS = frozenset("h1 h2 h3".split())
+#: Words that an article's own parts may have too ("related research").
+ORDINARY_WORDS = frozenset("related search".split())
+#: Elements nested deeper count as parts of the ones around them; browsers draw the line at about 500.
+DEEPEST = 250
 #: So many characters of running text before the comments are an article.
 PARAGRAPH = 100
 #: A container of less running text (a slogan, a date) is part of the article only if it stands within it.
@@ -43,6 +53,8 @@ LEAST_TEXT = 80
 #: Short blocks of these words are no part of an article wherever they stand.
 _NOTICE = re.compile(r"©|\(c\) ?\d{4}|\bcopyright\b|\ball rights reserved\b|\bcookies?\b|\bprivacy policy\b", re.I)
 NOTICE_CHARS = 300
+#: "commentlist", "commentarea" and so on, but not "commentary".
+_COMMENTS = re.compile(r"comments?(?!ar(?:y|ies)\b|at)[a-z0-9]+")
 
 
 class Block(NamedTuple):
@@ -61,14 +73,17 @@ class Block(NamedTuple):
 
 def _words(attributes: str) -> set[str]:
     """Words of an element's class, id and role that name something other than an article."""
-    return {word for found in _NAMED.findall(attributes) for word in re.split(r"[\s_-]+", "".join(found).lower())} & OUTSIDE_WORDS
+    words = {word for found in _NAMED.findall(attributes) for word in re.split(r"[\s_-]+", "".join(found).lower())}
+    return words & OUTSIDE_WORDS | {"comments" for word in words if _COMMENTS.match(word)}
 
 
 class Marked(NamedTuple):
-    """An element whose class, id or role names surroundings: the words, and how many blocks stand before it."""
+    """An element whose tag, class, id or role names surroundings: the words, how many blocks stand before it, and whether
+    it is part of an article or main element."""
 
     words: set[str]
     before: int
+    in_article: bool
 
 
 def _without_surroundings(blocks: list[Block], marks: list[tuple[int, ...]], marked: list[Marked], articles: set[int]) -> list[Block]:
@@ -76,7 +91,8 @@ def _without_surroundings(blocks: list[Block], marks: list[tuple[int, ...]], mar
 
     The words may also describe the layout of a wrapper ("content-sidebar-wrap"). An element therefore stays if it
     holds an article or main element (is in ``articles``) or most of the page's running text. Comments do not count
-    as such text, unless nothing stands before them.
+    as such text, unless nothing stands before them. Within an article, a paragraph of running text is enough for an
+    element of :data:`ORDINARY_WORDS`.
     """
     if not marked:
         return blocks
@@ -90,7 +106,8 @@ def _without_surroundings(blocks: list[Block], marks: list[tuple[int, ...]], mar
             total += size
             for k in around:
                 inside[k] += size
-    gone = comments | {k for k in range(len(marked)) if k not in articles and 2 * inside[k] <= total}
+    own = {k for k, element in enumerate(marked) if element.in_article and element.words <= ORDINARY_WORDS and inside[k] >= PARAGRAPH}
+    gone = comments | {k for k in range(len(marked)) if k not in articles | own and 2 * inside[k] <= total}
     return [block for block, around in zip(blocks, marks) if gone.isdisjoint(around)]
 
 
@@ -105,11 +122,12 @@ def page_blocks(html: str) -> list[Block]:
     """Text blocks of a page in order, boilerplate left out."""
     blocks, parts, linked = [], [], 0
     marks, marked, articles = [], [], set()
-    # Open elements that matter: tag, path below them, whether their text counts, marked elements around them.
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", True, ())]
-    place, links = 0, 0
-
-    heading = False
+    # Open elements that matter: tag, path below them, whether their text counts, marked elements around them, and whether
+    # an article is. Elements beyond the deepest level are only counted.
+    stack: list[tuple[str, str, bool, tuple[int, ...], bool]] = [("", "", True, (), False)]
+    opened: Counter[str] = Counter()
+    deeper: Counter[str] = Counter()
+    place, links, heading = 0, 0, False
 
     def close_block() -> None:
         nonlocal linked, heading
@@ -136,42 +154,54 @@ def page_blocks(html: str) -> list[Block]:
         if not tag:
             pass
         elif closing:
-            if tag in BLOCKS or tag in OUTSIDE_TAGS:
+            if tag in BLOCKS or tag in OUTSIDE_TAGS or tag in WRAPPING_TAGS:
                 close_block()
             if tag == "a":
                 links = max(links - 1, 0)
-            elif any(tag == opened for opened, *_ in stack[1:]):
-                while stack.pop()[0] != tag:
-                    pass
+            elif deeper[tag]:
+                deeper[tag] -= 1
+            elif opened[tag]:
+                done = None
+                while done != tag:
+                    done = stack.pop()[0]
+                    opened[done] -= 1
         elif tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, place)
             place = end.end() if end else len(html)
         else:
             outside = tag in OUTSIDE_TAGS
             # Classes of the outermost elements always describe the layout ("has-sidebar").
-            words = _words(attributes) if attributes and not outside and tag not in ("html", "body", "main") else None
-            if tag in BLOCKS or outside or words:
+            words = _words(attributes) if attributes and not outside and tag not in ("html", "body", "main") else set()
+            if tag in WRAPPING_TAGS and not (tag == "header" and stack[-1][4]):  # an article's own header holds its title
+                words.add(tag)
+            if tag in BLOCKS or tag in WRAPPING_TAGS or outside or words:
                 close_block()
                 heading = tag in HEADINGS
                 while stack[-1][0] in ("p", "li") and (tag != "ul" and tag != "ol"):
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
             if tag == "body":
                 del stack[1:]
+                opened.clear()
+                deeper.clear()
             if tag == "a":
                 links += 1
             elif tag in ("br", "td", "th", "img"):
                 parts.append(" ")
             if attributes.endswith("/") or tag in ("br", "hr", "img", "input", "meta", "link"):
                 pass
+            elif len(stack) > DEEPEST:
+                deeper[tag] += tag in CONTAINERS or tag in WRAPPING_TAGS or outside
             elif outside or words or tag in CONTAINERS:
-                _, path, counts, around = stack[-1]
-                if tag in ("article", "main") and not words and counts:
+                _, path, counts, around, in_article = stack[-1]
+                whole = tag in ("article", "main") and not words and counts
+                if whole:
                     articles.update(around)
                 if words:
-                    marked.append(Marked(words, len(blocks)))
+                    marked.append(Marked(words, len(blocks), in_article))
                     around = (*around, len(marked) - 1)
                 path = f"{path}/{_step(tag, attributes)}" if tag in CONTAINERS else path
-                stack.append((tag, path, counts and not outside, around))
+                stack.append((tag, path, counts and not outside, around, in_article or whole))
+                opened[tag] += 1
         found = _MARKUP.search(html, place)
     take(len(html))
     close_block()
@@ -204,6 +234,19 @@ def _inside(path: str, container: str) -> bool:
     return path == container or path.startswith(container + "/")
 
 
+def article_text(blocks: list[Block], path: str) -> str:
+    """The blocks of a container, and the closing words that stand right after it beside it (a last line of its own class)."""
+    inside = [k for k, block in enumerate(blocks) if _inside(block.path, path)]
+    around, _, step = path.rpartition("/")
+    end = inside[-1] + 1 if inside else 0
+    if inside and around.count("/") and step.split(".")[0] not in ("article", "main"):
+        while end < len(blocks) and _inside(blocks[end].path, around) and blocks[end].running and not (
+                blocks[end].heading or _NOTICE.search(blocks[end].text)):
+            inside.append(end)
+            end += 1
+    return "\n\n".join(blocks[k].text for k in inside)
+
+
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The article text of every page, from its whole HTML.
 
@@ -233,7 +276,7 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
                 own = best_path(blocks)[0]
                 if path is None or not _inside(own, path):
                     path = own
-                texts.append("\n\n".join(block.text for block in blocks if _inside(block.path, path)))
+                texts.append(article_text(blocks, path))
                 paths.append(path)
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string()), pa.array(paths, pa.string())],
                                              ["id", "url", "text", "path"])
