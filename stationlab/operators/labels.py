@@ -93,5 +93,10 @@ def label_readings(readings: DataFrame, stations: DataFrame, station_bound: int
                           .select(F.col(SOURCE_FILE).alias("labelled_file"), station_of(F.col(SOURCE_FILE), codes).alias(STATION)))
     if not fits_broadcast(labels):
         return readings.select(station_of(F.col(SOURCE_FILE), codes).alias(STATION), *readings.columns)
-    joined = readings.join(F.broadcast(labels), F.col(SOURCE_FILE).eqNullSafe(F.col("labelled_file")))
-    return joined.select(STATION, *readings.columns)
+    joined = readings.join(F.broadcast(labels), readings[SOURCE_FILE].eqNullSafe(labels["labelled_file"]))
+    return joined.select(labels[STATION], *(readings[c] for c in readings.columns))
+
+
+def label_as(readings: DataFrame, station: str) -> DataFrame:
+    """``readings`` of one known station, whatever their files are called."""
+    return readings.select(F.lit(station).alias(STATION), *(c for c in readings.columns if c != STATION))

@@ -10,7 +10,7 @@ from stationlab.operators import smoothing as M
 from stationlab.operators import summary as S
 from stationlab.plans.daily import daily_table
 from stationlab.plans.sql_fragments import DAILY_CTES, with_ctes
-from stationlab.schema import MEASURES
+from stationlab.schema import DATE, MEASURES, STATION
 
 # DuckDB SQL stating each job's result, used by the tests.
 DISTINCT_STATIONS_SQL = with_ctes(*DAILY_CTES, body="SELECT DISTINCT station FROM daily")
@@ -174,3 +174,12 @@ def climograph_series(spark: SparkSession, tables_dir: str, daily: DataFrame | N
 def measure_long_series(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Long-form daily series for per-measure comparison charts."""
     return S.measure_long_series(daily_table(spark, tables_dir, daily))
+
+
+def network_day_log(spark: SparkSession, tables_dir: str, daily: DataFrame | None = None, first: int | None = None) -> DataFrame:
+    """Daily rows of all stations in order of date, then station; ``first`` previews so many of them.
+
+    Rows are sorted in ranges of dates, each by a task of its own; a preview keeps only its rows in every task.
+    """
+    rows = daily_table(spark, tables_dir, daily).orderBy(DATE, STATION)
+    return rows if first is None else rows.limit(first)
