@@ -24,7 +24,7 @@ ROWS_PER_BAND = 5  # 30 bands: a pair at the 85 % threshold is missed less than
 SCALE = 1.1
 _RATE = 20.0  # keeps the registers of one-shingle documents above zero
 _MULTIPLIERS = np.random.default_rng(3).integers(1, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
-#: Log-likelihood by which the best similarity must beat the threshold before a pair is ruled out unseen.
+#: Log-likelihood by which the best similarity must beat every linking one before a pair is ruled out unseen.
 RULED_OUT = 12.0
 
 
@@ -74,7 +74,9 @@ def possible_links(percent: int):
         above, below = (a[at] > b[at]).sum(1)[:, None], (a[at] < b[at]).sum(1)[:, None]
         size_a, size_b, most = size_a[at, None].astype(float), size_b[at, None].astype(float), (smaller / larger)[at, None]
         fit = lambda similarity: log_likelihood(above, below, n - above - below, size_a, size_b, similarity)
-        close[at] = (fit(most * np.linspace(0, 1, 41)).max(1, initial=-np.inf) - fit(np.minimum(share, most))[:, 0]) < RULED_OUT
+        # The best of all similarities against the best of those that make a link.
+        linking = share + (most - share) * np.linspace(0, 1, 11)
+        close[at] = fit(most * np.linspace(0, 1, 41)).max(1, initial=-np.inf) - fit(linking).max(1, initial=-np.inf) < RULED_OUT
         return close
 
     return judge
