@@ -91,6 +91,28 @@ def test_sketches_merge_and_estimate():
     assert abs(best - 1 / 3) < 0.12
 
 
+def test_no_link_is_ruled_out_by_its_registers():
+    """Every pair from the threshold up to equal sets must reach the exact check, whatever the sizes; unlike ones should not."""
+    rng = np.random.default_rng(5)
+    for percent in (80, 85):
+        judge = near_duplicates.possible_links(percent)
+        for size in (7, 20, 150, 2000):
+            for shared in {percent, 90, 95, 99}:
+                both = -(-shared * size // 100)  # of ``size`` shingles in either text
+                pairs = [(rng.integers(0, 2**48, size, dtype=np.uint64), rng.integers(both, size + 1)) for _ in range(150)]
+                left, right = [k[:cut] for k, cut in pairs], [np.append(k[:both], k[cut:]) for k, cut in pairs]
+                assert possible_share(judge, left, right) == 1, (percent, size, shared)
+        unlike = [rng.integers(0, 2**48, 300, dtype=np.uint64) for _ in range(150)]
+        assert possible_share(judge, [k[:200] for k in unlike], [k[100:] for k in unlike]) == 0
+
+
+def possible_share(judge, left: list[np.ndarray], right: list[np.ndarray]) -> float:
+    """How many of the pairs of sets the judge lets through."""
+    sizes = [np.array([len(k) for k in side]) for side in (left, right)]
+    sketches = [near_duplicates.registers(np.concatenate(side), np.append(0, np.cumsum(n))) for side, n in zip((left, right), sizes)]
+    return judge(*sketches, *sizes).mean()
+
+
 def test_contamination_equals_brute_force(spark, samples):
     docs, items = samples
     short = spark.createDataFrame([(900, "Only Four Words here"), (901, None), (902, "!!")], items.schema)
