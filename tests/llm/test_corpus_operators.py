@@ -329,6 +329,15 @@ def test_quality_on_held_out_documents(spark, samples, sf001, odd_texts):
     assert accepted_documents(odd_texts, train_ranking(docs, labels.limit(0))).count() == 12
 
 
+def test_quality_is_learned_from_all_labelled_documents(spark):
+    by_hash = [r.id for r in spark.range(22_000).orderBy(F.xxhash64("id")).collect()]
+    bad = F.col("id").isin(by_hash[-150:])  # few, and the last in the order of hashes
+    docs = spark.range(22_000).select(F.col("id").alias("doc_id"), F.when(bad, F.concat(F.lit("$$ ## 77 "), "id")).otherwise(
+        F.concat(F.lit("the river runs to the sea "), F.sha2(F.col("id").cast("string"), 256))).alias("text"), (~bad).cast("int").alias("quality")).cache()
+    found = score_documents(docs, train_ranking(docs, docs)).join(docs, "doc_id")
+    assert found.where(F.col("accepted") != (F.col("quality") == 1)).count() <= 1  # the threshold may stand on a document
+
+
 def test_outliers_spare_good_documents(spark, samples, sf001, odd_texts):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     found = text_outliers(samples[0]).join(labels, "doc_id").where("not base_failed")
