@@ -1,10 +1,9 @@
 """Regular hourly grid per station, the input of the gap-filled analysis variant.
 
 Each station's grid runs from its first reading in steps of one hour up to its last reading, so it is anchored
-on the first reading rather than on the clock hour. Grid rows and readings meet in a single
-``(station, Time)`` aggregation (one shuffle): a grid time takes the readings stamped exactly at it -- all NULL
-if those readings disagree -- and readings off the grid fall away. The grid is generated a day at a time, so
-no single row expands into a station's whole history.
+on the first reading rather than on the clock hour. Readings on the grid are combined per ``(station, Time)`` -- all
+NULL if they disagree -- and readings off the grid fall away. The hours without a reading are told from the hours that
+each day holds; their empty rows are made last and never shuffled, however long the gaps are.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.expressions import ntz_micros
-from stationlab.operators.common import broadcast_if_bounded
+from stationlab.operators.common import broadcast_if_bounded, broadcast_if_small, checkpointed
 from stationlab.operators.profile import rank_percentiles, station_moments
 from stationlab.operators.quality import apply_rules, default_rules
 from stationlab.operators.rollup import DailyAggregate, daily_rollup
@@ -29,16 +28,21 @@ def station_spans(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(STATION).agg(F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"))
 
 
-def hourly_grid(spans: DataFrame) -> DataFrame:
-    """(station, Time) for every whole hour after each station's first reading, up to its last reading."""
+def missing_hours(spans: DataFrame, on_grid: DataFrame) -> DataFrame:
+    """(station, Time) for every grid time without a reading in ``on_grid``, which has ``day`` and ``hour`` of the grid.
+
+    A day is one row until its missing hours are listed, and stations are dealt out before they become days.
+    """
+    parts = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hours = F.floor((ntz_micros(F.col("last_time")) - ntz_micros(F.col("first_time"))) / HOUR_MICROS).cast("long")
-    days = spans.select(STATION, "first_time", hours.alias("hours"),
-                        F.explode(F.sequence(F.lit(0), F.floor(hours / 24))).alias("day"))
-    start = F.col("day") * 24
-    return days.select(
-        STATION, "first_time",
-        F.explode(F.sequence(start, F.least(start + 23, F.col("hours")))).alias("k"),
-    ).select(STATION, (F.col("first_time") + F.make_dt_interval(hours=F.col("k"))).alias(TIME))
+    days = spans.repartition(parts, STATION).select(STATION, "first_time", hours.alias("hours"),
+                                                    F.explode(F.sequence(F.lit(0).cast("long"), F.floor(hours / 24))).alias("day"))
+    held = on_grid.groupBy(STATION, "day").agg(F.bit_or(F.expr("shiftleft(1, cast(hour AS int))")).alias("held"))
+    last = F.least(F.lit(23).cast("long"), F.col("hours") - F.col("day") * 24)
+    hour = F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("hour")
+    return (days.join(held, [STATION, "day"], "left").select(STATION, "first_time", "day", "held", hour)
+            .where(F.expr("held IS NULL OR getbit(held, cast(hour AS int)) = 0"))
+            .select(STATION, (F.col("first_time") + F.make_dt_interval(hours=F.col("day") * 24 + F.col("hour"))).alias(TIME)))
 
 
 def _all_agree(n: Column) -> Column:
@@ -52,23 +56,24 @@ def _all_agree(n: Column) -> Column:
 def aligned_readings(labelled: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """One row per grid time with the readings' measures (all NULL on disagreement), plus ``n_readings`` and
     ``conflicting`` flags for reporting."""
-    spans = spans if spans is not None else station_spans(labelled)
-    dbl = F.lit(None).cast("double")
-    readings = labelled.select(STATION, TIME, F.lit(0).alias("on_grid"), F.lit(1).alias("reading"), *MEASURES)
-    grid = hourly_grid(spans).select(STATION, TIME, F.lit(1).alias("on_grid"), F.lit(0).alias("reading"),
-                                     *[dbl.alias(m) for m in MEASURES])
-    n = F.sum("reading")
-    grouped = readings.unionByName(grid).groupBy(STATION, TIME).agg(
-        F.max("on_grid").alias("on_grid"),
-        n.alias("n_readings"),
-        _all_agree(n).alias("agree"),
-        *[F.min(m).alias(m) for m in MEASURES],
-    )
-    return grouped.where(F.col("on_grid") == 1).select(
+    spans = checkpointed(spans if spans is not None else station_spans(labelled))
+    offset = ntz_micros(F.col(TIME)) - ntz_micros(F.col("first_time"))
+    since = F.expr(f"since DIV {HOUR_MICROS}")
+    on_grid = (labelled.join(broadcast_if_small(spans), STATION).withColumn("since", offset).where(F.col("since") % HOUR_MICROS == 0)
+               .select(STATION, TIME, F.floor(since / 24).alias("day"), (since % 24).alias("hour"), *MEASURES))
+    n = F.count("*")
+    # A day's readings stay together, so that whatever is later taken by day is combined before it moves again.
+    held = on_grid.repartition(STATION, "day").groupBy(STATION, "day", TIME).agg(
+        n.alias("n_readings"), _all_agree(n).alias("agree"), *[F.min(m).alias(m) for m in MEASURES]
+    ).select(
         STATION, TIME, "n_readings",
         ((F.col("n_readings") > 1) & ~F.col("agree")).alias("conflicting"),
         *[F.when(F.col("agree"), F.col(m)).alias(m) for m in MEASURES],
     )
+    missing = missing_hours(spans, on_grid).select(
+        STATION, TIME, F.lit(0).cast("long").alias("n_readings"), F.lit(False).alias("conflicting"),
+        *[F.lit(None).cast("double").alias(m) for m in MEASURES])
+    return held.unionByName(missing)
 
 
 def hourly_gap_fill(labelled: DataFrame) -> DataFrame:

@@ -197,6 +197,14 @@ def test_grid_nulls_disagreeing_repeats(spark):
     assert [(r.Temp_Avg, r.RH_Avg, r.conflicting) for r in aligned] == [(None, None, True), (2.0, None, False)]
 
 
+def test_grid_adds_empty_hours_after_combining_readings(spark):
+    rows = [reading("A", 0, Temp_Avg=1.0), reading("A", 49, Temp_Avg=2.0), reading("B", 5, Temp_Avg=3.0)]
+    aligned = G.aligned_readings(labelled(spark, rows))
+    assert sorted((r.station, r.n_readings) for r in aligned.collect()) == [("A", 0)] * 48 + [("A", 1)] * 2 + [("B", 1)]
+    plan = aligned._jdf.queryExecution().optimizedPlan().toString()  # from the last step to the first
+    assert plan.index("Union") < plan.index("Aggregate")
+
+
 def test_gap_filled_daily_keeps_empty_days(spark):
     rows = [reading(hour=0, Temp_Avg=1.0), reading(hour=50, Temp_Avg=1.0)]
     grid = G.hourly_gap_fill(labelled(spark, rows))
