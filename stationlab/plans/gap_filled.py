@@ -63,7 +63,7 @@ def _grid(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, in
     lab = labelled_readings(spark, tables_dir)
     grid = G.aligned_readings(lab.readings)
     path = output_dir(spark, f"{job}_grid", tables_dir)
-    write_table(grid, path, [STATION])
+    write_table(grid, path)
     return read_table(spark, path, grid.schema), lab.station_bound
 
 
