@@ -25,7 +25,7 @@ from stationlab.operators.profile import profile_of_counts
 from stationlab.operators.quality import clean_observations
 from stationlab.operators.rollup import daily_rollup
 from stationlab.plans.io import read_stored, write_table
-from stationlab.schema import DAILY_SCHEMA, STATION
+from stationlab.schema import DAILY_SCHEMA, READINGS_SCHEMA, STATION
 from stationlab.streaming import statistics
 from stationlab.streaming.files import station_file_stream
 from stationlab.streaming.ingest import append_batch, read_raw
@@ -46,6 +46,8 @@ latest_of: Derive = latest_values
 def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path: str, table_path: str, derive: Derive) -> None:
     spark, bound = batch.sparkSession, registry_bound(stations)
     append_batch(batch, batch_id, raw_path)
+    # From here on the batch is read from the raw table: opening thousands of small station files again takes far longer.
+    batch = read_stored(spark, f"{raw_path}/batch_id={batch_id}", READINGS_SCHEMA)
     history = read_raw(spark, raw_path, stations)
     registry_path, counts_path = f"{table_path}-registry", f"{table_path}-counts"
 
