@@ -10,6 +10,7 @@ from stationlab.operators.quality import clean_observations
 from stationlab.operators.labels import label_readings
 from stationlab.operators.rollup import daily_rollup
 from stationlab.streaming import refresh
+from stationlab.streaming.files import LISTING_TASKS_CONF, station_file_stream
 from tests.compare import assert_same_rows, spark_rows
 from tests.rows import labelled, reading
 
@@ -66,3 +67,23 @@ def test_only_counts_and_touched_stations_are_read(spark, stations, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "daily-counts"))
     versions = {(r.station, r.upto_batch) for r in stored.select("station", "upto_batch").distinct().collect()}
     assert versions == {("ABCD", 0), ("ABCD", 2), ("WXYZ", 1)}
+
+
+def test_rows_of_a_batch_are_read_once(spark, stations, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    for number in range(2):
+        rows = labelled(spark, rows_of("ABCD", number + 1)).drop("station")
+        batch = spark.createDataFrame(rows.rdd.map(counted), rows.schema)
+        refresh.refresh_batch(batch, number, stations, str(tmp_path / "raw"), str(tmp_path / "daily"), refresh.daily_of)
+    assert read.value == 2 * 96
+
+
+def test_landed_files_are_listed_by_few_tasks(spark, tmp_path):
+    spark.conf.set(LISTING_TASKS_CONF, "10000")
+    station_file_stream(spark, str(tmp_path))
+    assert int(spark.conf.get(LISTING_TASKS_CONF)) == 4 * spark.sparkContext.defaultParallelism
