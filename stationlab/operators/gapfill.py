@@ -9,6 +9,7 @@ each day holds; their empty rows are made last and never shuffled, however long
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,13 @@ from stationlab.schema import MEASURES, STATION, TIME
 
 HOUR_MICROS = 3_600_000_000
 
+#: Readings that one task combines at a time. It holds some 600 bytes for each, so it needs about 150 MB however many there are.
+READINGS_PER_TASK = 250_000
+
 
 def station_spans(labelled: DataFrame) -> DataFrame:
-    """First and last reading time per station."""
-    return labelled.groupBy(STATION).agg(F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"))
+    """First and last reading time per station, and its number of readings."""
+    return labelled.groupBy(STATION).agg(F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"), F.count("*").alias("n_readings"))
 
 
 def missing_hours(spans: DataFrame, on_grid: DataFrame) -> DataFrame:
@@ -55,15 +59,17 @@ def _all_agree(n: Column) -> Column:
 
 def aligned_readings(labelled: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """One row per grid time with the readings' measures (all NULL on disagreement), plus ``n_readings`` and
-    ``conflicting`` flags for reporting."""
+    ``conflicting`` flags for reporting. ``spans`` are the :func:`station_spans`, if known already."""
     spans = checkpointed(spans if spans is not None else station_spans(labelled))
+    readings = spans.agg(F.sum("n_readings")).first()[0] or 0
+    parts = max(spans.sparkSession.sparkContext.defaultParallelism, ceil(readings / READINGS_PER_TASK))
     offset = ntz_micros(F.col(TIME)) - ntz_micros(F.col("first_time"))
     since = F.expr(f"since DIV {HOUR_MICROS}")
     on_grid = (labelled.join(broadcast_if_small(spans), STATION).withColumn("since", offset).where(F.col("since") % HOUR_MICROS == 0)
                .select(STATION, TIME, F.floor(since / 24).alias("day"), (since % 24).alias("hour"), *MEASURES))
     n = F.count("*")
     # A day's readings stay together, so that whatever is later taken by day is combined before it moves again.
-    held = on_grid.repartition(STATION, "day").groupBy(STATION, "day", TIME).agg(
+    held = on_grid.repartition(parts, STATION, "day").groupBy(STATION, "day", TIME).agg(
         n.alias("n_readings"), _all_agree(n).alias("agree"), *[F.min(m).alias(m) for m in MEASURES]
     ).select(
         STATION, TIME, "n_readings",

@@ -205,6 +205,13 @@ def test_grid_adds_empty_hours_after_combining_readings(spark):
     assert plan.index("Union") < plan.index("Aggregate")
 
 
+def test_grid_is_combined_by_more_tasks_the_more_readings_there_are(spark, monkeypatch):
+    monkeypatch.setattr(G, "READINGS_PER_TASK", 20)
+    aligned = G.aligned_readings(labelled(spark, [reading("A", h, Temp_Avg=1.0) for h in range(0, 24 * 80, 2)]))
+    sizes = [r["count"] for r in aligned.where("n_readings > 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 960 and len(sizes) > 24 and max(sizes) <= 12 * 8  # 48 tasks; days are dealt by hash
+
+
 def test_gap_filled_daily_keeps_empty_days(spark):
     rows = [reading(hour=0, Temp_Avg=1.0), reading(hour=50, Temp_Avg=1.0)]
     grid = G.hourly_gap_fill(labelled(spark, rows))
