@@ -79,7 +79,8 @@ def file_base_name(path: Column) -> Column:
     """Base name of a file from its URI, decoded back to the delivered name.
 
     The URI escapes characters such as spaces and ``%``; ``url_decode`` would also read a literal ``+`` as a
-    space, so ``+`` is escaped first and survives.
+    space, so ``+`` is escaped first and survives. This runs for every row of a file, so names without escapes, which
+    are most, are taken as they are.
     """
-    encoded = F.regexp_extract(path, r"([^/]+)$", 1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
+    return F.when(F.contains(name, F.lit("%")), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

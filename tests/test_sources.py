@@ -56,3 +56,9 @@ def test_file_names_with_escaped_characters_survive(spark):
     for name in names:
         write_station_file(folder, name, range(1))
     assert sorted(r.source_file for r in read_station_files(spark, folder).collect()) == sorted(names)
+
+
+def test_file_names_are_read_without_regular_expressions(spark):
+    folder = tempfile.mkdtemp(prefix="stationlab-files-")
+    write_station_file(folder, "A_WXYZ.parquet", range(1))
+    assert "regexp" not in read_station_files(spark, folder)._jdf.queryExecution().optimizedPlan().toString()  # searched anew for every row
