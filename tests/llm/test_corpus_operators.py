@@ -61,6 +61,18 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_components_take_few_stages(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)], "a long, b long").localCheckpoint()
+    context = spark.sparkContext
+    context.setJobGroup("components", "components of a chain and a star")
+    try:
+        assert components(edges).count() == 71
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("components")) < 100
+
+
 def test_near_duplicates_equal_brute_force(samples):
     docs, _ = samples
     sets = {r.doc_id: shingles(r.text, 3) for r in docs.collect()}
