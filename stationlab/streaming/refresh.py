@@ -1,7 +1,7 @@
 """Tables kept current as station files land, late files included: the daily table and the board of latest values.
 
 Cleaning depends on statistics of a station's whole history, so a new file can change any earlier day of its station: an
-append-only windowed aggregate cannot equal the batch job. The statistics themselves are kept as value counts that a
+append-only windowed aggregate cannot equal the batch job. The statistics themselves are kept in a form that a
 batch only adds to. Each micro-batch appends its rows to the raw table, brings the counts of the stations it touched up
 to date, cleans those stations' rows and overwrites exactly their partitions of the stored table. When codes were
 registered, dropped or reordered since the last batch, earlier files may belong to other stations, and everything is
@@ -28,12 +28,13 @@ from stationlab.plans.io import read_stored, write_table
 from stationlab.schema import DAILY_SCHEMA, READINGS_SCHEMA, STATION
 from stationlab.streaming import statistics
 from stationlab.streaming.files import station_file_stream
-from stationlab.streaming.ingest import append_batch, read_raw
+from stationlab.streaming.ingest import append_batch
 
 LATEST_SCHEMA = T.StructType([T.StructField(STATION, T.StringType()), T.StructField("measure", T.StringType()),
                               T.StructField("last_time", T.TimestampNTZType()), T.StructField("value", T.DoubleType())])
 REGISTRY_SCHEMA = T.StructType([T.StructField("station_code", T.StringType()), T.StructField("match_order", T.LongType()),
                                 T.StructField("batch_id", T.LongType())])
+STORED_SCHEMA = T.StructType([*READINGS_SCHEMA, T.StructField("batch_id", T.LongType())])
 
 #: From the cleaned history of some stations to their rows of the stored table.
 Derive = Callable[[DataFrame], DataFrame]
@@ -47,8 +48,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path
     spark, bound = batch.sparkSession, registry_bound(stations)
     append_batch(batch, batch_id, raw_path)
     # From here on the batch is read from the raw table: opening thousands of small station files again takes far longer.
-    batch = read_stored(spark, f"{raw_path}/batch_id={batch_id}", READINGS_SCHEMA)
-    history = read_raw(spark, raw_path, stations)
+    history = label_readings(read_stored(spark, raw_path, STORED_SCHEMA), stations)
     registry_path, counts_path = f"{table_path}-registry", f"{table_path}-counts"
 
     def rows_of(some: DataFrame, counts: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path
         write_table(spark.createDataFrame([(*code, batch_id) for code in codes], REGISTRY_SCHEMA), registry_path)
         return
     # Stations touched by the batch: at most one per registered code plus the unknown label.
-    labelled = label_readings(batch, stations)
+    labelled = history.where(F.col("batch_id") == batch_id)
     touched = [r[0] for r in labelled.select(STATION).distinct().collect()]
     if touched:
         counts = statistics.add_batch(labelled, batch_id, counts_path, touched)

@@ -1,4 +1,4 @@
-"""Station statistics that grow with the stream: value counts per station, added up batch by batch.
+"""Station statistics that grow with the stream: moments and counts of gusts per station, added up batch by batch.
 
 A station's counts are stored in two places in turn. A batch reads the newest counts older than itself and writes into
 the other place, so a batch that is replayed after a failure finds what it found before and never counts rows twice.
@@ -17,7 +17,8 @@ from stationlab.schema import STATION
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField(STATION, T.StringType()), T.StructField("place", T.IntegerType()), T.StructField("upto_batch", T.LongType()),
-    T.StructField("measure", T.StringType()), T.StructField("value", T.DoubleType()), T.StructField("value_count", T.LongType())])
+    T.StructField("measure", T.StringType()), T.StructField("value", T.DoubleType()), T.StructField("value_count", T.LongType()),
+    *(T.StructField(name, T.DoubleType()) for name in ("squares", "lowest", "highest"))])
 
 
 def _newest_before(spark: SparkSession, path: str, batch_id: int, touched: list[str]) -> DataFrame:
@@ -31,7 +32,7 @@ def _newest_before(spark: SparkSession, path: str, batch_id: int, touched: list[
 def add_batch(labelled: DataFrame, batch_id: int, path: str, touched: list[str]) -> DataFrame:
     """Add a batch's rows to the stored counts; returns the whole counts of the ``touched`` stations."""
     before = checkpointed(_newest_before(labelled.sparkSession, path, batch_id, touched))
-    counts = checkpointed(merged_counts(before.select(STATION, "measure", "value", "value_count"), value_counts(labelled)))
+    counts = checkpointed(merged_counts(before.drop("place", "upto_batch"), value_counts(labelled)))
     used = before.select(STATION, F.col("place").alias("used")).distinct()
     versioned = counts.join(F.broadcast(used), STATION, "left").withColumn("place", 1 - F.coalesce("used", F.lit(1)))
     _write(versioned.drop("used"), batch_id, path, "dynamic")

@@ -37,6 +37,12 @@ def test_counts_of_parts_give_the_whole_profile(spark):
     assert {r.press_sd for r in got.collect()} == {0.0}  # exactly, so that no standard score exists
 
 
+def test_only_gusts_are_kept_value_by_value(spark):
+    rows = merged_counts(*(value_counts(labelled(spark, rows_of("ABCD", seed))) for seed in (1, 2))).groupBy("measure").count().collect()
+    sizes = {r.measure: r["count"] for r in rows}
+    assert sizes.pop("WSpeed_Max") > 10 and sizes == {"Temp_Avg": 1, "WSpeed_Avg": 1, "Press_Avg": 1}
+
+
 def test_every_batch_and_replay_equals_the_batch_job(spark, stations, tmp_path):
     received = []
 
