@@ -62,11 +62,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path
         write_table(rows_of(history, statistics.rebuild(history, batch_id, counts_path)), table_path, [STATION], cluster=True)
         write_table(spark.createDataFrame([(*code, batch_id) for code in codes], REGISTRY_SCHEMA), registry_path)
         return
-    # Stations touched by the batch: at most one per registered code plus the unknown label.
-    labelled = history.where(F.col("batch_id") == batch_id)
-    touched = [r[0] for r in labelled.select(STATION).distinct().collect()]
+    touched, counts = statistics.add_batch(history.where(F.col("batch_id") == batch_id), batch_id, counts_path)
     if touched:
-        counts = statistics.add_batch(labelled, batch_id, counts_path, touched)
         rows = rows_of(history.where(F.col(STATION).isin(touched)), counts)
         (rows.repartition(STATION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(STATION).parquet(table_path))

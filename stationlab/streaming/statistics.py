@@ -29,14 +29,17 @@ def _newest_before(spark: SparkSession, path: str, batch_id: int, touched: list[
     return stored.join(F.broadcast(versions.select(STATION, "place")), [STATION, "place"])  # one row a station
 
 
-def add_batch(labelled: DataFrame, batch_id: int, path: str, touched: list[str]) -> DataFrame:
-    """Add a batch's rows to the stored counts; returns the whole counts of the ``touched`` stations."""
+def add_batch(labelled: DataFrame, batch_id: int, path: str) -> tuple[list[str], DataFrame]:
+    """Add a batch's rows to the stored counts; returns the stations that the batch touched and their whole counts."""
+    added = checkpointed(value_counts(labelled))
+    # At most one station per registered code plus the unknown label.
+    touched = [r[0] for r in added.select(STATION).distinct().collect()]
     before = checkpointed(_newest_before(labelled.sparkSession, path, batch_id, touched))
-    counts = checkpointed(merged_counts(before.drop("place", "upto_batch"), value_counts(labelled)))
+    counts = checkpointed(merged_counts(before.drop("place", "upto_batch"), added))
     used = before.select(STATION, F.col("place").alias("used")).distinct()
     versioned = counts.join(F.broadcast(used), STATION, "left").withColumn("place", 1 - F.coalesce("used", F.lit(1)))
     _write(versioned.drop("used"), batch_id, path, "dynamic")
-    return counts
+    return touched, counts
 
 
 def rebuild(labelled: DataFrame, batch_id: int, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stationlab.operators.rollup import daily_rollup
 from stationlab.streaming import refresh
 from stationlab.streaming.files import LISTING_TASKS_CONF, station_file_stream
 from tests.compare import assert_same_rows, spark_rows
-from tests.rows import labelled, reading
+from tests.rows import day_row, labelled, reading
 
 
 def rows_of(station: str, seed: int, days: int = 4, **fixed):
@@ -66,6 +66,13 @@ def test_every_batch_and_replay_equals_the_batch_job(spark, stations, tmp_path):
     check(5, rows_of("NONE", 2), codes=stations.union(spark.createDataFrame([("NONE", 3)], stations.schema)))
 
 
+def test_days_without_any_value_are_stored(spark, stations, tmp_path):
+    for number, rows in enumerate([rows_of("ABCD", 1), [reading(source="X_9"), reading(source="X_9")], [], [reading(hour=48, source="X_8", WSpeed_Max=1.0)]]):
+        refresh.refresh_batch(labelled(spark, rows).drop("station"), number, stations, str(tmp_path / "raw"), str(tmp_path / "daily"), refresh.daily_of)
+    unknown = refresh.read_daily(spark, str(tmp_path / "daily")).where("station = 'Unknown'")
+    assert sorted(map(tuple, unknown.collect())) == [day_row("Unknown", 0), day_row("Unknown", 2)]
+
+
 def test_only_counts_and_touched_stations_are_read(spark, stations, tmp_path):
     for number, station in enumerate(("ABCD", "WXYZ", "ABCD")):
         refresh.refresh_batch(labelled(spark, rows_of(station, number + 1)).drop("station"), number, stations,
@@ -89,6 +96,27 @@ def test_rows_of_a_batch_are_read_once(spark, stations, tmp_path):
     assert read.value == 2 * 96
 
 
+def test_a_batch_is_read_for_statistics_and_cleaning_only(spark, stations, tmp_path, monkeypatch):
+    read, read_stored = spark.sparkContext.accumulator(0), refresh.read_stored
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def stored(spark, path, schema):
+        table = read_stored(spark, path, schema)
+        return spark.createDataFrame(table.rdd.map(counted), schema) if path.endswith("raw") else table
+
+    def add(number):
+        refresh.refresh_batch(labelled(spark, rows_of("ABCD", number + 1)).drop("station"), number, stations,
+                              str(tmp_path / "raw"), str(tmp_path / "daily"), refresh.daily_of)
+
+    add(0)
+    monkeypatch.setattr(refresh, "read_stored", stored)
+    add(1)
+    assert read.value == 3 * 2 * 96  # for moments, for gusts and for cleaning
+
+
 def test_landed_files_are_listed_by_few_tasks(spark, tmp_path):
     spark.conf.set(LISTING_TASKS_CONF, "10000")
     station_file_stream(spark, str(tmp_path))
