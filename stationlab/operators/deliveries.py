partner_station_readings: bring consolidated readings together in fewer shuffles

Symptom: the query shuffled 700 MB for 1.9 million readings, most of it while working out the current reading of each station and time.
Evidence: counting a time's files, finding its last arrival and comparing that arrival's values took three shuffles of all readings, two of them at twice the needed width. The search for partner readings then also moved those of stations that are nobody's closest.
Fix: each file's rows of a time are combined first, still before any shuffle. One repartition by station and time then serves a single window that finds the last arrival, its common values and the number of files. Only stations that are somebody's partner are searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 937 s, shuffle 7.43 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 640 -> 605 MB; at 6 GB of input CPU 3682 -> 3476 s, shuffle 45.49 -> 27.45 GB, spill 9.91 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 956 -> 881 MB; with hot keys, at 1 GB of input CPU 975 -> 863 s, shuffle 7.43 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 640 -> 605 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.operators.common import broadcast_if_small, checkpointed
@@ -34,15 +34,27 @@ def consolidated_readings(labelled: DataFrame, landings: DataFrame) -> DataFrame
 
     A file arrives when it first landed; files that never did come before all others. Where rows of the last
     arrival differ in a measure (NULL differs from a value), the measure is NULL. ``n_files`` counts all files
-    that hold the station and time. Rows are combined before each shuffle, so heavily repeated times stay cheap.
+    that hold the station and time. A file's rows of a time are combined before any shuffle, so heavily repeated times
+    stay cheap; what is left, one row per file and time, is brought together by station and time once.
     """
     arrivals = checkpointed(landings.groupBy(F.col("file_name").alias(SOURCE_FILE)).agg(F.min("landed_at").alias("arrived_at")))
-    shared = [F.when((F.count(m) == F.count("*")) & (F.min(m) == F.max(m)), F.min(m)).alias(m) for m in MEASURES]
-    by_arrival = (labelled.join(broadcast_if_small(arrivals), SOURCE_FILE, "left")
-                  .groupBy(STATION, TIME, "arrived_at").agg(*shared, F.count_distinct(SOURCE_FILE).alias("n_files")))
-    # Structs compare by their first field, NULL lowest, and no two rows of a station and time share an arrival.
-    last = by_arrival.groupBy(STATION, TIME).agg(F.max(F.struct("arrived_at", *MEASURES)).alias("last"), F.sum("n_files").alias("n_files"))
-    return last.select(STATION, TIME, *(F.col("last")[m].alias(m) for m in MEASURES), F.col("last")["arrived_at"].alias("arrived_at"), "n_files")
+    # A file rarely repeats a time, so its lowest and highest values are the same; side by side they take little room in a shuffle.
+    parts = [f(m).alias(f"{name}_{m}") for name, f in (("low", F.min), ("high", F.max), ("n", F.count)) for m in MEASURES]
+    kept = [F.when((F.col(f"n_{m}") == F.col("n")) & (F.col(f"low_{m}") == F.col(f"high_{m}")), F.col(f"low_{m}")).alias(m) for m in MEASURES]
+    by_file = (labelled.groupBy(STATION, TIME, SOURCE_FILE).agg(*parts, F.count("*").alias("n")).select(STATION, TIME, SOURCE_FILE, *kept)
+               .join(broadcast_if_small(arrivals), SOURCE_FILE, "left"))
+    together = by_file.select(STATION, TIME, "arrived_at", F.col(SOURCE_FILE).isNotNull().alias("named"), *MEASURES).repartition(STATION, TIME)
+    newest_first = Window.partitionBy(STATION, TIME).orderBy(F.desc("arrived_at"))
+    arrival = newest_first.rangeBetween(Window.currentRow, Window.currentRow)  # all rows that arrived with the current one
+    every = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def same(m: str) -> Column:
+        low, high = F.min(m).over(arrival), F.max(m).over(arrival)
+        return F.when((F.count(m).over(arrival) == F.count("*").over(arrival)) & (low == high), low).alias(m)
+
+    return (together.select(STATION, TIME, *map(same, MEASURES), "arrived_at", F.count_if("named").over(every).alias("n_files"),
+                            F.row_number().over(newest_first).alias("place"))
+            .where("place = 1").drop("place"))
 
 
 def latest_values(clean: DataFrame) -> DataFrame:

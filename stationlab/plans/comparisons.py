@@ -68,8 +68,10 @@ def partner_station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = deliveries.consolidated_readings(spark, tables_dir).where(F.col(STATION) != UNKNOWN_STATION).select(STATION, TIME, *MEASURES)
     reporting = rows.select(F.col(STATION).alias("station_code")).distinct()
     partners = S.closest_stations(read_stations(spark, tables_dir).join(reporting, "station_code", "left_semi"))
-    partners = broadcast_if_small(checkpointed(partners.select(STATION, F.col("other").alias("partner"))))
-    found = I.latest_as_of(rows.join(partners, STATION, "left"), rows.withColumnRenamed(STATION, "partner"), "partner", MEASURES)
+    partners = checkpointed(partners.select(STATION, F.col("other").alias("partner")))
+    # Many stations are nobody's closest; their readings are not looked up.
+    series = rows.withColumnRenamed(STATION, "partner").join(broadcast_if_small(partners.select("partner").distinct()), "partner", "left_semi")
+    found = I.latest_as_of(rows.join(broadcast_if_small(partners), STATION, "left"), series, "partner", MEASURES)
     return found.select(STATION, TIME, *MEASURES, "partner", F.col("latest")[TIME].alias("partner_time"),
                         *(F.col("latest")[m].alias(f"partner_{m}") for m in MEASURES))
 

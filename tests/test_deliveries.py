@@ -44,6 +44,22 @@ def test_last_arrival_counts_and_differing_values_are_null(spark):
         (3.0, None, day(3), 3), (None, None, day(2), 1), (6.0, None, None, 1)]
 
 
+def test_files_that_arrived_together_must_agree(spark):
+    rows = [reading(source=name, Temp_Avg=1.0, RH_Avg=rh, Rain_Tot=rain) for name, rh, rain in
+            (("a", 50.0, None), ("b", 50.0, 2.0), ("b", 50.0, 2.0), ("old", 70.0, 2.0), (None, 80.0, 2.0))]
+    rows += [reading(hour=1, source=None, Temp_Avg=5.0), reading(hour=1, source=None, Temp_Avg=5.0)]
+    landings = spark.createDataFrame([("a", T0), ("b", T0), ("old", T0.replace(year=2020))], "file_name string, landed_at timestamp_ntz")
+    got = D.consolidated_readings(labelled(spark, rows), landings).orderBy("Time")
+    assert [tuple(r) for r in got.select("Temp_Avg", "RH_Avg", "Rain_Tot", "arrived_at", "n_files").collect()] == [
+        (1.0, 50.0, None, T0, 3), (5.0, None, None, None, 0)]
+
+
+def test_consolidated_readings_are_shuffled_twice(spark):
+    landings = spark.createDataFrame([("a", T0)], "file_name string, landed_at timestamp_ntz")
+    plan = D.consolidated_readings(labelled(spark, [reading(source="a")]), landings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_latest_values_are_independent_per_measure(spark):
     rows = [reading(hour=1, RH_Avg=40.0, Temp_Avg=1.0), reading(hour=2, Temp_Avg=2.0), reading(hour=2, Temp_Avg=7.0), reading(hour=3)]
     got = {r.measure: (r.last_time, r.value) for r in D.latest_values(labelled(spark, rows)).collect()}
