@@ -80,16 +80,17 @@ def first_contained(name: Column, codes: list[str]) -> Column:
     return F.coalesce(*(F.when(F.contains(name, F.lit(c)), F.lit(c)) for c in codes), F.lit(UNKNOWN_STATION))
 
 
-def label_readings(readings: DataFrame, stations: DataFrame, station_bound: int | None = None) -> DataFrame:
+def label_readings(readings: DataFrame, stations: DataFrame, station_bound: int | None = None, files: DataFrame | None = None) -> DataFrame:
     """Add ``station`` to every readings row; readings are never shuffled for it.
 
     Up to ``FEW_CODES`` registered codes go into the scan as a chain of tests. With more, every distinct file is labelled
-    once and the list of files is broadcast; if it is too long for that, each row's name is searched for codes.
+    once and the list of files is broadcast; if it is too long for that, each row's name is searched for codes. ``files``
+    holds every ``source_file`` of ``readings``, for callers that know them; else all rows are read once to list them.
     """
     codes = [r.station_code for r in stations.where(F.length("station_code") > 0).orderBy("match_order").select("station_code").collect()]
     if len(codes) <= FEW_CODES:
         return readings.select(first_contained(F.col(SOURCE_FILE), codes).alias(STATION), *readings.columns)
-    labels = checkpointed(readings.select(SOURCE_FILE).distinct()
+    labels = checkpointed((readings if files is None else files).select(SOURCE_FILE).distinct()
                           .select(F.col(SOURCE_FILE).alias("labelled_file"), station_of(F.col(SOURCE_FILE), codes).alias(STATION)))
     if not fits_broadcast(labels):
         return readings.select(station_of(F.col(SOURCE_FILE), codes).alias(STATION), *readings.columns)

@@ -20,12 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlab.operators.common import registry_bound
 from stationlab.operators.deliveries import latest_values
-from stationlab.operators.labels import label_readings
+from stationlab.operators.labels import FEW_CODES, label_readings
 from stationlab.operators.profile import profile_of_counts
 from stationlab.operators.quality import clean_observations
 from stationlab.operators.rollup import daily_rollup
 from stationlab.plans.io import read_stored, write_table
-from stationlab.schema import DAILY_SCHEMA, READINGS_SCHEMA, STATION
+from stationlab.schema import DAILY_SCHEMA, READINGS_SCHEMA, SOURCE_FILE, STATION
 from stationlab.streaming import statistics
 from stationlab.streaming.files import station_file_stream
 from stationlab.streaming.ingest import append_batch
@@ -34,6 +34,7 @@ LATEST_SCHEMA = T.StructType([T.StructField(STATION, T.StringType()), T.StructFi
                               T.StructField("last_time", T.TimestampNTZType()), T.StructField("value", T.DoubleType())])
 REGISTRY_SCHEMA = T.StructType([T.StructField("station_code", T.StringType()), T.StructField("match_order", T.LongType()),
                                 T.StructField("batch_id", T.LongType())])
+FILES_SCHEMA = T.StructType([T.StructField(SOURCE_FILE, T.StringType()), T.StructField("batch_id", T.LongType())])
 STORED_SCHEMA = T.StructType([*READINGS_SCHEMA, T.StructField("batch_id", T.LongType())])
 
 #: From the cleaned history of some stations to their rows of the stored table.
@@ -44,11 +45,24 @@ daily_of: Derive = daily_rollup
 latest_of: Derive = latest_values
 
 
+def received_files(received: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The files of all batches up to this one: the list stored at ``path``, after adding the batches that it lacks."""
+    spark = received.sparkSession
+    last = read_stored(spark, path, FILES_SCHEMA).where(F.col("batch_id") < batch_id).select(F.max("batch_id")).first()[0]
+    new = received if last is None else received.where(F.col("batch_id") > last)
+    (new.select(SOURCE_FILE, "batch_id").distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+    return read_stored(spark, path, FILES_SCHEMA)
+
+
 def refresh_batch(batch: DataFrame, batch_id: int, stations: DataFrame, raw_path: str, table_path: str, derive: Derive) -> None:
     spark, bound = batch.sparkSession, registry_bound(stations)
     append_batch(batch, batch_id, raw_path)
     # From here on the batch is read from the raw table: opening thousands of small station files again takes far longer.
-    history = label_readings(read_stored(spark, raw_path, STORED_SCHEMA), stations)
+    received = read_stored(spark, raw_path, STORED_SCHEMA)
+    # Many codes are looked up once a file. The files are listed batch by batch, so that the whole history isn't read for it.
+    files = received_files(received, batch_id, f"{table_path}-files") if bound > FEW_CODES else None
+    history = label_readings(received, stations, files=files)
     registry_path, counts_path = f"{table_path}-registry", f"{table_path}-counts"
 
     def rows_of(some: DataFrame, counts: DataFrame) -> DataFrame:

@@ -117,6 +117,26 @@ def test_a_batch_is_read_for_statistics_and_cleaning_only(spark, stations, tmp_p
     assert read.value == 3 * 2 * 96  # for moments, for gusts and for cleaning
 
 
+def test_files_are_listed_batch_by_batch_for_many_stations(spark, stations, tmp_path):
+    many = stations.union(spark.createDataFrame([(f"CODE{n}", 10 + n) for n in range(120)], stations.schema))
+    raw, board = str(tmp_path / "raw"), str(tmp_path / "board")
+    shown = lambda: {r.station: r.value for r in refresh.read_latest(spark, board).where("measure = 'Rain_Tot'").collect()}
+
+    def add(number, source, rain, codes=many):
+        rows = [reading(hour=number, source=source, Rain_Tot=rain)]
+        refresh.refresh_batch(labelled(spark, rows).drop("station"), number, codes, raw, board, refresh.latest_of)
+
+    add(0, "X_ABCD", 1.0, stations)
+    add(1, "X_CODE7", 2.0)  # files of earlier batches are added to the list
+    assert shown() == {"ABCD": 1.0, "CODE7": 2.0}
+    add(2, "X_ABCD_2", 3.0)
+    add(2, "X_ABCD_2", 3.0)
+    add(3, None, 4.0)
+    assert shown() == {"ABCD": 3.0, "CODE7": 2.0, "Unknown": 4.0}
+    listed = spark.read.parquet(f"{board}-files").collect()
+    assert {(r.source_file, r.batch_id) for r in listed} == {("X_ABCD", 0), ("X_CODE7", 1), ("X_ABCD_2", 2), (None, 3)} and len(listed) == 4
+
+
 def test_landed_files_are_listed_by_few_tasks(spark, tmp_path):
     spark.conf.set(LISTING_TASKS_CONF, "10000")
     station_file_stream(spark, str(tmp_path))
